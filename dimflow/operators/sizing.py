@@ -1,0 +1,55 @@
+"""Size checks that guard every explicit broadcast.
+
+A broadcast copies one side of a join to every executor. It is only safe for
+data whose size has been measured: these helpers count the rows (an action) and
+compare them with a bound derived from a byte budget and a width estimate.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+# Rows above which a side is never broadcast, whatever its measured width.
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+# Bytes a broadcast side may take, by Spark's per-row size estimate.
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def type_bytes(dt: T.DataType) -> int:
+    """A width estimate for one value, counting one element per array or map
+    and 20 bytes per string, as Spark's own planner estimates do."""
+    if isinstance(dt, T.StructType):
+        return sum(type_bytes(f.dataType) for f in dt.fields)
+    if isinstance(dt, T.ArrayType):
+        return type_bytes(dt.elementType)
+    if isinstance(dt, T.MapType):
+        return type_bytes(dt.keyType) + type_bytes(dt.valueType)
+    if isinstance(dt, (T.StringType, T.BinaryType)):
+        return 20
+    if isinstance(dt, T.DecimalType):
+        return 8 if dt.precision <= 18 else 16
+    if isinstance(dt, (T.ByteType, T.BooleanType)):
+        return 1
+    if isinstance(dt, T.ShortType):
+        return 2
+    if isinstance(dt, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    return 8
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Estimated width of one row of ``df``'s schema."""
+    return max(1, sum(type_bytes(f.dataType) for f in df.schema.fields))
+
+
+def fits_broadcast(
+    df: DataFrame,
+    *,
+    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> bool:
+    """Count ``df`` (stop early past the bound) and tell whether it may be broadcast."""
+    bound = min(max_rows, max_bytes // estimated_row_bytes(df))
+    # limit() lets the count stop after bound + 1 rows instead of scanning all.
+    return df.limit(bound + 1).count() <= bound
