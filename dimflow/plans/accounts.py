@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import as_column, c, row_differs, s
@@ -22,9 +22,9 @@ from ..operators import checks, history, matching, metrics, net, scd, stamps
 from ..operators.sizing import fits_broadcast
 from ..operators.stamps import Audit, Validity
 from ..sources import schemas
-from ..sources.feeds import read_named, table_path
+from ..sources.feeds import ordered_batches, read_named, table_path
 from ..sources.tables import as_utc, read_table, workspace, write_table
-from .apply import apply_scd
+from .apply import apply_scd, replay_batches
 
 # Parameters of the nightly run the single-merge jobs reproduce.
 AS_OF = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
@@ -413,3 +413,120 @@ def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     ordered = net.with_batch_order(feed(spark, data_dir), m, broadcast=fits_broadcast(m))
     return history.late_arrivals(ordered, "account_id")
 
+
+
+# ------------------------------------------------------------------ ordered replays
+
+
+def _actor(batch) -> Column:
+    return F.lit(batch.actor).cast("string")
+
+
+def _replay(spark, data_dir, name, step, *, base=None, first_load=None, required=None) -> DataFrame:
+    path = workspace(spark, name)
+    table = replay_batches(
+        spark,
+        path,
+        feed=feed(spark, data_dir),
+        batches=ordered_batches(account_manifest(spark, data_dir)),
+        keys=KEY,
+        merge_step=step,
+        base=base,
+        first_load=first_load,
+        required=required or KEY + TRACKED,
+    )
+    if table.exists():
+        return table.read()
+    if base is not None:
+        return base
+    raise ValueError("the feed holds no rows to build a table from")
+
+
+def scd1_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every account batch in order to the overwrite-style dimension."""
+
+    def step(current, net_rows, batch, small):
+        return scd.scd1(current, net_rows, KEY, TRACKED, as_of=batch.as_of, audit=Audit(), broadcast_source=small)
+
+    return _replay(spark, data_dir, "account_dim_replay", step, base=dim(spark, data_dir))
+
+
+def scd2_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every account batch in order to the versioned dimension, keeping full history."""
+
+    def step(current, net_rows, batch, small):
+        return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="history",
+                        audit=Audit(), actor=_actor(batch))
+
+    return _replay(spark, data_dir, "account_history_replay", step, base=hist(spark, data_dir))
+
+
+def scd2_replay_close_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every account batch in order, closing changed rows in place as the original code does."""
+
+    def step(current, net_rows, batch, small):
+        return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="close_in_place",
+                        null_safe=False, audit=Audit(), broadcast_source=small)
+
+    return _replay(spark, data_dir, "account_history_in_place", step, base=hist(spark, data_dir))
+
+
+def _scd3_replay(spark, data_dir, name, mode, audit):
+    def step(current, net_rows, batch, small):
+        return scd.scd3(current, net_rows, KEY, PREV_TRACKED, PREV_COLUMNS, mode=mode, as_of=batch.as_of,
+                        audit=audit, broadcast_source=small)
+
+    return _replay(spark, data_dir, name, step, base=prev(spark, data_dir), required=KEY + PREV_TRACKED)
+
+
+def scd3_replay_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every account batch in order to the previous-value dimension, per column."""
+    return _scd3_replay(spark, data_dir, "account_prev_per_column", "per_column", Audit())
+
+
+def scd3_replay_row_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every account batch in order, any tracked change shifting every prev_ column."""
+    return _scd3_replay(spark, data_dir, "account_prev_row_shift", "row", None)
+
+
+def scd3_replay_prev_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every account batch in order, only city and segment triggering, on current rows."""
+    return _scd3_replay(spark, data_dir, "account_prev_prev_only", "prev_only", Audit())
+
+
+def scd1_build_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the overwrite-style dimension from nothing, batch by batch."""
+
+    def first(net_rows, batch):
+        return net_rows.select(*BUSINESS)
+
+    def step(current, net_rows, batch, small):
+        return scd.scd1(current, net_rows, KEY, TRACKED, broadcast_source=small)
+
+    return _replay(spark, data_dir, "account_dim_built", step, first_load=first)
+
+
+def scd2_build_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the versioned dimension from nothing, batch by batch, keeping history."""
+
+    def first(net_rows, batch):
+        return stamps.initial_load(net_rows.select(*BUSINESS), 2, as_of=batch.as_of)
+
+    def step(current, net_rows, batch, small):
+        return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="history")
+
+    return _replay(spark, data_dir, "account_history_built", step, first_load=first)
+
+
+def scd3_build_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the previous-value dimension from nothing, batch by batch, per column."""
+
+    def first(net_rows, batch):
+        start = net_rows.select("account_id", *PREV_TRACKED)
+        return stamps.initial_load(start, 3, prev_value_columns=PREV_COLUMNS)
+
+    def step(current, net_rows, batch, small):
+        return scd.scd3(current, net_rows, KEY, PREV_TRACKED, PREV_COLUMNS, mode="per_column", current=None,
+                        broadcast_source=small)
+
+    return _replay(spark, data_dir, "account_prev_built", step, first_load=first, required=KEY + PREV_TRACKED)
