@@ -49,9 +49,19 @@ def mark_target(target: DataFrame) -> DataFrame:
     return target.withColumn(TARGET_FLAG, F.lit(True))
 
 
-MATCHED = F.col(TARGET_FLAG).isNotNull() & F.col(SOURCE_FLAG).isNotNull()
-TARGET_ONLY = F.col(TARGET_FLAG).isNotNull() & F.col(SOURCE_FLAG).isNull()
-SOURCE_ONLY = F.col(TARGET_FLAG).isNull() & F.col(SOURCE_FLAG).isNotNull()
+def matched() -> Column:
+    """A row of the merge join pairing a table row with a batch row."""
+    return F.col(TARGET_FLAG).isNotNull() & F.col(SOURCE_FLAG).isNotNull()
+
+
+def target_only() -> Column:
+    """A table row no batch row matched (NULL keys included)."""
+    return F.col(TARGET_FLAG).isNotNull() & F.col(SOURCE_FLAG).isNull()
+
+
+def source_only() -> Column:
+    """A batch row whose key matched no table row."""
+    return F.col(TARGET_FLAG).isNull() & F.col(SOURCE_FLAG).isNotNull()
 
 
 def merge_join(
@@ -60,8 +70,8 @@ def merge_join(
     """All rows of both sides, paired on equal keys.
 
     Each output row is a matched pair, a table row with no batch row, or a batch
-    row with no table row; tell them apart with ``MATCHED``, ``TARGET_ONLY`` and
-    ``SOURCE_ONLY``. Table columns keep their names; batch columns are prefixed.
+    row with no table row; tell them apart with :func:`matched`,
+    :func:`target_only` and :func:`source_only`. Table columns keep their names; batch columns are prefixed.
     """
     t = mark_target(target)
     src = prefix_source(source)
@@ -121,8 +131,8 @@ def merge(
             raise ValueError(f"column {name!r} is not in the target table")
 
     joined = merge_join(target, source, keys, broadcast_source=broadcast_source)
-    is_insert = SOURCE_ONLY
-    is_update = MATCHED if update_when is None else (MATCHED & is_true(update_when))
+    is_insert = source_only()
+    is_update = matched() if update_when is None else (matched() & is_true(update_when))
 
     out = []
     for field in target.schema.fields:
@@ -141,7 +151,7 @@ def merge(
         out.append(
             F.when(is_insert, "insert")
             .when(is_update, "update")
-            .when(MATCHED, "unchanged")
+            .when(matched(), "unchanged")
             .otherwise("target_only")
             .alias(decision_column)
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import c, changed_column_names, row_differs, s
-from .matching import MATCHED, SOURCE_ONLY, TARGET_ONLY, merge_join
+from .matching import matched, merge_join, source_only, target_only
 
 MERGE_ACTIONS = ("inserted", "updated", "unchanged", "target_only")
 
@@ -17,9 +17,9 @@ def merge_actions(
     """Every row of the merge join labelled with what the merge does to it."""
     joined = merge_join(target, source, keys)
     action = (
-        F.when(SOURCE_ONLY, "inserted")
-        .when(TARGET_ONLY, "target_only")
-        .when(MATCHED & row_differs(tracked, null_safe), "updated")
+        F.when(source_only(), "inserted")
+        .when(target_only(), "target_only")
+        .when(matched() & row_differs(tracked, null_safe), "updated")
         .otherwise("unchanged")
     )
     return joined.withColumn("action", action)
@@ -57,12 +57,12 @@ def merge_decisions(
     the differing tracked columns in the order given (empty when unchanged,
     NULL for an insert). Table-only rows are not listed.
     """
-    joined = merge_join(target, source, keys).where(MATCHED | SOURCE_ONLY)
+    joined = merge_join(target, source, keys).where(matched() | source_only())
     changed = changed_column_names(tracked, null_safe)
     return joined.select(
         *[s(k).alias(k) for k in keys],
-        F.when(SOURCE_ONLY, "insert").when(F.size(changed) > 0, "update").otherwise("unchanged").alias("action"),
-        F.when(SOURCE_ONLY, F.lit(None).cast("array<string>")).otherwise(changed).alias("changed_columns"),
+        F.when(source_only(), "insert").when(F.size(changed) > 0, "update").otherwise("unchanged").alias("action"),
+        F.when(source_only(), F.lit(None).cast("array<string>")).otherwise(changed).alias("changed_columns"),
     )
 
 
