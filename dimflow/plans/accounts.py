@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import as_column, c, row_differs, s
-from ..operators import checks, history, matching, metrics, net, scd, stamps
+from ..operators import checks, fold, history, matching, metrics, net, scd, stamps
 from ..operators.sizing import fits_broadcast
 from ..operators.stamps import Audit, Validity
 from ..sources import schemas
 from ..sources.feeds import ordered_batches, read_named, table_path
 from ..sources.tables import as_utc, read_table, workspace, write_table
+from ..streaming import StreamingDimension, read_feed_stream
 from .apply import apply_scd, replay_batches
 
 # Parameters of the nightly run the single-merge jobs reproduce.
@@ -530,3 +531,46 @@ def scd3_build_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                         broadcast_source=small)
 
     return _replay(spark, data_dir, "account_prev_built", step, first_load=first, required=KEY + PREV_TRACKED)
+
+
+# ------------------------------------------------------------------ streams and replay counts
+
+
+def _stream(spark, data_dir, name, base, fold_fn) -> DataFrame:
+    dimension = StreamingDimension(
+        spark,
+        workspace(spark, name),
+        base=base,
+        manifest=account_manifest(spark, data_dir),
+        keys=KEY,
+        fold=fold_fn,
+    )
+    stream = read_feed_stream(spark, data_dir, schemas.ACCOUNT_CHANGES, file_glob="account_changes.parquet")
+    return dimension.run(stream)
+
+
+def scd1_streaming_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overwrite-style dimension kept up to date from the feed read as a stream."""
+
+    def fold_fn(base, changes):
+        return fold.scd1_fold(base, changes, KEY, TRACKED, insert_columns=BUSINESS, audit=Audit())
+
+    return _stream(spark, data_dir, "account_dim_stream", dim(spark, data_dir), fold_fn)
+
+
+def scd2_streaming_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versioned dimension's full history kept up to date from the feed read as a stream."""
+
+    def fold_fn(base, changes):
+        return fold.scd2_history_fold(base, changes, KEY, TRACKED, audit=Audit(), with_actor=True)
+
+    return _stream(spark, data_dir, "account_history_stream", hist(spark, data_dir), fold_fn)
+
+
+def replay_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account batch, what the full-history replay does, counted before it applies."""
+    m = account_manifest(spark, data_dir)
+    rows = feed(spark, data_dir)
+    ordered = net.with_batch_order(net.latest_in_batch(rows, KEY), m, broadcast=fits_broadcast(m))
+    set_aside = net.null_keys(rows, KEY)
+    return fold.replay_counts(hist(spark, data_dir), ordered, m, set_aside, KEY, TRACKED)
