@@ -57,15 +57,22 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._log: list[Row] | None = None
 
     # ------------------------------------------------------------ reading
     def commits(self) -> list[Row]:
-        """The commit log, oldest first (one small row per version)."""
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/{_LOG}")
-            return log.orderBy("version").collect()
-        except AnalysisException:
-            return []
+        """The commit log, oldest first (one small row per version).
+
+        It is read once per table object and then kept up to date by
+        :meth:`commit`; a table has one writer at a time.
+        """
+        if self._log is None:
+            try:
+                log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/{_LOG}")
+                self._log = log.orderBy("version").collect()
+            except AnalysisException:
+                self._log = []
+        return list(self._log)
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -132,6 +139,7 @@ class SnapshotTable:
             _LOG_SCHEMA,
         )
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/{_LOG}")
+        self._log = None
         return version
 
 
