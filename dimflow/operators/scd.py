@@ -16,6 +16,7 @@ returns every row of the merged table; nothing is written. The processing time
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,6 @@ from ..functions import (
     c,
     column_differs,
     is_true,
-    keys_equal,
     row_differs,
     s,
 )
@@ -187,32 +187,64 @@ def _scd2_history(
     closing: dict[str, Column],
     validity: Validity,
 ) -> DataFrame:
-    """History-keeping Type 2.
-
-    Only current rows meet the batch: they are joined (full outer) with it;
-    closed and NULL-flag rows pass straight through. Rows of batch keys are
-    then grouped per key with a window to learn whether any current row closed;
-    the first row of each such key also emits the successor, so each key gets
-    one new version however many current rows it had.
+    """History-keeping Type 2 in one shuffle.
+
+    Closed rows, NULL-flag rows and NULL-key rows pass straight through. The
+    current rows and the batch rows are unioned and grouped by key with a
+    window (one shuffle of both): the batch row's values are spread to the
+    key's current rows, each current row closes if it differs, and the batch
+    row emits the successor when one closed or the key had no current row, so
+    a key gets one new version however many current rows it had.
     """
     is_current = is_true(c(validity.current))
-    untouched = target.where(~is_current)
-    current = target.where(is_current).withColumn(TARGET_FLAG, F.lit(True))
-    joined = current.join(prefix_source(source), keys_equal(keys), "full")
-
+    key_ok = reduce(lambda a, b: a & b, [c(k).isNotNull() for k in keys])
+    passing = target.where(~is_current | ~key_ok)
+    fields = target.schema.fields
+    src = prefix_source(source)
+    src_names = [n for n in src.columns if n != SOURCE_FLAG]
+    group = [f"__key{i}" for i in range(len(keys))]
+
+    current = target.where(is_current & key_ok).select(
+        *[c(f.name) for f in fields],
+        *[F.lit(None).cast(src.schema[n].dataType).alias(n) for n in src_names],
+        *[c(k).alias(g) for k, g in zip(keys, group)],
+        F.lit(True).alias(TARGET_FLAG),
+        F.lit(None).cast("boolean").alias(SOURCE_FLAG),
+    )
+    batch = src.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields],
+        *[c(n) for n in src_names],
+        *[s(k).alias(g) for k, g in zip(keys, group)],
+        F.lit(None).cast("boolean").alias(TARGET_FLAG),
+        F.col(SOURCE_FLAG),
+    )
+    per_key = Window.partitionBy(*[F.col(g) for g in group])
     in_batch = F.col(SOURCE_FLAG).isNotNull()
     in_table = F.col(TARGET_FLAG).isNotNull()
-    closes = in_table & in_batch & changed
-    per_key = Window.partitionBy(*[s(k) for k in keys])
-    any_closed = F.max(closes).over(per_key)
-    first = F.row_number().over(per_key.orderBy(F.col(TARGET_FLAG).asc_nulls_last())) == 1
-    needs_new = first & (any_closed | ~in_table)
+    both = current.unionByName(batch)
+    spread = F.max(F.when(in_batch, F.struct(*[c(n) for n in src_names]))).over(per_key)
+    both = both.withColumn("__batch_row", spread).select(
+        *[c(f.name) for f in fields],
+        *[F.col("__batch_row")[n].alias(n) for n in src_names],
+        *group,
+        F.col(TARGET_FLAG),
+        F.col(SOURCE_FLAG),
+        F.col("__batch_row").isNotNull().alias("__has_batch"),
+    )
+    closes = in_table & F.col("__has_batch") & changed
+    both = both.withColumn("__closes", closes)
+    both = both.withColumns(
+        {
+            "__any_closed": F.max(F.col("__closes")).over(per_key),
+            "__currents": F.count(F.col(TARGET_FLAG)).over(per_key),
+        }
+    )
+    needs_new = in_batch & (F.col("__any_closed") | (F.col("__currents") == 0))
 
-    fields = target.schema.fields
     source_cols = set(source.columns)
     old_row = F.struct(
         *[
-            F.when(closes, closing[f.name].cast(f.dataType)).otherwise(c(f.name)).alias(f.name)
+            F.when(F.col("__closes"), closing[f.name].cast(f.dataType)).otherwise(c(f.name)).alias(f.name)
             if f.name in closing
             else c(f.name).alias(f.name)
             for f in fields
@@ -230,26 +262,12 @@ def _scd2_history(
             for f in fields
         ]
     )
-    flagged = joined.where(in_batch).select(
-        "*", closes.alias("__closes"), needs_new.alias("__needs_new")
-    )
-    closes = F.col("__closes")
-    needs_new = F.col("__needs_new")
-    old_row = F.struct(
-        *[
-            F.when(closes, closing[f.name].cast(f.dataType)).otherwise(c(f.name)).alias(f.name)
-            if f.name in closing
-            else c(f.name).alias(f.name)
-            for f in fields
-        ]
-    )
-    touched = flagged.select(
+    emitted = both.select(
         F.explode(
             F.filter(F.array(F.when(in_table, old_row), F.when(needs_new, new_row)), lambda r: r.isNotNull())
         ).alias("__r")
     ).select("__r.*")
-    table_only = joined.where(~in_batch).select(*[c(f.name) for f in fields])
-    return untouched.unionByName(table_only).unionByName(touched)
+    return passing.unionByName(emitted)
 
 
 def scd3(
