@@ -109,6 +109,7 @@ def merge(
     update_set: Mapping[str, Column] | None = None,
     insert_values: Mapping[str, Column] | None = None,
     insert: bool = True,
+    insert_when: Column | None = None,
     broadcast_source: bool = False,
     decision_column: str | None = None,
 ) -> DataFrame:
@@ -117,8 +118,9 @@ def merge(
     A matched table row takes ``update_set`` when ``update_when`` holds (always
     when it is None; NULL counts as false); other columns keep their values.
     A batch row whose key matches no table row is inserted when ``insert`` is
-    true: each table column takes ``insert_values[col]`` if given, else the
-    batch's column of that name, else NULL. Unmatched table rows, NULL keys
+    true and ``insert_when`` (over batch columns) holds: each table column takes
+    ``insert_values[col]`` if given, else the batch's column of that name, else
+    NULL; batch rows not inserted are dropped. Unmatched table rows, NULL keys
     included, are kept. The result has the target's schema, plus a
     ``decision_column`` of 'insert', 'update', 'unchanged' or 'target_only'
     when one is named.
@@ -131,7 +133,7 @@ def merge(
             raise ValueError(f"column {name!r} is not in the target table")
 
     joined = merge_join(target, source, keys, broadcast_source=broadcast_source)
-    is_insert = source_only()
+    is_insert = source_only() if insert_when is None else (source_only() & is_true(insert_when))
     is_update = matched() if update_when is None else (matched() & is_true(update_when))
 
     out = []
@@ -155,10 +157,12 @@ def merge(
             .otherwise("target_only")
             .alias(decision_column)
         )
-    result = joined.select(*out, F.col(TARGET_FLAG), F.col(SOURCE_FLAG))
+    result = joined.select(*out, F.col(TARGET_FLAG), F.col(SOURCE_FLAG), is_insert.alias("__inserted"))
     if not insert:
         result = result.where(F.col(TARGET_FLAG).isNotNull())
-    return result.drop(TARGET_FLAG, SOURCE_FLAG)
+    elif insert_when is not None:
+        result = result.where(F.col(TARGET_FLAG).isNotNull() | F.col("__inserted"))
+    return result.drop(TARGET_FLAG, SOURCE_FLAG, "__inserted")
 
 
 def matched_update(

@@ -31,7 +31,7 @@ from ..functions import (
     row_differs,
     s,
 )
-from .matching import merge, prefix_source
+from .matching import key_present, merge, prefix_source
 from .stamps import Audit, Validity
 
 Condition = Column | Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
@@ -166,15 +166,24 @@ def scd2(
     }
     closing = {validity.end: stamp, validity.current: F.lit(False), **_update_stamps(audit, as_of, actor)}
     if mode == "close_in_place":
-        return merge(
-            target,
-            source,
+        # Only current rows can change, so only they meet the batch; closed
+        # rows pass through, and their keys (deduplicated map-side) only
+        # block inserts: a key whose rows are all closed stays frozen.
+        is_current = is_true(c(validity.current))
+        current = target.where(is_current)
+        frozen = key_present(target.where(~is_current), keys).withColumn("__frozen", F.lit(True))
+        marked = source.join(frozen, keys, "left")
+        merged = merge(
+            current,
+            marked,
             keys,
-            update_when=is_true(c(validity.current)) & is_true(changed),
+            update_when=is_true(changed),
             update_set={**{n: s(n) for n in tracked}, **closing},
             insert_values=opened,
+            insert_when=s("__frozen").isNull(),
             broadcast_source=broadcast_source,
         )
+        return target.where(~is_current).unionByName(merged)
     return _scd2_history(target, source, keys, is_true(changed), opened, closing, validity)
 
 

@@ -574,3 +574,29 @@ def replay_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     ordered = net.with_batch_order(net.latest_in_batch(rows, KEY), m, broadcast=fits_broadcast(m))
     set_aside = net.null_keys(rows, KEY)
     return fold.replay_counts(hist(spark, data_dir), ordered, m, set_aside, KEY, TRACKED)
+
+
+def _ordered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = account_manifest(spark, data_dir)
+    return net.with_batch_order(net.latest_in_batch(feed(spark, data_dir), KEY), m, broadcast=fits_broadcast(m))
+
+
+def scd1_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account batch applied to the overwrite-style dimension in one pass.
+
+    The same table as :func:`scd1_replay`, computed per key from the batches'
+    net changes with one aggregation and one merge instead of one table
+    rewrite per batch; for catching up many batches at once.
+    """
+    return fold.scd1_fold(dim(spark, data_dir), _ordered_changes(spark, data_dir), KEY, TRACKED,
+                          insert_columns=BUSINESS, audit=Audit())
+
+
+def scd2_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account batch applied to the versioned dimension in one pass, keeping history.
+
+    The same table as :func:`scd2_replay_history`, computed per key from each
+    key's sequence of net changes (a window holding one row per batch).
+    """
+    return fold.scd2_history_fold(hist(spark, data_dir), _ordered_changes(spark, data_dir), KEY, TRACKED,
+                                  audit=Audit(), with_actor=True)

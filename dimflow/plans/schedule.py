@@ -9,8 +9,9 @@ any point resumes at the first batch a dimension has not committed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,9 @@ def _dimensions(spark: SparkSession, data_dir: str) -> list[Dimension]:
 def run_schedule(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Apply every registered batch in manifest order; return the run report.
 
+    Spark runs jobs submitted from several threads side by side, so the five
+    dimensions are driven concurrently, each through its own ordered replay.
+
     One report row per (batch, dimension its target feeds): the version the
     batch produced and its row count, or action 'skip' for a batch with no rows.
     """
@@ -79,14 +83,20 @@ def run_schedule(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
         "store_price": read_named(spark, data_dir, "store_price_changes"),
     }
     dims = _dimensions(spark, data_dir)
-    for batch in ordered_batches(manifest):
-        for d in dims:
-            if d.target != batch.target:
-                continue
-            path = f"{root}/{d.name}"
-            table = SnapshotTable(spark, path)
-            replay_batches(spark, path, feed=feeds[d.target], batches=[batch], keys=d.keys, merge_step=d.step,
-                           base=None if table.exists() else d.base(), required=d.required)
+    batches = ordered_batches(manifest)
+
+    def run(d: Dimension) -> None:
+        # Each dimension takes its target's batches in manifest order; the
+        # dimensions are independent tables, so they advance side by side.
+        path = f"{root}/{d.name}"
+        table = SnapshotTable(spark, path)
+        replay_batches(spark, path, feed=feeds[d.target], batches=[b for b in batches if b.target == d.target],
+                       keys=d.keys, merge_step=d.step, base=None if table.exists() else d.base(),
+                       required=d.required)
+
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        for done in [pool.submit(run, d) for d in dims]:
+            done.result()
     report = None
     for d in dims:
         table = SnapshotTable(spark, f"{root}/{d.name}")

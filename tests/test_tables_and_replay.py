@@ -104,3 +104,11 @@ def test_manifest_order(spark, data_root):
     batches = ordered_batches(accounts.manifest(spark, f"{data_root}/sf0.01"))
     keys = [(b.as_of, b.batch_id) for b in batches]
     assert keys == sorted(keys)
+
+
+def test_backfills_equal_replays(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    for one_pass, stepwise in ((accounts.scd1_backfill, accounts.scd1_replay),
+                               (accounts.scd2_history_backfill, accounts.scd2_replay_history)):
+        a, b = spark_rows(one_pass(spark, d)), spark_rows(stepwise(spark, d))
+        assert a == b, diff(a, b)
