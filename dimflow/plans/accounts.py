@@ -191,7 +191,11 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries a replay does not apply, with the first reason that holds
     ('null_key', 'unknown_batch', 'superseded') and how often each was delivered.
 
-    The set-aside rows, with all their columns, are also written as a table.
+    A delivery is superseded when it is not the net change of its (batch,
+    account). The net changes are found with the map-side-combined reduction,
+    and deliveries are matched to them on ``change_id``, a key spread evenly,
+    so a hot account never lands in one task. The set-aside rows, with all
+    their columns, are also written as a table.
     """
     rows = feed(spark, data_dir)
     known = account_manifest(spark, data_dir).select(F.col("batch_id").alias("__known"))
@@ -201,19 +205,16 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.any_value(c(n)).alias(n) for n in rows.columns if n != "change_id"],
         F.count(F.lit(1)).alias("copies"),
     )
-    newest = (
-        rows.where(c("account_id").isNotNull())
-        .groupBy("batch_id", "account_id")
-        .agg(F.max(F.struct("extracted_at", "change_id")).alias("__newest"))
-    )
+    winners = net.latest_in_batch(rows.select("batch_id", "account_id", "extracted_at", "change_id"), KEY)
+    winners = winners.select(F.col("change_id").alias("__winner"))
     labelled = (
         once.join(known, once["batch_id"] == known["__known"], "left")
-        .join(newest, ["batch_id", "account_id"], "left")
+        .join(winners, once["change_id"] == winners["__winner"], "left")
         .withColumn(
             "reason",
             F.when(c("account_id").isNull(), "null_key")
             .when(F.col("__known").isNull(), "unknown_batch")
-            .when(F.struct("extracted_at", "change_id") < F.col("__newest"), "superseded"),
+            .when(F.col("__winner").isNull(), "superseded"),
         )
         .where(F.col("reason").isNotNull())
         .select(*rows.columns, "reason", F.col("copies").cast("bigint").alias("copies"))
