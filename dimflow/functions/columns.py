@@ -30,7 +30,7 @@ def c(name: str) -> Column:
 
 
 def s(name: str) -> Column:
-    """A column of the batch side of a merge join, by its original name."""
+    """A column of the batch side of a merge join, by the batch's own column name."""
     return F.col(quote(SOURCE_PREFIX + name))
 
 

@@ -301,7 +301,7 @@ def merge_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type 1 as the original base code: overwrite tracked columns, insert new keys, no stamps."""
+    """Type 1 without stamps: every matched row takes the tracked values; new keys are inserted."""
     return scd.scd1(dim(spark, data_dir), latest_batch(spark, data_dir), KEY, TRACKED)
 
 
@@ -329,7 +329,7 @@ def audit_actor_columns(spark: SparkSession, data_dir: str, as_of=AS_OF, actor=A
 
 
 def scd2_close_in_place(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """Type 2 as the original base code: a changed current row is overwritten and closed."""
+    """Type 2 closing in place: a changed current row takes the new values and is closed, no successor."""
     return scd.scd2(hist(spark, data_dir), latest_batch(spark, data_dir), KEY, TRACKED,
                     as_of=as_of, mode="close_in_place", null_safe=False)
 
@@ -356,13 +356,13 @@ def custom_update_condition(spark: SparkSession, data_dir: str, as_of=AS_OF, act
 
 
 def scd3_previous_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type 3 as the original base code: any tracked change shifts every prev_ column."""
+    """Type 3 row shift: any tracked change (plain inequality) shifts every prev_ column."""
     return scd.scd3(prev(spark, data_dir), latest_batch(spark, data_dir), KEY, PREV_TRACKED, PREV_COLUMNS,
                     mode="row")
 
 
 def scd3_prev_only_audit(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """Type 3 as the original optimized code: only city and segment trigger, on current rows."""
+    """Type 3 on the previous-value columns only: city and segment trigger and change, on current rows."""
     return scd.scd3(prev(spark, data_dir), latest_batch(spark, data_dir), KEY, PREV_TRACKED, PREV_COLUMNS,
                     mode="prev_only", as_of=as_of, audit=Audit())
 
@@ -464,7 +464,7 @@ def scd2_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_replay_close_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every account batch in order, closing changed rows in place as the original code does."""
+    """Apply every account batch in order, closing changed rows in place with no successor."""
 
     def step(current, net_rows, batch, small):
         return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="close_in_place",

@@ -119,27 +119,38 @@ def replay_batches(
     else ``base``, else the first batch with rows through ``first_load``. Per
     batch: rows with a NULL key part are set aside in the quarantine; the rest
     are reduced to one row per key (greatest ``order_by``, by default
-    extraction time then delivery id) and staged; the merge result is
-    committed as a new version recording the batch. A batch with no rows
-    writes nothing. Batches up to the last one committed are not applied again.
+    extraction time then delivery id); the merge result is committed as a new
+    version recording the batch. A batch with no rows writes nothing. Batches
+    up to the last one committed are not applied again. The feed is read a
+    fixed number of times, not once per batch.
     """
     table = SnapshotTable(spark, path)
     applied = set(table.applied_batches())
     done_upto = max((i for i, b in enumerate(batches) if b.batch_id in applied), default=-1)
+    pending = batches[done_upto + 1:]
+    if not pending:
+        return table
     order_by = order_by or ["extracted_at", "change_id"]
+    # One pass over the feed for all pending batches: the net change per
+    # (batch, key) and the NULL-key rows, staged in one folder per batch, so
+    # each batch below reads only its own rows however many batches there are.
+    rows = feed.where(c("batch_id").isin([b.batch_id for b in pending]))
+    present = {r[0] for r in rows.select("batch_id").distinct().collect()}
+    if not present:
+        return table
+    net_all = table.stage(latest_per_key(rows, keys, order_by, group_by=["batch_id"]), "net", ["batch_id"])
+    set_aside_all = table.stage(null_keys(rows, keys).withColumn("reason", F.lit("null_key")), "null-keys",
+                                ["batch_id"])
     checked = False
-    for position, batch in enumerate(batches):
-        if position <= done_upto:
-            continue
-        rows = feed.where(c("batch_id") == F.lit(batch.batch_id))
-        if rows.isEmpty():
+    for batch in pending:
+        if batch.batch_id not in present:
             continue
         current = table.read() if table.exists() else base
         if current is not None and required and not checked:
             check_feed(feed, current.schema, required)
             checked = True
-        net = table.stage(latest_per_key(rows, keys, order_by, group_by=["batch_id"]), f"net-{batch.batch_id}")
-        set_aside = null_keys(rows, keys).withColumn("reason", F.lit("null_key"))
+        net = net_all.where(c("batch_id") == F.lit(batch.batch_id))
+        set_aside = set_aside_all.where(c("batch_id") == F.lit(batch.batch_id))
         if current is None:
             if first_load is None:
                 raise ValueError("no table, no base and no first load given")

@@ -1,4 +1,4 @@
--- Type 2 as the base code does: a changed current row is overwritten and closed, no successor.
+-- Type 2 closing in place: a changed current row is overwritten and closed, no successor.
 WITH s AS (
   SELECT c.* FROM account_changes c JOIN batch_manifest m ON m.batch_id = c.batch_id
   WHERE c.account_id IS NOT NULL

@@ -1,4 +1,4 @@
--- Type 3 as the optimized code does: only city and segment trigger and change, on current rows.
+-- Type 3 on the previous-value columns only: city and segment trigger and change, on current rows.
 WITH s AS (
   SELECT c.* FROM account_changes c JOIN batch_manifest m ON m.batch_id = c.batch_id
   WHERE c.account_id IS NOT NULL

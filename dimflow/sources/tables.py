@@ -102,12 +102,19 @@ class SnapshotTable:
         if not self.exists() and _has_files(self.spark, self.path):
             raise TableLocationError(f"{self.path} holds files but no table; refusing to write there")
 
-    def stage(self, df: DataFrame, label: str) -> DataFrame:
+    def stage(self, df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write an intermediate result (for example a batch's net changes) and
         read it back, cutting its lineage so that later steps and retries see
-        exactly the rows written."""
+        exactly the rows written. With ``partition_by``, each value gets its
+        own folder, so a filter on it reads only that folder."""
         where = f"{self.path}/_staged/{label}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(where)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(where)
+        if partition_by:
+            # Keep the staged rows' own column types and order.
+            return self.spark.read.schema(df.schema).parquet(where).select(*df.columns)
         return self.spark.read.parquet(where)
 
     def commit(
