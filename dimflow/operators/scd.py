@@ -156,6 +156,8 @@ def scd2(
     control = {validity.effective, validity.end, validity.current} | _audit_names(audit, actor)
     if tracked is None:
         tracked = _default_tracked(target, source, keys, control)
+    if not tracked and condition is None:
+        raise ValueError("a Type 2 merge needs tracked columns or a condition")
     changed = _condition(condition) if condition is not None else row_differs(tracked, null_safe)
     stamp = as_column(as_of).cast("timestamp")
     opened = {
@@ -331,6 +333,8 @@ def scd3(
     if tracked is None:
         tracked = _default_tracked(target, source, keys, control)
     has_flag = current is not None and current in target.columns
+    if not (prev_value_columns if mode == "prev_only" else tracked):
+        raise ValueError("a Type 3 merge needs columns to test for changes")
 
     if mode == "prev_only":
         assigned = list(prev_value_columns)

@@ -141,6 +141,7 @@ def replay_batches(
     net_all = table.stage(latest_per_key(rows, keys, order_by, group_by=["batch_id"]), "net", ["batch_id"])
     set_aside_all = table.stage(null_keys(rows, keys).withColumn("reason", F.lit("null_key")), "null-keys",
                                 ["batch_id"])
+    with_null_keys = {r[0] for r in set_aside_all.select("batch_id").distinct().collect()}
     checked = False
     for batch in pending:
         if batch.batch_id not in present:
@@ -150,7 +151,9 @@ def replay_batches(
             check_feed(feed, current.schema, required)
             checked = True
         net = net_all.where(c("batch_id") == F.lit(batch.batch_id))
-        set_aside = set_aside_all.where(c("batch_id") == F.lit(batch.batch_id))
+        set_aside = None
+        if batch.batch_id in with_null_keys:
+            set_aside = set_aside_all.where(c("batch_id") == F.lit(batch.batch_id))
         if current is None:
             if first_load is None:
                 raise ValueError("no table, no base and no first load given")

@@ -144,12 +144,10 @@ class SnapshotTable:
         if quarantine is not None:
             qpath = f"{self.path}/_quarantine/q{version:08d}-{tag}"
             quarantine.write.mode("errorifexists").parquet(qpath)
-        entry = self.spark.createDataFrame(
-            [(version, data, batch_id, as_of, rows, qpath, note, _dt.datetime.now(_dt.timezone.utc))],
-            _LOG_SCHEMA,
-        )
+        values = (version, data, batch_id, as_of, rows, qpath, note, _dt.datetime.now(_dt.timezone.utc))
+        entry = self.spark.createDataFrame([values], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/{_LOG}")
-        self._log = None
+        self._log = log + [Row(**dict(zip(entry.columns, values)))]
         return version
 
 

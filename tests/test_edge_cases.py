@@ -133,3 +133,22 @@ def test_refuses_folder_with_other_files(spark, tmp_path):
     (folder / "notes.txt").write_text("not a table")
     with pytest.raises(TableLocationError):
         apply_scd(spark, table(spark), str(folder), ["id"], 1)
+
+
+def test_closed_key_stays_frozen_in_place(spark):
+    schema = BASE + ", effective_date timestamp, end_date timestamp, is_current boolean"
+    t = spark.createDataFrame([(1, "Alice", 32, "Boston", None, dt.datetime(2024, 2, 1), False)], schema)
+    out = scd2(t, table(spark, [(1, "Alice", 33, "Denver")]), ["id"], ["name", "age", "city"], as_of=T2,
+               mode="close_in_place", null_safe=False)
+    assert [(r.city, r.is_current) for r in out.collect()] == [("Boston", False)]
+    history = scd2(t, table(spark, [(1, "Alice", 33, "Denver")]), ["id"], ["name", "age", "city"], as_of=T2)
+    assert sorted((r.city, r.is_current) for r in history.collect()) == [("Boston", False), ("Denver", True)]
+
+
+def test_empty_change_test_is_an_error_for_types_2_and_3(spark):
+    t = versioned(table(spark))
+    with pytest.raises(ValueError):
+        scd2(t, table(spark), ["id"], [], as_of=T1)
+    with pytest.raises(ValueError):
+        scd3(table(spark, [r + (None,) for r in TARGET], BASE + ", prev_city string"), table(spark), ["id"], [],
+             ["city"], mode="row", current=None)
