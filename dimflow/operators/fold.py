@@ -209,6 +209,87 @@ def scd2_history_fold(
     return untouched.unionByName(starting).unionByName(opened_rows)
 
 
+def scd3_per_column_fold(
+    base: DataFrame,
+    changes: DataFrame,
+    keys: list[str],
+    tracked: list[str],
+    prev_value_columns: list[str],
+    *,
+    audit: Audit | None = None,
+    current: str | None = "is_current",
+) -> DataFrame:
+    """The previous-value table after applying every batch of ``changes`` in
+    order with the per-column rule, for a table holding each key once.
+
+    After a batch, a key's tracked values equal that batch's row (either they
+    were updated, or they were already equal), so the key's values form a
+    sequence: the stored row, then one tuple per batch. A row updates where
+    consecutive tuples differ, and ``prev_<c>`` ends as the value ``c`` had
+    just before its last change. One window over each key's sequence (the
+    stored row plus at most one row per batch) and one aggregation give it.
+    """
+    prev_names = [f"prev_{n}" for n in prev_value_columns]
+    supplied = [n for n in prev_names if n in changes.columns]
+    fields = {f.name: f.dataType for f in base.schema.fields}
+    seq_cols = [*keys, *tracked]
+    stored = base.select(
+        *[c(n) for n in seq_cols],
+        *[F.lit(None).cast(fields[n]).alias(n) for n in prev_names],
+        F.lit(None).cast("timestamp").alias(AS_OF),
+        F.lit(0).alias("__seq"),
+    )
+    w_order = Window.partitionBy(*[c(k) for k in keys]).orderBy(c(AS_OF), c("batch_id"))
+    incoming = changes.select(
+        *[c(n) for n in seq_cols],
+        *[(c(n) if n in supplied else F.lit(None)).cast(fields[n]).alias(n) for n in prev_names],
+        c(AS_OF),
+        F.row_number().over(w_order).alias("__seq"),
+    )
+    w = Window.partitionBy(*[c(k) for k in keys]).orderBy("__seq")
+    seq = stored.unionByName(incoming).withColumn("__before", F.lag(_tuple(tracked)).over(w))
+    has_before = F.col("__before").isNotNull()
+    updates = has_before & _differs(_tuple(tracked), F.col("__before"))
+    aggs = [
+        F.max(F.col("__seq") == 0).alias("__stored"),
+        F.max_by(_tuple(tracked), F.col("__seq")).alias("__last"),
+        F.max_by(c(AS_OF), F.when(updates, F.col("__seq"))).alias("__updated_at"),
+        F.min_by(F.struct(c(AS_OF).alias("at"), *[c(n) for n in prev_names]),
+                 F.when(F.col("__seq") > 0, F.col("__seq"))).alias("__first"),
+        F.count(F.when(F.col("__seq") > 0, 1)).alias("__changes"),
+    ]
+    for n in prev_value_columns:
+        moves = has_before & ~c(n).eqNullSafe(F.col("__before")[n])
+        aggs.append(F.max(moves).alias(f"__moved_{n}"))
+        aggs.append(F.max_by(F.col("__before")[n], F.when(moves, F.col("__seq"))).alias(f"__old_{n}"))
+    per_key = seq.groupBy(*[c(k) for k in keys]).agg(*aggs).where(F.col("__changes") > 0)
+
+    joined = base.withColumn(TARGET_FLAG, F.lit(True)).join(prefix_source(per_key), keys_equal(keys), "full")
+    in_table = F.col(TARGET_FLAG).isNotNull()
+    touched = F.col(SOURCE_FLAG).isNotNull()
+    out = []
+    for name, dtype in fields.items():
+        if name in keys:
+            v = F.when(in_table, c(name)).otherwise(s(name))
+        elif name in tracked:
+            v = F.when(touched, s("__last")[name]).otherwise(c(name))
+        elif name in prev_names:
+            col = name[len("prev_"):]
+            start = F.when(in_table, c(name)).otherwise(s("__first")[name])
+            v = F.when(touched & is_true(s(f"__moved_{col}")), s(f"__old_{col}")).otherwise(start)
+        elif current is not None and name == current:
+            v = F.when(in_table, c(name)).otherwise(F.lit(True))
+        elif audit is not None and name == audit.created_at:
+            v = F.when(in_table, c(name)).otherwise(s("__first")["at"])
+        elif audit is not None and name == audit.updated_at:
+            start = F.when(in_table, c(name)).otherwise(s("__first")["at"])
+            v = F.when(touched & s("__updated_at").isNotNull(), s("__updated_at")).otherwise(start)
+        else:
+            v = F.when(in_table, c(name))
+        out.append(v.cast(dtype).alias(name))
+    return joined.select(*out)
+
+
 def replay_counts(
     base: DataFrame,
     changes: DataFrame,
@@ -256,4 +337,5 @@ def replay_counts(
     )
 
 
-__all__ = ["ACTOR", "AS_OF", "classify_changes", "replay_counts", "scd1_fold", "scd2_history_fold"]
+__all__ = ["ACTOR", "AS_OF", "classify_changes", "replay_counts", "scd1_fold", "scd2_history_fold",
+           "scd3_per_column_fold"]

@@ -601,3 +601,13 @@ def scd2_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return fold.scd2_history_fold(hist(spark, data_dir), _ordered_changes(spark, data_dir), KEY, TRACKED,
                                   audit=Audit(), with_actor=True)
+
+
+def scd3_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account batch applied to the previous-value dimension in one pass, per column.
+
+    The same table as :func:`scd3_replay_per_column`, from each key's sequence
+    of values (stored row, then one net change per batch).
+    """
+    return fold.scd3_per_column_fold(prev(spark, data_dir), _ordered_changes(spark, data_dir), KEY, PREV_TRACKED,
+                                     PREV_COLUMNS, audit=Audit())

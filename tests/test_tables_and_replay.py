@@ -109,6 +109,7 @@ def test_manifest_order(spark, data_root):
 def test_backfills_equal_replays(spark, data_root):
     d = f"{data_root}/sf0.01"
     for one_pass, stepwise in ((accounts.scd1_backfill, accounts.scd1_replay),
-                               (accounts.scd2_history_backfill, accounts.scd2_replay_history)):
+                               (accounts.scd2_history_backfill, accounts.scd2_replay_history),
+                               (accounts.scd3_backfill, accounts.scd3_replay_per_column)):
         a, b = spark_rows(one_pass(spark, d)), spark_rows(stepwise(spark, d))
         assert a == b, diff(a, b)
