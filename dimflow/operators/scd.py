@@ -28,6 +28,7 @@ from ..functions import (
     c,
     column_differs,
     is_true,
+    keys_equal,
     row_differs,
     s,
 )
@@ -186,6 +187,8 @@ def scd2(
             broadcast_source=broadcast_source,
         )
         return target.where(~is_current).unionByName(merged)
+    if broadcast_source:
+        return _scd2_history_broadcast(target, source, keys, is_true(changed), opened, closing, validity)
     return _scd2_history(target, source, keys, is_true(changed), opened, closing, validity)
 
 
@@ -281,6 +284,79 @@ def _scd2_history(
     return passing.unionByName(emitted)
 
 
+def _scd2_history_broadcast(
+    target: DataFrame,
+    source: DataFrame,
+    keys: list[str],
+    changed: Column,
+    opened: dict[str, Column],
+    closing: dict[str, Column],
+    validity: Validity,
+) -> DataFrame:
+    """History-keeping Type 2 for a batch counted small enough to broadcast.
+
+    The table is never shuffled: current rows are left-joined to the broadcast
+    batch and closed where they differ. Successors are decided on key sets no
+    larger than the batch: keys with a closing row, and batch keys that have a
+    current row at all (a semi join of the table's key column).
+    """
+    is_current = is_true(c(validity.current))
+    key_ok = reduce(lambda a, b: a & b, [c(k).isNotNull() for k in keys])
+    passing = target.where(~is_current | ~key_ok)
+    current = target.where(is_current & key_ok)
+    fields = target.schema.fields
+    src = prefix_source(source)
+    joined = current.join(F.broadcast(src), keys_equal(keys), "left")
+    closes = F.col(SOURCE_FLAG).isNotNull() & changed
+    kept = joined.select(
+        *[
+            F.when(closes, closing[f.name].cast(f.dataType)).otherwise(c(f.name)).alias(f.name)
+            if f.name in closing
+            else c(f.name)
+            for f in fields
+        ]
+    )
+    batch_keys = src.select(*[s(k) for k in keys])
+    closing_keys = (
+        joined.where(closes)
+        .select(*[s(k).alias(f"__closed_{i}") for i, k in enumerate(keys)])
+        .distinct()
+        .withColumn("__closed", F.lit(True))
+    )
+    with_current = (
+        current.select(*[c(k) for k in keys])
+        .join(F.broadcast(batch_keys), keys_equal(keys), "left_semi")
+        .distinct()
+        .select(*[c(k).alias(f"__current_{i}") for i, k in enumerate(keys)])
+        .withColumn("__has_current", F.lit(True))
+    )
+    # Both key sets derive from the batch, so their keys are renamed before
+    # joining back to it; the joins then compare distinct columns.
+    flagged = src.join(
+        F.broadcast(closing_keys),
+        reduce(lambda a, b: a & b, [s(k) == F.col(f"__closed_{i}") for i, k in enumerate(keys)]),
+        "left",
+    ).join(
+        F.broadcast(with_current),
+        reduce(lambda a, b: a & b, [s(k) == F.col(f"__current_{i}") for i, k in enumerate(keys)]),
+        "left",
+    )
+    source_cols = set(source.columns)
+    fresh = flagged.where(F.col("__closed").isNotNull() | F.col("__has_current").isNull()).select(
+        *[
+            (
+                opened[f.name]
+                if f.name in opened
+                else s(f.name)
+                if f.name in source_cols
+                else F.lit(None)
+            ).cast(f.dataType).alias(f.name)
+            for f in fields
+        ]
+    )
+    return passing.unionByName(kept).unionByName(fresh)
+
+
 def scd3(
     target: DataFrame,
     source: DataFrame,

@@ -458,7 +458,7 @@ def scd2_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def step(current, net_rows, batch, small):
         return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="history",
-                        audit=Audit(), actor=_actor(batch))
+                        audit=Audit(), actor=_actor(batch), broadcast_source=small)
 
     return _replay(spark, data_dir, "account_history_replay", step, base=hist(spark, data_dir))
 
@@ -515,7 +515,7 @@ def scd2_build_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         return stamps.initial_load(net_rows.select(*BUSINESS), 2, as_of=batch.as_of)
 
     def step(current, net_rows, batch, small):
-        return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="history")
+        return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="history", broadcast_source=small)
 
     return _replay(spark, data_dir, "account_history_built", step, first_load=first)
 

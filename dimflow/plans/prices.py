@@ -80,7 +80,7 @@ def store_price_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _import(spark, data_dir, "store_price_history")
 
     def step(current, net, batch, small):
-        return scd.scd2(current, net, KEY, TRACKED, as_of=batch.as_of, mode="history")
+        return scd.scd2(current, net, KEY, TRACKED, as_of=batch.as_of, mode="history", broadcast_source=small)
 
     replay_batches(spark, table.path, feed=price_feed(spark, data_dir), batches=price_batches(spark, data_dir),
                    keys=KEY, merge_step=step, required=KEY + TRACKED)

@@ -52,7 +52,7 @@ def _dimensions(spark: SparkSession, data_dir: str) -> list[Dimension]:
                   lambda: read_named(spark, data_dir, "account_dim")),
         Dimension("account_history", "account", a_key, a_key + a_tracked,
                   lambda t, n, b, small: scd.scd2(t, n, a_key, a_tracked, as_of=b.as_of, mode="history",
-                                                  audit=Audit(), actor=actor(b)),
+                                                  audit=Audit(), actor=actor(b), broadcast_source=small),
                   lambda: read_named(spark, data_dir, "account_history")),
         Dimension("account_prev", "account", a_key, a_key + schemas.ACCOUNT_PREV_TRACKED,
                   lambda t, n, b, small: scd.scd3(t, n, a_key, schemas.ACCOUNT_PREV_TRACKED,
@@ -60,7 +60,8 @@ def _dimensions(spark: SparkSession, data_dir: str) -> list[Dimension]:
                                                   audit=Audit(), broadcast_source=small),
                   lambda: read_named(spark, data_dir, "account_prev")),
         Dimension("store_price_history", "store_price", p_key, p_key + p_tracked,
-                  lambda t, n, b, small: scd.scd2(t, n, p_key, p_tracked, as_of=b.as_of, mode="history"),
+                  lambda t, n, b, small: scd.scd2(t, n, p_key, p_tracked, as_of=b.as_of, mode="history",
+                                                  broadcast_source=small),
                   prices_start),
         Dimension("store_price_list", "store_price", p_key, p_key + p_tracked,
                   lambda t, n, b, small: scd.scd1(t, n, p_key, p_tracked, broadcast_source=small),
