@@ -142,6 +142,7 @@ def replay_batches(
     set_aside_all = table.stage(null_keys(rows, keys).withColumn("reason", F.lit("null_key")), "null-keys",
                                 ["batch_id"])
     with_null_keys = {r[0] for r in set_aside_all.select("batch_id").distinct().collect()}
+    with_keys = {r[0] for r in net_all.select("batch_id").distinct().collect()}
     checked = False
     for batch in pending:
         if batch.batch_id not in present:
@@ -154,6 +155,10 @@ def replay_batches(
         set_aside = None
         if batch.batch_id in with_null_keys:
             set_aside = set_aside_all.where(c("batch_id") == F.lit(batch.batch_id))
+        if batch.batch_id not in with_keys:
+            # Every row had a NULL key: record what was set aside, keep the table.
+            table.commit(None, batch_id=batch.batch_id, as_of=batch.as_of, quarantine=set_aside)
+            continue
         if current is None:
             if first_load is None:
                 raise ValueError("no table, no base and no first load given")

@@ -63,13 +63,34 @@ def store_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.key_violations(price_feed(spark, data_dir), KEY, group_by=["batch_id"], distinct_column="change_id")
 
 
-def _import(spark: SparkSession, data_dir: str, name: str) -> SnapshotTable:
-    table = SnapshotTable(spark, workspace(spark, name))
-    good, bad = split_history(price_history(spark, data_dir))
+class BadValidityBounds(ValueError):
+    """The legacy history holds rows whose bounds do not parse or run backwards."""
+
+
+def import_history(spark: SparkSession, rows: DataFrame, path: str, *, on_bad_bounds: str = "quarantine") -> SnapshotTable:
+    """Write the typed legacy history as the first version of the table at ``path``.
+
+    With ``on_bad_bounds="quarantine"`` rows with bad bounds are written to the
+    table's quarantine with their reason; with ``"fail"`` the import stops
+    before anything is written when any row is bad.
+    """
+    if on_bad_bounds not in ("quarantine", "fail"):
+        raise ValueError(f"on_bad_bounds must be 'quarantine' or 'fail', not {on_bad_bounds!r}")
+    good, bad = split_history(rows)
+    if on_bad_bounds == "fail":
+        sample = bad.limit(5).collect()
+        if sample:
+            raise BadValidityBounds(f"rows with bad validity bounds, e.g. {[r.asDict() for r in sample]}")
+        bad = None
+    table = SnapshotTable(spark, path)
     table.commit(good, quarantine=bad, note="import")
     return table
 
 
+def _import(spark: SparkSession, data_dir: str, name: str) -> SnapshotTable:
+    return import_history(spark, price_history(spark, data_dir), workspace(spark, name))
+
+
 def store_price_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the legacy history as a typed versioned table; bad rows go to its quarantine."""
     return _import(spark, data_dir, "store_price").read()

@@ -76,7 +76,8 @@ def run_schedule(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     dimensions are driven concurrently, each through its own ordered replay.
 
     One report row per (batch, dimension its target feeds): the version the
-    batch produced and its row count, or action 'skip' for a batch with no rows.
+    batch produced and its row count; action 'skip' for a batch with no rows,
+    'set_aside' for one whose rows all had NULL keys.
     """
     manifest = read_named(spark, data_dir, "batch_manifest")
     feeds = {
@@ -105,7 +106,8 @@ def run_schedule(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
         if log is None:
             continue
         part = log.where(F.col("batch_id").isNotNull()).select(
-            "batch_id", F.lit(d.name).alias("dimension"), F.lit(d.target).alias("__target"), "version", "row_count"
+            "batch_id", F.lit(d.name).alias("dimension"), F.lit(d.target).alias("__target"), "version", "row_count",
+            F.col("data").isNull().alias("__only_set_aside"),
         )
         report = part if report is None else report.unionByName(part)
     targets = spark.createDataFrame([(d.name, d.target) for d in dims], "dimension string, __target string")
@@ -114,12 +116,14 @@ def run_schedule(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     ).drop("__target")
     out = planned.join(report.drop("__target"), ["batch_id", "dimension"], "left") if report is not None else planned
     if report is None:
-        out = out.withColumn("version", F.lit(None).cast("int")).withColumn("row_count", F.lit(None).cast("bigint"))
-    return out.select(
-        "batch_id", "target", "as_of", "dimension",
-        F.when(F.col("version").isNull(), "skip").otherwise("merge").alias("action"),
-        "version", "row_count",
+        out = out.withColumns({"version": F.lit(None).cast("int"), "row_count": F.lit(None).cast("bigint"),
+                               "__only_set_aside": F.lit(None).cast("boolean")})
+    action = (
+        F.when(F.col("version").isNull(), "skip")
+        .when(F.col("__only_set_aside"), "set_aside")
+        .otherwise("merge")
     )
+    return out.select("batch_id", "target", "as_of", "dimension", action.alias("action"), "version", "row_count")
 
 
 def manifest_driven_apply(spark: SparkSession, data_dir: str) -> DataFrame:

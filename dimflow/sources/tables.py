@@ -76,7 +76,9 @@ class SnapshotTable:
         return list(self._log)
 
     def exists(self) -> bool:
-        return bool(self.commits())
+        """Whether the table has a version with data (a log entry may also
+        record only rows set aside)."""
+        return any(r.data is not None for r in self.commits())
 
     def latest(self) -> Row | None:
         log = [r for r in self.commits() if r.data is not None]
@@ -99,7 +101,7 @@ class SnapshotTable:
 
     # ------------------------------------------------------------ writing
     def _check_location(self) -> None:
-        if not self.exists() and _has_files(self.spark, self.path):
+        if not self.commits() and _has_files(self.spark, self.path):
             raise TableLocationError(f"{self.path} holds files but no table; refusing to write there")
 
     def stage(self, df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:

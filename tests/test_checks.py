@@ -55,3 +55,21 @@ def test_key_violations_count_repeats_and_deliveries(spark):
     df = spark.createDataFrame(rows, "batch_id int, k int, change_id int")
     got = sorted((tuple(r) for r in key_violations(df, ["k"], group_by=["batch_id"], distinct_column="change_id").collect()), key=repr)
     assert got == sorted([(1, 5, 3, 2), (1, None, 2, 2)], key=repr)
+
+
+def test_price_import_stops_or_quarantines(spark, tmp_path):
+    from dimflow.plans.prices import BadValidityBounds, import_history
+
+    rows = spark.createDataFrame(
+        [(1, "A", None, "EUR", "active", "2024-01-01", None, True),
+         (1, "B", None, "EUR", "active", "31/12/2024", None, True),
+         (2, "C", None, "EUR", "active", "2024-05-01", "2024-04-01", False)],
+        "store_id bigint, sku string, price decimal(10,2), currency string, status string, "
+        "valid_from string, valid_to string, is_current boolean",
+    )
+    with pytest.raises(BadValidityBounds):
+        import_history(spark, rows, str(tmp_path / "strict"), on_bad_bounds="fail")
+    assert not (tmp_path / "strict").exists()
+    table = import_history(spark, rows, str(tmp_path / "lenient"))
+    assert table.read().count() == 1
+    assert sorted(r.reason for r in table.quarantine().collect()) == ["bad_valid_from", "ends_before_start"]

@@ -32,7 +32,7 @@ def _feed(spark):
     rows = [  # made-up deliveries: batch, key, value, extraction hour, delivery id
         (10, 1, "a", 1, 100), (10, 1, "b", 2, 101), (10, None, "x", 1, 102),
         (20, 1, "c", 1, 200), (20, 2, "d", 1, 201), (20, 2, "d", 1, 201),
-        (30, 2, "e", 5, 300), (30, 3, "f", 1, 301),
+        (30, 2, "e", 5, 300), (30, 3, "f", 1, 301), (40, None, "z", 1, 400),
     ]
     return spark.createDataFrame(
         [(b, k, v, dt.datetime(2024, 1, 1, h, tzinfo=UTC), c) for b, k, v, h, c in rows],
@@ -43,7 +43,8 @@ def _feed(spark):
 BATCHES = [Batch(10, "t", dt.datetime(2024, 2, 1, tzinfo=UTC), "a"),
            Batch(15, "t", dt.datetime(2024, 2, 15, tzinfo=UTC), "a"),
            Batch(20, "t", dt.datetime(2024, 3, 1, tzinfo=UTC), "b"),
-           Batch(30, "t", dt.datetime(2024, 4, 1, tzinfo=UTC), "c")]
+           Batch(30, "t", dt.datetime(2024, 4, 1, tzinfo=UTC), "c"),
+           Batch(40, "t", dt.datetime(2024, 5, 1, tzinfo=UTC), "d")]
 
 
 def _step(current, net_rows, batch, small):
@@ -55,8 +56,10 @@ def test_replay_applies_in_order_skips_empty_and_quarantines(spark, tmp_path):
     table = replay_batches(spark, str(tmp_path / "t"), feed=_feed(spark), batches=BATCHES, keys=["id"],
                            merge_step=_step, base=base)
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, "c"), (2, "e"), (3, "f"), (9, "keep")]
-    assert table.applied_batches() == [10, 20, 30]
-    assert table.quarantine().where(F.col("id").isNull()).count() == 1
+    assert table.applied_batches() == [10, 20, 30, 40]
+    # The last batch held only a NULL key: it is recorded and set aside, with no new data version.
+    assert [r.data is None for r in table.commits()] == [False, False, False, True]
+    assert table.quarantine().where(F.col("id").isNull()).count() == 2
 
 
 def test_replay_resumes_without_applying_a_batch_twice(spark, tmp_path):
@@ -72,6 +75,7 @@ def test_replay_resumes_without_applying_a_batch_twice(spark, tmp_path):
     table = replay_batches(spark, path, feed=_feed(spark), batches=BATCHES, keys=["id"], merge_step=counting,
                            base=base)
     assert calls == [20, 30]
+    assert table.applied_batches() == [10, 20, 30, 40]
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, "c"), (2, "e"), (3, "f")]
 
 
