@@ -51,6 +51,7 @@ def test_conform_orders_widens_and_rejects(spark):
 
 
 def test_key_violations_count_repeats_and_deliveries(spark):
+    # Deliveries made up for the test: a repeated copy, a repeated key and NULL keys.
     rows = [(1, 5, 100), (1, 5, 100), (1, 5, 101), (1, None, 102), (1, None, 103), (2, 5, 104)]
     df = spark.createDataFrame(rows, "batch_id int, k int, change_id int")
     got = sorted((tuple(r) for r in key_violations(df, ["k"], group_by=["batch_id"], distinct_column="change_id").collect()), key=repr)
@@ -60,6 +61,7 @@ def test_key_violations_count_repeats_and_deliveries(spark):
 def test_price_import_stops_or_quarantines(spark, tmp_path):
     from dimflow.plans.prices import BadValidityBounds, import_history
 
+    # Price rows made up for the test: one good, one with a bad start, one running backwards.
     rows = spark.createDataFrame(
         [(1, "A", None, "EUR", "active", "2024-01-01", None, True),
          (1, "B", None, "EUR", "active", "31/12/2024", None, True),

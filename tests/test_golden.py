@@ -11,6 +11,7 @@ T1 = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 T1_NAIVE = dt.datetime(2024, 2, 1)
 
 BASE = "id int, name string, age int, city string"
+# Three stored accounts and a batch with one change and one new account, made up for the test.
 TARGET = [(1, "Alice", 30, "New York"), (2, "Bob", 35, "Los Angeles"), (3, "Charlie", 40, "Chicago")]
 BATCH = [(1, "Alice", 32, "Boston"), (4, "David", 28, "San Francisco")]
 
