@@ -18,8 +18,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 _LOG = "_commits"
 _LOG_SCHEMA = (
@@ -138,10 +137,9 @@ class SnapshotTable:
         rows = None
         if df is not None:
             data = f"{self.path}/v{version:08d}-{tag}"
-            # Count the rows while they are written, instead of reading them back.
-            seen = Observation(f"commit_{tag}")
-            df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(data)
-            rows = seen.get.get("rows")
+            df.write.mode("errorifexists").parquet(data)
+            # Parquet footers hold row counts, so this reads no row data.
+            rows = self.spark.read.parquet(data).count()
         qpath = None
         if quarantine is not None:
             qpath = f"{self.path}/_quarantine/q{version:08d}-{tag}"
