@@ -24,11 +24,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from ..functions import (
     SOURCE_FLAG,
     SOURCE_PREFIX,
     TARGET_FLAG,
+    all_of,
     c,
     is_true,
     keys_equal,
@@ -76,7 +78,11 @@ def merge_join(
     t = mark_target(target)
     src = prefix_source(source)
     if not broadcast_source:
-        return t.join(src, keys_equal(keys), "full")
+        salted = null_key_salt(t, keys, c).alias(_SALT_T)
+        t = t.withColumn(_SALT_T, salted)
+        src = src.withColumn(_SALT_S, null_key_salt(src, [SOURCE_PREFIX + k for k in keys], c))
+        cond = keys_equal(keys) & (F.col(_SALT_T) == F.col(_SALT_S))
+        return t.join(src, cond, "full").drop(_SALT_T, _SALT_S)
     small = F.broadcast(src)
     updated = t.join(small, keys_equal(keys), "left")
     present = (
@@ -86,11 +92,30 @@ def merge_join(
     )
     inserts = src.join(F.broadcast(present), keys_equal(keys), "left_anti")
     # The insert side carries the table's columns as NULLs so the union lines up.
-    for field in t.schema.fields:
-        inserts = inserts.withColumn(field.name, F.lit(None).cast(field.dataType))
+    inserts = inserts.withColumns({f.name: F.lit(None).cast(f.dataType) for f in t.schema.fields})
     return updated.unionByName(inserts)
 
 
+# Partitions over which rows with a NULL key part are spread in a shuffled join.
+NULL_KEY_SPREAD = 1024
+_SALT_T = "__salt_t"
+_SALT_S = "__salt_s"
+
+
+def null_key_salt(df: DataFrame, keys: list[str], col=c) -> Column:
+    """A join-key companion that spreads rows with a NULL key part.
+
+    A NULL key never matches, so such rows can go to any partition. Joining on
+    (key, salt) with salt 0 for every non-NULL key keeps matching rows
+    together, while NULL-key rows get a hash of their own content and no
+    longer crowd the single partition that NULL hashes to. The hash is
+    deterministic, so a retried task routes every row the same way.
+    """
+    hashable = [col(f.name) for f in df.schema.fields if not isinstance(f.dataType, MapType)]
+    any_null = ~all_of([col(k).isNotNull() for k in keys])
+    return F.when(any_null, F.pmod(F.xxhash64(*hashable), F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0)).cast("bigint")
+
+
 def key_present(target: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct non-NULL keys of a table, aggregated map-side before the shuffle."""
     cond = None
@@ -213,10 +238,13 @@ def not_matched_insert(
 def target_only_keep(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Table rows the batch does not mention; a missing key is not a delete.
 
-    Rows with a NULL key never match and are always kept.
+    Rows with a NULL key never match and are always kept; a salt spreads them
+    over the anti join's partitions rather than crowding one.
     """
-    present = key_present(source, keys)
-    return target.join(present, [target[k] == present[k] for k in keys], "left_anti")
+    present = key_present(source, keys).withColumn(_SALT_S, F.lit(0).cast("bigint"))
+    rows = target.withColumn(_SALT_T, null_key_salt(target, keys))
+    cond = all_of([rows[k] == present[k] for k in keys]) & (F.col(_SALT_T) == F.col(_SALT_S))
+    return rows.join(present, cond, "left_anti").drop(_SALT_T)
 
 
 def key_match(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:

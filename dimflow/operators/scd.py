@@ -225,7 +225,10 @@ def _scd2_history(
         F.lit(True).alias(TARGET_FLAG),
         F.lit(None).cast("boolean").alias(SOURCE_FLAG),
     )
-    batch = src.select(
+    # Batch rows with a NULL key part never meet a current row; they go
+    # straight to inserts below instead of sharing one window partition.
+    src_ok = reduce(lambda a, b: a & b, [s(k).isNotNull() for k in keys])
+    batch = src.where(src_ok).select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields],
         *[c(n) for n in src_names],
         *[s(k).alias(g) for k, g in zip(keys, group)],
@@ -281,7 +284,8 @@ def _scd2_history(
             F.filter(F.array(F.when(in_table, old_row), F.when(needs_new, new_row)), lambda r: r.isNotNull())
         ).alias("__r")
     ).select("__r.*")
-    return passing.unionByName(emitted)
+    keyless = src.where(~src_ok).select(new_row.alias("__r")).select("__r.*")
+    return passing.unionByName(emitted).unionByName(keyless)
 
 
 def _scd2_history_broadcast(
