@@ -103,9 +103,10 @@ def store_price_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     def step(current, net, batch, small):
         return scd.scd2(current, net, KEY, TRACKED, as_of=batch.as_of, mode="history", broadcast_source=small)
 
-    replay_batches(spark, table.path, feed=price_feed(spark, data_dir), batches=price_batches(spark, data_dir),
-                   keys=KEY, merge_step=step, required=KEY + TRACKED)
-    return table.read()
+    replayed = replay_batches(spark, table.path, feed=price_feed(spark, data_dir),
+                              batches=price_batches(spark, data_dir), keys=KEY, merge_step=step,
+                              required=KEY + TRACKED)
+    return replayed.read()
 
 
 def store_price_scd1_replay(spark: SparkSession, data_dir: str) -> DataFrame:

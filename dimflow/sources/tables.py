@@ -27,6 +27,10 @@ _LOG_SCHEMA = (
 )
 
 
+# Commit logs read or written by this process, by table path.
+_KNOWN_LOGS: dict[str, list[Row]] = {}
+
+
 class TableLocationError(RuntimeError):
     """The location holds files but no table, so it is not written to."""
 
@@ -57,22 +61,22 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._log: list[Row] | None = None
 
     # ------------------------------------------------------------ reading
     def commits(self) -> list[Row]:
         """The commit log, oldest first (one small row per version).
 
-        It is read once per table object and then kept up to date by
-        :meth:`commit`; a table has one writer at a time.
+        It is read once per path in this process and then kept up to date by
+        :meth:`commit`, shared by every object for the same table; a table has
+        one writer at a time.
         """
-        if self._log is None:
+        if self.path not in _KNOWN_LOGS:
             try:
                 log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/{_LOG}")
-                self._log = log.orderBy("version").collect()
+                _KNOWN_LOGS[self.path] = log.orderBy("version").collect()
             except AnalysisException:
-                self._log = []
-        return list(self._log)
+                _KNOWN_LOGS[self.path] = []
+        return list(_KNOWN_LOGS[self.path])
 
     def exists(self) -> bool:
         """Whether the table has a version with data (a log entry may also
@@ -147,7 +151,7 @@ class SnapshotTable:
         values = (version, data, batch_id, as_of, rows, qpath, note, _dt.datetime.now(_dt.timezone.utc))
         entry = self.spark.createDataFrame([values], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/{_LOG}")
-        self._log = log + [Row(**dict(zip(entry.columns, values)))]
+        _KNOWN_LOGS[self.path] = log + [Row(**dict(zip(entry.columns, values)))]
         return version
 
 

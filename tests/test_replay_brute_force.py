@@ -1,11 +1,14 @@
 """Replays checked against a brute-force replay: plain Python over the
 collected rows of the small table copy, applying the row rules batch by batch."""
 
+import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from dimflow.plans import accounts
+from dimflow.plans import accounts, prices
+from dimflow.sources.feeds import read_named
 
 from .support import diff, norm, spark_rows
 
@@ -209,3 +212,87 @@ def test_builds_from_feed(spark, data_root):
         got = spark_rows(job(spark, d))
         want = as_counter(rows, columns)
         assert got == want, diff(got, want)
+
+
+def parse_bound(text):
+    """Reference parser for text validity bounds: NULL, or an exact
+    'yyyy-MM-dd HH:mm:ss', 'yyyy-MM-ddTHH:mm:ss' or 'yyyy-MM-dd' real instant."""
+    if text is None:
+        return True, None
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?", text):
+        return False, None
+    try:
+        fmt = "%Y-%m-%d" if len(text) == 10 else "%Y-%m-%d" + text[10] + "%H:%M:%S"
+        return True, dt.datetime.strptime(text, fmt)
+    except ValueError:
+        return False, None
+
+
+def _price_start(spark, d):
+    kept = []
+    for r in prices.price_history(spark, d).collect():
+        ok_from, start = parse_bound(r.valid_from)
+        ok_to, end = parse_bound(r.valid_to)
+        if ok_from and ok_to and not (start is not None and end is not None and end < start):
+            kept.append(dict(store_id=r.store_id, sku=r.sku, price=r.price, currency=r.currency, status=r.status,
+                             effective_date=start, end_date=end, is_current=r.is_current))
+    return kept
+
+
+def _price_batches(spark, d):
+    manifest = sorted((r for r in read_named(spark, d, "batch_manifest").collect() if r.target == "store_price"),
+                      key=lambda r: (r.as_of, r.batch_id))
+    by_batch = defaultdict(dict)
+    for r in prices.price_feed(spark, d).collect():
+        if r.store_id is None or r.sku is None:
+            continue
+        key = (r.store_id, r.sku)
+        best = by_batch[r.batch_id].get(key)
+        if best is None or (r.extracted_at, r.change_id) > (best.extracted_at, best.change_id):
+            by_batch[r.batch_id][key] = r
+    return [(m.as_of, by_batch.get(m.batch_id, {})) for m in manifest]
+
+
+def _utc_naive(value):
+    """Spark returns the process's local wall clock; compare instants in UTC."""
+    return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def test_price_replays(spark, data_root):
+    d = f"{data_root}/odd"
+    history = _price_start(spark, d)
+    listing = [{c: r[c] for c in prices.LIST_COLUMNS} for r in history if r["is_current"] is True]
+    h_key, l_key = defaultdict(list), defaultdict(list)
+    for r in history:
+        h_key[(r["store_id"], r["sku"])].append(r)
+    for r in listing:
+        l_key[(r["store_id"], r["sku"])].append(r)
+    for as_of, changes in _price_batches(spark, d):
+        as_of = _utc_naive(as_of)
+        for key, n in changes.items():
+            current = [r for r in h_key[key] if r["is_current"] is True]
+            closed = False
+            for r in current:
+                if any(null_safe_differs(r[c], n[c]) for c in ("price", "status")):
+                    r.update(end_date=as_of, is_current=False)
+                    closed = True
+            if closed or not current:
+                new = dict(store_id=n.store_id, sku=n.sku, price=n.price, currency=n.currency, status=n.status,
+                           effective_date=as_of, end_date=None, is_current=True)
+                history.append(new)
+                h_key[key].append(new)
+            if l_key[key]:
+                for r in l_key[key]:
+                    r.update(price=n.price, status=n.status)
+            else:
+                new = {c: n[c] for c in prices.LIST_COLUMNS}
+                listing.append(new)
+                l_key[key].append(new)
+    got = Counter(tuple(norm(_utc_naive(v) if isinstance(v, dt.datetime) else v) for v in r)
+                  for r in prices.store_price_history_replay(spark, d).collect())
+    want = as_counter(history, ["store_id", "sku", "price", "currency", "status", "effective_date", "end_date",
+                                "is_current"])
+    assert got == want, diff(got, want)
+    got = spark_rows(prices.store_price_scd1_replay(spark, d))
+    want = as_counter(listing, prices.LIST_COLUMNS)
+    assert got == want, diff(got, want)
