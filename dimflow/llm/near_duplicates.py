@@ -69,15 +69,15 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) of near rows in a sorted partition of (turn, signature, doc_id).
+    """Pairs (a, b) of near rows in a sorted partition of (turn, signature, doc_id), with their equal bytes.
 
-    The first and the last REACH rows come out as well, with a and b null, to
+    The first and the last REACH rows come out as well, with no pair, to
     be compared across the borders of partitions.
     """
 
     def edge(rows: pa.RecordBatch) -> pa.RecordBatch:
         none = pa.nulls(rows.num_rows, pa.int64())
-        return pa.RecordBatch.from_arrays([none, none, *rows.columns], FOREST)
+        return pa.RecordBatch.from_arrays([none, none, none, *rows.columns], FOREST)
 
     before = None
     for batch in batches:
@@ -89,22 +89,24 @@ def neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.R
             old = before.num_rows
         turn, ids = rows.column(0).to_numpy(), rows.column(2).to_numpy()
         signed = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8).reshape(-1, HASHES)
-        found = [np.zeros((0, 2), np.int64)]
+        found = [np.zeros((0, 3), np.int64)]
         for step in range(1, min(REACH, len(ids) - 1) + 1):
             a, b = slice(max(0, old - step), len(ids) - step), slice(max(0, old - step) + step, len(ids))
             near = np.flatnonzero((signed[a, :PREFIX] == signed[b, :PREFIX]).all(1) & (turn[a] == turn[b]))
-            near = near[(signed[a][near] == signed[b][near]).sum(1) >= least * HASHES]
-            found.append(np.stack([ids[a][near], ids[b][near]], 1))
+            equal = (signed[a][near] == signed[b][near]).sum(1)
+            good = equal >= least * HASHES
+            one, other = ids[a][near][good], ids[b][near][good]
+            found.append(np.stack([np.minimum(one, other), np.maximum(one, other), equal[good]], 1))
         pairs = np.concatenate(found)
-        pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1), axis=0)
+        pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
         none = [pa.nulls(len(pairs), f) for f in (pa.int32(), pa.binary(), pa.int64())]
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), *none], FOREST)
+        yield pa.RecordBatch.from_arrays([*(pa.array(pairs[:, i]) for i in range(3)), *none], FOREST)
         before = rows.slice(max(0, rows.num_rows - REACH))
     if before is not None:
         yield edge(before)
 
 
-FOREST = ["a", "b", "turn", "signature", "doc_id"]
+FOREST = ["a", "b", "equal", "turn", "signature", "doc_id"]
 
 
 def candidates(signed: DataFrame, least: float) -> DataFrame:
@@ -113,7 +115,7 @@ def candidates(signed: DataFrame, least: float) -> DataFrame:
     turned = [F.concat(F.expr(f"substring(signature, {k * step + 1})"), F.expr(f"substring(signature, 1, {k * step})")) for k in range(ORDERS)]
     rows = signed.select(F.posexplode(F.array(*turned)).alias("turn", "signature"), "doc_id")
     n = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kinds = "a bigint, b bigint, turn int, signature binary, doc_id bigint"
+    kinds = "a bigint, b bigint, equal bigint, turn int, signature binary, doc_id bigint"
 
     def near(sorted_rows: DataFrame) -> DataFrame:
         return sorted_rows.mapInArrow(lambda batches: neighbours(batches, least), kinds)
@@ -123,11 +125,11 @@ def candidates(signed: DataFrame, least: float) -> DataFrame:
     found = stored(near(rows.repartitionByRange(n, *place).sortWithinPartitions(*place)))
     # The borders have a fixed number of rows per partition.
     borders = near(found.where("a is null").select(*place).coalesce(1).sortWithinPartitions(*place))
-    return found.union(borders).where("a is not null").select("a", "b").distinct()
+    return found.union(borders).where("a is not null").select("a", "b", "equal").distinct()
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def full_sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """The shingle sets of the documents in pairs."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,23 +138,48 @@ def confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
                 shingles = [value[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(shingles, pa.binary())], ["doc_id", "shingles"])
 
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The ids grow with the documents, so this join is a shuffle at every size.
+    chosen = docs.join(involved.hint("merge"), "doc_id", "left_semi").select("doc_id", "text")
+    return stored(chosen.mapInArrow(sets, "doc_id bigint, shingles binary"))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets share at least ``percent`` of their union."""
+
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(a, b):
-            x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-            both = np.concatenate([x, y])
+            both = np.concatenate([np.frombuffer(z.as_py(), np.uint64) for z in (x, y)])
             both.sort()
             common = int((both[1:] == both[:-1]).sum())
             out.append(100 * common >= percent * (len(both) - common))
         return pa.array(out)
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = docs.join(involved, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(sets, "doc_id bigint, shingles binary")
-    full = stored(full)
-    first = pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-    second = first.join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-    return second.where(similar("x", "y")).select("a", "b").distinct()
+    first = pairs.select("a", "b").join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+    second = first.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+    return stored(second.where(similar("x", "y")).select("a", "b").distinct())
+
+
+def linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Components of all pairs that are similar enough.
+
+    Each document is first tried with its closest partner and with the smallest
+    id that looks similar enough, which joins most of a crowd. Of the other
+    pairs only those between different components can still change anything,
+    and all of these are checked.
+    """
+    sets = full_sets(docs, pairs, width)
+    likely = F.min(F.when(F.col("equal") >= percent / 100 * HASHES, F.col("a")))
+    picked = pairs.groupBy("b").agg(likely.alias("smallest"), F.max_by("a", F.struct("equal", "a")).alias("closest"))
+    tried = picked.select("b", F.explode(F.array_distinct(F.array("smallest", "closest"))).alias("a")).where("a is not null")
+    links = confirmed(tried, sets, percent)
+    known = components(links)
+    for end in ("a", "b"):
+        label = known.select(F.col("doc_id").alias(end), F.col("component_id").alias(f"of_{end}"))
+        pairs = pairs.join(label, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
+    return components(links.union(confirmed(pairs.where("of_a <> of_b"), sets, percent)))
 
 
 def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, percent: int = 85) -> DataFrame:
@@ -172,8 +199,7 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     same = ["set_a", "set_b", "n_shingles"]
     groups = stored(usable.groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.first("signature").alias("signature")))
     pairs = stored(candidates(groups.select("doc_id", "signature"), percent / 100 - MARGIN))
-    linked = components(confirmed(docs, pairs, width, percent))
-    named = groups.join(linked, "doc_id", "left").select(*same, "last", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = groups.join(linked(docs, pairs, width, percent), "doc_id", "left").select(*same, "last", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
     # Only sets with several documents or links need a look-up.
     shared = named.where("last > doc_id or component_id < doc_id").select(*same, "component_id")
     own = F.coalesce("component_id", "doc_id")
