@@ -4,41 +4,66 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import chain
 
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .bpe import MergeTable, encode
-from .columns import Remembered, map_rows
+from .bpe import MergeTable, extend, follow
+from .columns import Remembered, map_texts
 
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class ByteTokens:
-    """A vocabulary of byte strings with ranks, in the form "base64 rank" per line."""
+    """A vocabulary of byte strings with ranks, in the form "base64 rank" per line.
+
+    Ids are packed as little-endian 32-bit integers.
+    """
 
     def __init__(self, vocabulary: bytes, split: str = SPLIT):
         self.ids = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
+        self.packed = {token: i.to_bytes(4, "little") for token, i in self.ids.items()}
         self.bytes = {i: token for token, i in self.ids.items()}
+        self.decimal = {i: str(i) for i in self.bytes}
         self.table = MergeTable(self.ids)
         self.pieces = regex.compile(split).findall
-        self.known = Remembered(self.piece)
-
-    def piece(self, text: str) -> tuple[int, ...]:
-        data = text.encode()
-        whole = self.ids.get(data)  # a piece that is itself a token is never taken apart
-        return (whole,) if whole is not None else tuple(map(self.ids.__getitem__, encode(self.table, data)))
-
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.known.__getitem__, self.pieces(text))))
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, ids))
+        self.known = Remembered(lambda piece: self.encode_pieces([piece])[piece])
+
+    def encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """Ids of different pieces; in order, each goes on from what it shares with the one before."""
+        found, before, last = {}, b"", []
+        for piece in sorted(pieces):
+            data = piece.encode()
+            whole = self.packed.get(data)  # a piece that is itself a token is never taken apart
+            if whole is None:
+                same = 0
+                for a, b in zip(before, data):
+                    if a != b:
+                        break
+                    same += 1
+                del last[same:]
+                extend(self.table, data, last)
+                before = data
+                whole = b"".join(map(self.packed.__getitem__, follow(last)))
+            found[piece] = whole
+        return found
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [self.pieces(text) for text in texts]
+        new = {piece for piece in set().union(*split) if piece not in self.known}
+        self.known.learn(self.encode_pieces(new))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+
+    def decode(self, ids: bytes) -> bytes:
+        return b"".join(map(self.bytes.__getitem__, memoryview(ids).cast("i")))
+
+    def decimals(self, ids: bytes) -> str:
+        return " ".join(map(self.decimal.__getitem__, memoryview(ids).cast("i")))
 
 
 @lru_cache(2)
@@ -58,26 +83,34 @@ def default_vocabulary() -> str:
 
 
 def encode_column(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", split: str = SPLIT) -> DataFrame:
-    """Add each text's token ids as array<int>; a null text has none.
+    """Add each text's token ids, packed as little-endian 32-bit integers; a null text has none.
 
     A column of the same name is replaced. Texts are encoded whole.
     """
     data = read_vocabulary(vocabulary)
 
-    def add(batch: pa.RecordBatch) -> list[pa.Array]:
-        tokens = _tokens(data, split)
-        return [pa.array([tokens.encode(x.as_py() or "") for x in batch.column(text)], pa.list_(pa.int32()))]
+    def add(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array(_tokens(data, split).encode(texts.fill_null("").to_pylist()), pa.binary())]
 
-    return map_rows(docs, add, f"`{ids}` array<int>")
+    return map_texts(docs, text, add, f"`{ids}` binary")
 
 
 def decode(ids: Column, vocabulary: str) -> Column:
-    """The bytes that token ids stand for; null for null."""
+    """The bytes that packed token ids stand for; null for null."""
+    return _each(ids, vocabulary, ByteTokens.decode, "binary")
+
+
+def decimals(ids: Column, vocabulary: str) -> Column:
+    """Packed token ids as decimal numbers joined by a space; null for null."""
+    return _each(ids, vocabulary, ByteTokens.decimals, "string")
+
+
+def _each(ids: Column, vocabulary: str, function: Callable, kind: str) -> Column:
     data = read_vocabulary(vocabulary)
 
-    @F.arrow_udf("binary")
-    def decoded(rows: pa.Array) -> pa.Array:
+    @F.arrow_udf(kind)
+    def apply(rows: pa.Array) -> pa.Array:
         tokens = _tokens(data, SPLIT)
-        return pa.array([None if x is None else tokens.decode(x) for x in (row.as_py() for row in rows)], pa.binary())
+        return pa.array([None if x is None else function(tokens, x) for x in (row.as_py() for row in rows)], getattr(pa, kind)())
 
-    return decoded(ids)
+    return apply(ids)

@@ -10,14 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-#: Rows that a Python function gets at once, so that a batch of long texts fits in memory.
-ROWS = 256
+from .words import blocks
 
 
 class Remembered(dict):
     """A function's results for short strings; the memory starts anew when it is full."""
 
-    def __init__(self, function: Callable, most: int = 400_000):
+    def __init__(self, function: Callable, most: int = 700_000):
         self.function, self.most = function, most
 
     def __missing__(self, key):
@@ -28,9 +27,15 @@ class Remembered(dict):
             self[key] = value
         return value
 
+    def learn(self, values: dict) -> None:
+        """Take up results found elsewhere; they are there for the next look-up at least."""
+        if len(self) + len(values) > self.most:
+            self.clear()
+        self.update(values)
 
-def map_rows(df: DataFrame, add: Callable[[pa.RecordBatch], list[pa.Array]], new: str) -> DataFrame:
-    """The table with the columns of the DDL ``new``, which ``add`` computes for some rows at a time.
+
+def map_texts(df: DataFrame, text: str, add: Callable[[pa.Array], list[pa.Array]], new: str) -> DataFrame:
+    """The table with the columns of the DDL ``new``, which ``add`` computes for some texts at a time.
 
     Columns of the same names (in any case) are replaced.
     """
@@ -42,9 +47,8 @@ def map_rows(df: DataFrame, add: Callable[[pa.RecordBatch], list[pa.Array]], new
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                part = batch.slice(start, ROWS)
-                yield pa.RecordBatch.from_arrays([part.column(i) for i in at] + add(part), out)
+            for part in blocks(batch, text):
+                yield pa.RecordBatch.from_arrays([part.column(i) for i in at] + add(part.column(text)), out)
 
     return df.mapInArrow(run, T.StructType(kept + fields))
 

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .byte_tokens import read_vocabulary
-from .columns import ROWS, Remembered, stored
+from .columns import Remembered, stored
+from .words import blocks
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -34,11 +35,16 @@ class WordIds:
 
     def __init__(self, tokenizer: bytes):
         self.tokenizer = tokenizers.Tokenizer.from_buffer(tokenizer)
-        if self.ids("a b, c".encode()) != b"".join(map(self.ids, (b"a", b"b,", b"c"))):
-            raise ValueError("the tokenizer encodes a word differently within a text")
         self.known = Remembered(self.ids)
+        if self.tokenizer.encode("A b, c", add_special_tokens=False).ids != self.tokenizer.encode("a", add_special_tokens=False).ids + self.tokenizer.encode("b , c", add_special_tokens=False).ids:
+            raise ValueError("the tokenizer encodes a word differently within a text")
 
     def ids(self, text: bytes) -> bytes:
+        """Ids of one word; a letter before a full stop or comma ends a piece, and letters count in lower case."""
+        if text[-1:] in (b".", b",") and text[-2:-1].isalnum():
+            return self.known[text[:-1]] + self.known[text[-1:]]
+        if text.isalpha() and not text.islower():
+            return self.known[text.lower()]
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
@@ -58,8 +64,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end: int, text: str = "text", key:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, offset = _words(data), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                rows = batch.slice(at, ROWS)
+            for rows in blocks(batch, "text"):
                 ids = [words.encode(x.as_py() or "") + close for x in rows.column(1)]
                 ends = offset + np.cumsum([len(x) // 4 for x in ids])
                 starts = np.concatenate([[offset], ends[:-1]])
@@ -90,8 +95,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 1, text
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                yield pieces(batch.slice(at, ROWS), length)
+            for rows in blocks(batch, "ids"):
+                yield pieces(rows, length)
 
     placed = ids.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("offset")).alias("at"), "ids")
     return placed.mapInArrow(cut, PIECES)

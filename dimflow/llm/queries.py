@@ -61,8 +61,8 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     ids = byte_tokens.encode_column(table(spark, folder, "documents").select("doc_id", "text"), path)
     return ids.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2(byte_tokens.decimals(F.col("ids"), path), 256).alias("ids_sha256"),
         F.sha2(byte_tokens.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
     )
 

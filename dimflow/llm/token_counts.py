@@ -135,6 +135,8 @@ class PieceCounter:
 
     def word(self, text: str) -> int:
         """Tokens of a word with the spaces before it, or of spaces alone."""
+        if 2 < len(text) <= 64 and SPACE not in text[-2:] and text[-2:] not in self.transducer.joined:
+            return self.known[text[:-1]] + self.transducer.weight(text[-1])  # no token spans the last border
         word = text.lstrip(SPACE)
         spaces = len(text) - len(word)
         if not word:

@@ -46,7 +46,7 @@ def blocks(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iterator[
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes and each row's offsets in them; a null row is empty."""
     if texts.null_count:
-        texts = texts.fill_null("")
+        texts = texts.fill_null("" if pa.types.is_string(texts.type) or pa.types.is_large_string(texts.type) else b"")
     if len(texts) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
