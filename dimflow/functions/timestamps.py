@@ -14,7 +14,7 @@ from .columns import c
 
 # The three accepted shapes; the time part is optional and separated by a
 # space or a 'T'. Hours 00-23, minutes and seconds 00-59.
-_SHAPE = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T]([01]\d|2[0-3]):([0-5]\d):([0-5]\d))?$"
+_SHAPE = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T]([01]\d|2[0-3]):([0-5]\d):([0-5]\d))?\z"
 
 
 def parse_strict_timestamp(text: Column) -> Column:

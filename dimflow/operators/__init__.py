@@ -6,7 +6,6 @@ from .matching import key_match, matched_update, merge, merge_join, not_matched_
 from .metrics import heavy_keys, merge_decisions, merge_metrics
 from .net import latest_across_batches, latest_in_batch, latest_per_key
 from .scd import scd1, scd2, scd3
-from .sizing import fits_broadcast
 from .stamps import Audit, Validity, add_audit_columns, add_prev_columns, initial_load, stamp_effective_date
 
 __all__ = [
@@ -16,7 +15,6 @@ __all__ = [
     "add_prev_columns",
     "as_of_snapshot",
     "conform",
-    "fits_broadcast",
     "heavy_keys",
     "initial_load",
     "integrity_violations",

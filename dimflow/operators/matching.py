@@ -1,15 +1,10 @@
 """The merge primitive: match batch rows to table rows on a business key,
 update matched rows, insert new keys, keep everything else.
 
-Stock Spark cannot ``MERGE`` into Parquet, so a merge is one join plus one
-projection. Two physical shapes are offered:
-
-* ``broadcast_source=False`` (default): a full outer join, which shuffles the
-  table and the batch once each on the key. It scales with both sides.
-* ``broadcast_source=True``: the table is left-joined to a broadcast batch and
-  never shuffled; the keys to insert come from a semi join of the table's key
-  column against the broadcast batch. Use it only when the batch has been
-  counted and found small (see :func:`dimflow.operators.sizing.fits_broadcast`).
+Stock Spark cannot ``MERGE`` into Parquet, so a merge is joins plus one
+projection: the table is left-joined to the batch, and batch rows whose key the
+table lacks are added. No join is hinted, so Spark picks each from real sizes:
+a small batch is broadcast and the table stays in place, a large one is shuffled.
 
 Expressions handed to :func:`merge` refer to table columns with
 :func:`dimflow.functions.c` and to batch columns with :func:`dimflow.functions.s`.
@@ -66,9 +61,7 @@ def source_only() -> Column:
     return F.col(TARGET_FLAG).isNull() & F.col(SOURCE_FLAG).isNotNull()
 
 
-def merge_join(
-    target: DataFrame, source: DataFrame, keys: list[str], *, broadcast_source: bool = False
-) -> DataFrame:
+def merge_join(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """All rows of both sides, paired on equal keys.
 
     Each output row is a matched pair, a table row with no batch row, or a batch
@@ -77,23 +70,18 @@ def merge_join(
     """
     t = mark_target(target)
     src = prefix_source(source)
-    if not broadcast_source:
-        salted = null_key_salt(t, keys, c).alias(_SALT_T)
-        t = t.withColumn(_SALT_T, salted)
-        src = src.withColumn(_SALT_S, null_key_salt(src, [SOURCE_PREFIX + k for k in keys], c))
-        cond = keys_equal(keys) & (F.col(_SALT_T) == F.col(_SALT_S))
-        return t.join(src, cond, "full").drop(_SALT_T, _SALT_S)
-    small = F.broadcast(src)
-    updated = t.join(small, keys_equal(keys), "left")
-    present = (
-        target.select(*[c(k) for k in keys])
-        .join(F.broadcast(src.select(*[s(k) for k in keys])), keys_equal(keys), "left_semi")
-        .distinct()
+    salted = src.withColumn(_SALT_S, null_key_salt(src, [SOURCE_PREFIX + k for k in keys], c))
+    paired = t.withColumn(_SALT_T, null_key_salt(t, keys, c)).join(
+        salted, keys_equal(keys) & (F.col(_SALT_T) == F.col(_SALT_S)), "left"
     )
-    inserts = src.join(F.broadcast(present), keys_equal(keys), "left_anti")
+    # Only table keys that the batch has can keep a batch row from being new.
+    present = key_present(target, keys).join(src.select(*[s(k) for k in keys]), keys_equal(keys), "left_semi")
+    present = present.select(*[c(k).alias(f"__present_{i}") for i, k in enumerate(keys)])
+    held = all_of([s(k) == F.col(f"__present_{i}") for i, k in enumerate(keys)])
+    inserts = src.join(present, held, "left_anti")
     # The insert side carries the table's columns as NULLs so the union lines up.
     inserts = inserts.withColumns({f.name: F.lit(None).cast(f.dataType) for f in t.schema.fields})
-    return updated.unionByName(inserts)
+    return paired.drop(_SALT_T, _SALT_S).unionByName(inserts)
 
 
 # Partitions over which rows with a NULL key part are spread in a shuffled join.
@@ -135,7 +123,6 @@ def merge(
     insert_values: Mapping[str, Column] | None = None,
     insert: bool = True,
     insert_when: Column | None = None,
-    broadcast_source: bool = False,
     decision_column: str | None = None,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` and return every row of the result.
@@ -157,7 +144,7 @@ def merge(
         if name not in target.columns:
             raise ValueError(f"column {name!r} is not in the target table")
 
-    joined = merge_join(target, source, keys, broadcast_source=broadcast_source)
+    joined = merge_join(target, source, keys)
     is_insert = source_only() if insert_when is None else (source_only() & is_true(insert_when))
     is_update = matched() if update_when is None else (matched() & is_true(update_when))
 

@@ -66,28 +66,25 @@ def latest_per_key(
     return result
 
 
-def with_batch_order(feed: DataFrame, manifest: DataFrame, *, broadcast: bool = True) -> DataFrame:
+def with_batch_order(feed: DataFrame, manifest: DataFrame) -> DataFrame:
     """Attach each feed row's batch ``as_of`` and ``actor`` from the manifest.
 
     Rows whose batch the manifest does not list are dropped. The manifest holds
-    one row per delivered batch, so it is broadcast when the caller has checked
-    its size (see :func:`dimflow.operators.sizing.fits_broadcast`).
+    one row per delivered batch.
     """
     m = manifest.select(
         c("batch_id").alias("__m_batch"), c("as_of").alias("__as_of"), c("actor").alias("__actor")
     )
-    if broadcast:
-        m = F.broadcast(m)
     return feed.join(m, c("batch_id") == F.col("__m_batch"), "inner").drop("__m_batch")
 
 
 def latest_across_batches(
-    feed: DataFrame, manifest: DataFrame, keys: list[str], *, broadcast_manifest: bool = True
+    feed: DataFrame, manifest: DataFrame, keys: list[str]
 ) -> DataFrame:
     """The batch a single merge applies: per non-NULL key, the feed row that is
     latest by (its batch's ``as_of``, ``batch_id``, ``extracted_at``, ``change_id``).
     """
-    ordered = with_batch_order(feed, manifest, broadcast=broadcast_manifest).drop("__actor")
+    ordered = with_batch_order(feed, manifest).drop("__actor")
     net = latest_per_key(ordered, keys, ["__as_of", "batch_id", "extracted_at", "change_id"])
     return net.drop("__as_of")
 

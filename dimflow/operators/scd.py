@@ -15,35 +15,52 @@ returns every row of the merged table; nothing is written. The processing time
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import (
     SOURCE_FLAG,
-    TARGET_FLAG,
+    SOURCE_PREFIX,
+    all_of,
     as_column,
     c,
     column_differs,
     is_true,
     keys_equal,
+    quote,
     row_differs,
     s,
 )
 from .matching import key_present, merge, prefix_source
 from .stamps import Audit, Validity
 
-Condition = Column | Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
+Condition = str | Column | Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
 
 
 def _condition(cond: Condition) -> Column:
-    """A caller's update condition: a Column over :func:`c`/:func:`s`, or a
-    function of (table column getter, batch column getter)."""
+    """A caller's update condition: SQL text over ``source.*`` and ``target.*``,
+    a Column over :func:`c`/:func:`s`, or a function of (table column getter,
+    batch column getter)."""
+    if isinstance(cond, str):
+        return F.expr(_SIDES.sub(_side_column, cond))
     return cond(c, s) if callable(cond) else cond
 
 
+# String literals, which stay as they are, or a column of one side.
+_SIDES = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|\b(source|target)\.(`(?:[^`]|``)+`|\w+)""", re.IGNORECASE)
+
+
+def _side_column(found: re.Match) -> str:
+    side, name = found.groups()
+    if side is None:
+        return found.group()
+    name = name[1:-1].replace("``", "`") if name[0] == "`" else name
+    return quote(SOURCE_PREFIX + name if side.lower() == "source" else name)
+
+
 def _default_tracked(target: DataFrame, source: DataFrame, keys: list[str], control: set[str]) -> list[str]:
     """All non-key, non-control columns the batch and the table share."""
     return [n for n in source.columns if n in target.columns and n not in keys and n not in control]
@@ -99,7 +116,6 @@ def scd1(
     audit: Audit | None = None,
     actor=None,
     touch_updated: bool = True,
-    broadcast_source: bool = False,
 ) -> DataFrame:
     """Type 1: matched rows take the batch's values, new keys are inserted.
 
@@ -123,7 +139,6 @@ def scd1(
         update_when=None if update_columns else F.lit(False),
         update_set=update_set,
         insert_values=_insert_stamps(audit, as_of, actor),
-        broadcast_source=broadcast_source,
     )
 
 
@@ -140,7 +155,6 @@ def scd2(
     actor=None,
     condition: Condition | None = None,
     null_safe: bool = True,
-    broadcast_source: bool = False,
 ) -> DataFrame:
     """Type 2 merge; see the module docstring for the two modes.
 
@@ -170,11 +184,12 @@ def scd2(
     closing = {validity.end: stamp, validity.current: F.lit(False), **_update_stamps(audit, as_of, actor)}
     if mode == "close_in_place":
         # Only current rows can change, so only they meet the batch; closed
-        # rows pass through, and their keys (deduplicated map-side) only
-        # block inserts: a key whose rows are all closed stays frozen.
+        # rows pass through, and those with a key of the batch only block
+        # inserts: a key whose rows are all closed stays frozen.
         is_current = is_true(c(validity.current))
         current = target.where(is_current)
-        frozen = key_present(target.where(~is_current), keys).withColumn("__frozen", F.lit(True))
+        frozen = key_present(target.where(~is_current).join(source.select(*[c(k) for k in keys]), keys, "left_semi"), keys)
+        frozen = frozen.withColumn("__frozen", F.lit(True))
         marked = source.join(frozen, keys, "left")
         merged = merge(
             current,
@@ -184,11 +199,8 @@ def scd2(
             update_set={**{n: s(n) for n in tracked}, **closing},
             insert_values=opened,
             insert_when=s("__frozen").isNull(),
-            broadcast_source=broadcast_source,
         )
         return target.where(~is_current).unionByName(merged)
-    if broadcast_source:
-        return _scd2_history_broadcast(target, source, keys, is_true(changed), opened, closing, validity)
     return _scd2_history(target, source, keys, is_true(changed), opened, closing, validity)
 
 
@@ -201,116 +213,20 @@ def _scd2_history(
     closing: dict[str, Column],
     validity: Validity,
 ) -> DataFrame:
-    """History-keeping Type 2 in one shuffle.
-
-    Closed rows, NULL-flag rows and NULL-key rows pass straight through. The
-    current rows and the batch rows are unioned and grouped by key with a
-    window (one shuffle of both): the batch row's values are spread to the
-    key's current rows, each current row closes if it differs, and the batch
-    row emits the successor when one closed or the key had no current row, so
-    a key gets one new version however many current rows it had.
-    """
-    is_current = is_true(c(validity.current))
-    key_ok = reduce(lambda a, b: a & b, [c(k).isNotNull() for k in keys])
-    passing = target.where(~is_current | ~key_ok)
-    fields = target.schema.fields
-    src = prefix_source(source)
-    src_names = [n for n in src.columns if n != SOURCE_FLAG]
-    group = [f"__key{i}" for i in range(len(keys))]
-
-    current = target.where(is_current & key_ok).select(
-        *[c(f.name) for f in fields],
-        *[F.lit(None).cast(src.schema[n].dataType).alias(n) for n in src_names],
-        *[c(k).alias(g) for k, g in zip(keys, group)],
-        F.lit(True).alias(TARGET_FLAG),
-        F.lit(None).cast("boolean").alias(SOURCE_FLAG),
-    )
-    # Batch rows with a NULL key part never meet a current row; they go
-    # straight to inserts below instead of sharing one window partition.
-    src_ok = reduce(lambda a, b: a & b, [s(k).isNotNull() for k in keys])
-    batch = src.where(src_ok).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields],
-        *[c(n) for n in src_names],
-        *[s(k).alias(g) for k, g in zip(keys, group)],
-        F.lit(None).cast("boolean").alias(TARGET_FLAG),
-        F.col(SOURCE_FLAG),
-    )
-    per_key = Window.partitionBy(*[F.col(g) for g in group])
-    in_batch = F.col(SOURCE_FLAG).isNotNull()
-    in_table = F.col(TARGET_FLAG).isNotNull()
-    both = current.unionByName(batch)
-    spread = F.max(F.when(in_batch, F.struct(*[c(n) for n in src_names]))).over(per_key)
-    both = both.withColumn("__batch_row", spread).select(
-        *[c(f.name) for f in fields],
-        *[F.col("__batch_row")[n].alias(n) for n in src_names],
-        *group,
-        F.col(TARGET_FLAG),
-        F.col(SOURCE_FLAG),
-        F.col("__batch_row").isNotNull().alias("__has_batch"),
-    )
-    closes = in_table & F.col("__has_batch") & changed
-    both = both.withColumn("__closes", closes)
-    both = both.withColumns(
-        {
-            "__any_closed": F.max(F.col("__closes")).over(per_key),
-            "__currents": F.count(F.col(TARGET_FLAG)).over(per_key),
-        }
-    )
-    needs_new = in_batch & (F.col("__any_closed") | (F.col("__currents") == 0))
-
-    source_cols = set(source.columns)
-    old_row = F.struct(
-        *[
-            F.when(F.col("__closes"), closing[f.name].cast(f.dataType)).otherwise(c(f.name)).alias(f.name)
-            if f.name in closing
-            else c(f.name).alias(f.name)
-            for f in fields
-        ]
-    )
-    new_row = F.struct(
-        *[
-            (
-                opened[f.name]
-                if f.name in opened
-                else s(f.name)
-                if f.name in source_cols
-                else F.lit(None)
-            ).cast(f.dataType).alias(f.name)
-            for f in fields
-        ]
-    )
-    emitted = both.select(
-        F.explode(
-            F.filter(F.array(F.when(in_table, old_row), F.when(needs_new, new_row)), lambda r: r.isNotNull())
-        ).alias("__r")
-    ).select("__r.*")
-    keyless = src.where(~src_ok).select(new_row.alias("__r")).select("__r.*")
-    return passing.unionByName(emitted).unionByName(keyless)
-
-
-def _scd2_history_broadcast(
-    target: DataFrame,
-    source: DataFrame,
-    keys: list[str],
-    changed: Column,
-    opened: dict[str, Column],
-    closing: dict[str, Column],
-    validity: Validity,
-) -> DataFrame:
-    """History-keeping Type 2 for a batch counted small enough to broadcast.
+    """History-keeping Type 2.
 
-    The table is never shuffled: current rows are left-joined to the broadcast
-    batch and closed where they differ. Successors are decided on key sets no
-    larger than the batch: keys with a closing row, and batch keys that have a
-    current row at all (a semi join of the table's key column).
+    Closed, NULL-flag and NULL-key rows pass straight through. Current rows are
+    left-joined to the batch and close where they differ. A batch row opens a
+    successor if a current row of its key closed or the key has none, so a key
+    gets one new version however many current rows it had. Batch rows with a
+    repeated key each open their own.
     """
     is_current = is_true(c(validity.current))
-    key_ok = reduce(lambda a, b: a & b, [c(k).isNotNull() for k in keys])
+    key_ok = all_of([c(k).isNotNull() for k in keys])
     passing = target.where(~is_current | ~key_ok)
-    current = target.where(is_current & key_ok)
     fields = target.schema.fields
     src = prefix_source(source)
-    joined = current.join(F.broadcast(src), keys_equal(keys), "left")
+    joined = target.where(is_current & key_ok).join(src, keys_equal(keys), "left")
     closes = F.col(SOURCE_FLAG).isNotNull() & changed
     kept = joined.select(
         *[
@@ -320,33 +236,15 @@ def _scd2_history_broadcast(
             for f in fields
         ]
     )
-    batch_keys = src.select(*[s(k) for k in keys])
-    closing_keys = (
-        joined.where(closes)
-        .select(*[s(k).alias(f"__closed_{i}") for i, k in enumerate(keys)])
-        .distinct()
-        .withColumn("__closed", F.lit(True))
-    )
-    with_current = (
-        current.select(*[c(k) for k in keys])
-        .join(F.broadcast(batch_keys), keys_equal(keys), "left_semi")
-        .distinct()
-        .select(*[c(k).alias(f"__current_{i}") for i, k in enumerate(keys)])
-        .withColumn("__has_current", F.lit(True))
-    )
-    # Both key sets derive from the batch, so their keys are renamed before
-    # joining back to it; the joins then compare distinct columns.
-    flagged = src.join(
-        F.broadcast(closing_keys),
-        reduce(lambda a, b: a & b, [s(k) == F.col(f"__closed_{i}") for i, k in enumerate(keys)]),
-        "left",
-    ).join(
-        F.broadcast(with_current),
-        reduce(lambda a, b: a & b, [s(k) == F.col(f"__current_{i}") for i, k in enumerate(keys)]),
-        "left",
+    # One row per batch key that has a current row, no more than the batch holds.
+    met = (
+        joined.where(F.col(SOURCE_FLAG).isNotNull())
+        .groupBy(*[s(k).alias(f"__met_{i}") for i, k in enumerate(keys)])
+        .agg(F.max(closes).alias("__closed"))
     )
+    same_key = all_of([s(k) == F.col(f"__met_{i}") for i, k in enumerate(keys)])
     source_cols = set(source.columns)
-    fresh = flagged.where(F.col("__closed").isNotNull() | F.col("__has_current").isNull()).select(
+    fresh = src.join(met, same_key, "left").where(is_true(F.coalesce("__closed", F.lit(True)))).select(
         *[
             (
                 opened[f.name]
@@ -375,7 +273,7 @@ def scd3(
     current: str | None = "is_current",
     prev_as_string: bool = False,
     null_safe: bool | None = None,
-    broadcast_source: bool = False,
+    condition: Condition | None = None,
 ) -> DataFrame:
     """Type 3 merge keeping ``prev_<c>`` beside each column ``c`` of ``prev_value_columns``.
 
@@ -392,7 +290,7 @@ def scd3(
     ``prev_<c>`` columns the table lacks are added first, typed as ``c``
     (or as strings with ``prev_as_string``), NULL on existing rows. Those the
     batch lacks are NULL on inserted rows; supplied ones reach inserts as given.
-    Inserted rows get ``current`` true in ``per_column`` and ``prev_only`` modes.
+    A ``condition`` replaces the test for when a row updates. Inserted rows get ``current`` true in ``per_column`` and ``prev_only`` modes.
     """
     if mode not in ("per_column", "row", "prev_only"):
         raise ValueError(f"unknown Type 3 mode {mode!r}")
@@ -418,12 +316,12 @@ def scd3(
 
     if mode == "prev_only":
         assigned = list(prev_value_columns)
-        trigger = row_differs(prev_value_columns, null_safe)
+        trigger = _condition(condition) if condition is not None else row_differs(prev_value_columns, null_safe)
         if has_flag:
             trigger = is_true(c(current)) & trigger
     else:
         assigned = list(dict.fromkeys(tracked + (prev_value_columns if mode == "per_column" else [])))
-        trigger = row_differs(assigned, null_safe)
+        trigger = _condition(condition) if condition is not None else row_differs(assigned, null_safe)
 
     prev_types = {f.name: f.dataType for f in target.schema.fields if f.name in prev_names}
     update_set: dict[str, Column] = {n: s(n) for n in assigned}
@@ -444,5 +342,4 @@ def scd3(
         update_when=trigger,
         update_set=update_set,
         insert_values=insert_values,
-        broadcast_source=broadcast_source,
     )

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ..functions import as_column, c, row_differs, s
 from ..operators import checks, fold, history, matching, metrics, net, scd, stamps
-from ..operators.sizing import fits_broadcast
 from ..operators.stamps import Audit, Validity
 from ..sources import schemas
 from ..sources.feeds import ordered_batches, read_named, table_path
@@ -55,7 +54,7 @@ def account_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch a single merge applies: one latest feed row per account."""
     m = manifest(spark, data_dir)
-    return net.latest_across_batches(feed(spark, data_dir), m, KEY, broadcast_manifest=fits_broadcast(m))
+    return net.latest_across_batches(feed(spark, data_dir), m, KEY)
 
 
 def dim(spark, data_dir):
@@ -187,7 +186,7 @@ def batch_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return picked.select("batch_id", "account_id", "change_id", *BUSINESS[1:], "extracted_at", "row_count")
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Deliveries a replay does not apply, with the first reason that holds
     ('null_key', 'unknown_batch', 'superseded') and how often each was delivered.
 
@@ -195,11 +194,10 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     account). The net changes are found with the map-side-combined reduction,
     and deliveries are matched to them on ``change_id``, a key spread evenly,
     so a hot account never lands in one task. The set-aside rows, with all
-    their columns, are also written as a table.
+    their columns, are also written as a table at ``path``, or in a fresh folder.
     """
     rows = feed(spark, data_dir)
     known = account_manifest(spark, data_dir).select(F.col("batch_id").alias("__known"))
-    known = F.broadcast(known) if fits_broadcast(known) else known
     # Copies share their change_id and are identical: keep one, count them.
     once = rows.groupBy("change_id").agg(
         *[F.any_value(c(n)).alias(n) for n in rows.columns if n != "change_id"],
@@ -219,7 +217,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select(*rows.columns, "reason", F.col("copies").cast("bigint").alias("copies"))
     )
-    stored = write_table(spark, labelled, workspace(spark, "account_quarantine"))
+    stored = write_table(spark, labelled, path or workspace(spark, "account_quarantine"))
     return stored.select("change_id", "batch_id", "account_id", "reason", "copies")
 
 
@@ -412,7 +410,7 @@ def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes delivered after a newer extraction of the same account was applied."""
     m = account_manifest(spark, data_dir)
-    ordered = net.with_batch_order(feed(spark, data_dir), m, broadcast=fits_broadcast(m))
+    ordered = net.with_batch_order(feed(spark, data_dir), m)
     return history.late_arrivals(ordered, "account_id")
 
 
@@ -424,11 +422,11 @@ def _actor(batch) -> Column:
     return F.lit(batch.actor).cast("string")
 
 
-def _replay(spark, data_dir, name, step, *, base=None, first_load=None, required=None) -> DataFrame:
-    path = workspace(spark, name)
+def _replay(spark, data_dir, name, step, *, path=None, base=None, first_load=None, required=None, most=None) -> DataFrame:
+    """Replay into the table at ``path``, going on where an earlier run stopped; into a fresh folder by default."""
     table = replay_batches(
         spark,
-        path,
+        path or workspace(spark, name),
         feed=feed(spark, data_dir),
         batches=ordered_batches(account_manifest(spark, data_dir)),
         keys=KEY,
@@ -436,6 +434,7 @@ def _replay(spark, data_dir, name, step, *, base=None, first_load=None, required
         base=base,
         first_load=first_load,
         required=required or KEY + TRACKED,
+        most=most,
     )
     if table.exists():
         return table.read()
@@ -444,142 +443,148 @@ def _replay(spark, data_dir, name, step, *, base=None, first_load=None, required
     raise ValueError("the feed holds no rows to build a table from")
 
 
-def scd1_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every account batch in order to the overwrite-style dimension."""
+def scd1_replay(spark: SparkSession, data_dir: str, path: str | None = None, most: int | None = None) -> DataFrame:
+    """Apply every account batch in order to the overwrite-style dimension, or the next ``most`` of them."""
 
-    def step(current, net_rows, batch, small):
-        return scd.scd1(current, net_rows, KEY, TRACKED, as_of=batch.as_of, audit=Audit(), broadcast_source=small)
+    def step(current, net_rows, batch):
+        return scd.scd1(current, net_rows, KEY, TRACKED, as_of=batch.as_of, audit=Audit())
 
-    return _replay(spark, data_dir, "account_dim_replay", step, base=dim(spark, data_dir))
+    return _replay(spark, data_dir, "account_dim_replay", step, path=path, base=dim(spark, data_dir), most=most)
 
 
-def scd2_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd1_replay_resume(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The overwrite-style replay stopped after its first batch and resumed from what that run wrote."""
+    path = path or workspace(spark, "account_dim_resumed")
+    scd1_replay(spark, data_dir, path, most=1)
+    return scd1_replay(spark, data_dir, path)
+
+
+def scd2_replay_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Apply every account batch in order to the versioned dimension, keeping full history."""
 
-    def step(current, net_rows, batch, small):
+    def step(current, net_rows, batch):
         return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="history",
-                        audit=Audit(), actor=_actor(batch), broadcast_source=small)
+                        audit=Audit(), actor=_actor(batch))
 
-    return _replay(spark, data_dir, "account_history_replay", step, base=hist(spark, data_dir))
+    return _replay(spark, data_dir, "account_history_replay", step, path=path, base=hist(spark, data_dir))
 
 
-def scd2_replay_close_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_replay_close_in_place(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Apply every account batch in order, closing changed rows in place with no successor."""
 
-    def step(current, net_rows, batch, small):
+    def step(current, net_rows, batch):
         return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="close_in_place",
-                        null_safe=False, audit=Audit(), broadcast_source=small)
+                        null_safe=False, audit=Audit())
 
-    return _replay(spark, data_dir, "account_history_in_place", step, base=hist(spark, data_dir))
+    return _replay(spark, data_dir, "account_history_in_place", step, path=path, base=hist(spark, data_dir))
 
 
-def _scd3_replay(spark, data_dir, name, mode, audit):
-    def step(current, net_rows, batch, small):
+def _scd3_replay(spark, data_dir, name, mode, audit, path):
+    def step(current, net_rows, batch):
         return scd.scd3(current, net_rows, KEY, PREV_TRACKED, PREV_COLUMNS, mode=mode, as_of=batch.as_of,
-                        audit=audit, broadcast_source=small)
+                        audit=audit)
 
-    return _replay(spark, data_dir, name, step, base=prev(spark, data_dir), required=KEY + PREV_TRACKED)
+    return _replay(spark, data_dir, name, step, path=path, base=prev(spark, data_dir), required=KEY + PREV_TRACKED)
 
 
-def scd3_replay_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd3_replay_per_column(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Apply every account batch in order to the previous-value dimension, per column."""
-    return _scd3_replay(spark, data_dir, "account_prev_per_column", "per_column", Audit())
+    return _scd3_replay(spark, data_dir, "account_prev_per_column", "per_column", Audit(), path)
 
 
-def scd3_replay_row_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd3_replay_row_shift(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Apply every account batch in order, any tracked change shifting every prev_ column."""
-    return _scd3_replay(spark, data_dir, "account_prev_row_shift", "row", None)
+    return _scd3_replay(spark, data_dir, "account_prev_row_shift", "row", None, path)
 
 
-def scd3_replay_prev_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd3_replay_prev_only(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Apply every account batch in order, only city and segment triggering, on current rows."""
-    return _scd3_replay(spark, data_dir, "account_prev_prev_only", "prev_only", Audit())
+    return _scd3_replay(spark, data_dir, "account_prev_prev_only", "prev_only", Audit(), path)
 
 
-def scd1_build_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd1_build_from_feed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Build the overwrite-style dimension from nothing, batch by batch."""
 
     def first(net_rows, batch):
         return net_rows.select(*BUSINESS)
 
-    def step(current, net_rows, batch, small):
-        return scd.scd1(current, net_rows, KEY, TRACKED, broadcast_source=small)
+    def step(current, net_rows, batch):
+        return scd.scd1(current, net_rows, KEY, TRACKED)
 
-    return _replay(spark, data_dir, "account_dim_built", step, first_load=first)
+    return _replay(spark, data_dir, "account_dim_built", step, path=path, first_load=first)
 
 
-def scd2_build_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_build_from_feed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Build the versioned dimension from nothing, batch by batch, keeping history."""
 
     def first(net_rows, batch):
         return stamps.initial_load(net_rows.select(*BUSINESS), 2, as_of=batch.as_of)
 
-    def step(current, net_rows, batch, small):
-        return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="history", broadcast_source=small)
+    def step(current, net_rows, batch):
+        return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="history")
 
-    return _replay(spark, data_dir, "account_history_built", step, first_load=first)
+    return _replay(spark, data_dir, "account_history_built", step, path=path, first_load=first)
 
 
-def scd3_build_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd3_build_from_feed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Build the previous-value dimension from nothing, batch by batch, per column."""
 
     def first(net_rows, batch):
         start = net_rows.select("account_id", *PREV_TRACKED)
         return stamps.initial_load(start, 3, prev_value_columns=PREV_COLUMNS)
 
-    def step(current, net_rows, batch, small):
-        return scd.scd3(current, net_rows, KEY, PREV_TRACKED, PREV_COLUMNS, mode="per_column", current=None,
-                        broadcast_source=small)
+    def step(current, net_rows, batch):
+        return scd.scd3(current, net_rows, KEY, PREV_TRACKED, PREV_COLUMNS, mode="per_column", current=None)
 
-    return _replay(spark, data_dir, "account_prev_built", step, first_load=first, required=KEY + PREV_TRACKED)
+    return _replay(spark, data_dir, "account_prev_built", step, path=path, first_load=first, required=KEY + PREV_TRACKED)
 
 
 # ------------------------------------------------------------------ streams and replay counts
 
 
-def _stream(spark, data_dir, name, base, fold_fn) -> DataFrame:
+def _stream(spark, data_dir, name, path, base, fold_fn) -> DataFrame:
     dimension = StreamingDimension(
         spark,
-        workspace(spark, name),
+        path or workspace(spark, name),
         base=base,
         manifest=account_manifest(spark, data_dir),
         keys=KEY,
         fold=fold_fn,
     )
-    stream = read_feed_stream(spark, data_dir, schemas.ACCOUNT_CHANGES, file_glob="account_changes.parquet")
+    stream = read_feed_stream(spark, table_path(data_dir, "account_changes"))
     return dimension.run(stream)
 
 
-def scd1_streaming_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd1_streaming_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The overwrite-style dimension kept up to date from the feed read as a stream."""
 
     def fold_fn(base, changes):
         return fold.scd1_fold(base, changes, KEY, TRACKED, insert_columns=BUSINESS, audit=Audit())
 
-    return _stream(spark, data_dir, "account_dim_stream", dim(spark, data_dir), fold_fn)
+    return _stream(spark, data_dir, "account_dim_stream", path, dim(spark, data_dir), fold_fn)
 
 
-def scd2_streaming_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_streaming_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The versioned dimension's full history kept up to date from the feed read as a stream."""
 
     def fold_fn(base, changes):
         return fold.scd2_history_fold(base, changes, KEY, TRACKED, audit=Audit(), with_actor=True)
 
-    return _stream(spark, data_dir, "account_history_stream", hist(spark, data_dir), fold_fn)
+    return _stream(spark, data_dir, "account_history_stream", path, hist(spark, data_dir), fold_fn)
 
 
 def replay_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account batch, what the full-history replay does, counted before it applies."""
     m = account_manifest(spark, data_dir)
     rows = feed(spark, data_dir)
-    ordered = net.with_batch_order(net.latest_in_batch(rows, KEY), m, broadcast=fits_broadcast(m))
+    ordered = net.with_batch_order(net.latest_in_batch(rows, KEY), m)
     set_aside = net.null_keys(rows, KEY)
     return fold.replay_counts(hist(spark, data_dir), ordered, m, set_aside, KEY, TRACKED)
 
 
 def _ordered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     m = account_manifest(spark, data_dir)
-    return net.with_batch_order(net.latest_in_batch(feed(spark, data_dir), KEY), m, broadcast=fits_broadcast(m))
+    return net.with_batch_order(net.latest_in_batch(feed(spark, data_dir), KEY), m)
 
 
 def scd1_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from ..functions import c
 from ..operators.checks import SchemaMismatch, conform, require_unique_keys
 from ..operators.net import latest_per_key, null_keys
 from ..operators.scd import scd1, scd2, scd3
-from ..operators.sizing import fits_broadcast
 from ..operators.stamps import Audit, Validity, initial_load
 from ..sources.feeds import Batch
 from ..sources.tables import SnapshotTable
@@ -38,7 +37,7 @@ def apply_scd(
     actor=None,
     validity: Validity = Validity(),
     condition=None,
-    null_safe: bool = True,
+    null_safe: bool | None = None,
     prev_as_string: bool = False,
     touch_updated: bool = True,
     check_keys: bool = True,
@@ -46,53 +45,65 @@ def apply_scd(
 ) -> DataFrame:
     """Load the batch as a new table if none is at ``path``, else merge it in.
 
-    The SCD type is checked before any read or write. The batch is staged once
-    (so checks and merge see the same rows), an empty batch writes nothing, and
-    a batch with NULL or repeated keys is rejected before writing (unless
-    ``check_keys`` is false). The result is written as the next version and
-    returned as read back, after a first load as after a merge.
+    Everything is checked before anything is written: the SCD type, the key
+    columns on both sides, the batch's schema against the table's (no missing
+    required, narrowing or extra column) and, unless ``check_keys`` is false,
+    NULL and repeated keys. An empty batch writes nothing. The result is
+    written as the next version and returned as read back. ``condition`` (SQL
+    text over ``source.*`` and ``target.*``, a Column or a function) replaces
+    the change test of Types 2 and 3; ``null_safe`` defaults to the mode's own.
     """
     if scd_type not in (1, 2, 3):
         raise ValueError(f"scd_type must be 1, 2 or 3, not {scd_type!r}")
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc)
     table = SnapshotTable(spark, path)
     table._check_location()
-    batch = table.stage(source, "batch")
-    exists = table.exists()
-    if batch.isEmpty():
-        if exists:
-            return table.read()
-        return initial_load(batch, scd_type, as_of=as_of, validity=validity,
-                            prev_value_columns=prev_value_columns, prev_as_string=prev_as_string,
-                            audit=audit, actor=actor)
+    current = table.read() if table.exists() else None
+    for side, df in (("batch", source), ("table", current)):
+        if df is not None and (absent := [k for k in keys if k not in df.columns]):
+            raise SchemaMismatch(f"key columns missing from the {side}: {', '.join(absent)}")
+    if current is not None:
+        required = {*keys, *(update_columns or []), *(prev_value_columns or [])}
+        supplied = {f"prev_{n}" for n in prev_value_columns or []} - set(current.columns)
+        source = conform(source.drop(*supplied), current.schema, optional=set(current.columns) - required)
+
+    def first_load(rows: DataFrame) -> DataFrame:
+        return initial_load(rows, scd_type, as_of=as_of, validity=validity, prev_value_columns=prev_value_columns,
+                            prev_as_string=prev_as_string, audit=audit, actor=actor)
+
+    if source.isEmpty():
+        return first_load(source) if current is None else current
     if check_keys:
-        require_unique_keys(batch, keys)
-    if not exists:
-        result = initial_load(batch, scd_type, as_of=as_of, validity=validity,
-                              prev_value_columns=prev_value_columns, prev_as_string=prev_as_string,
-                              audit=audit, actor=actor)
-    else:
-        current = table.read()
-        small = fits_broadcast(batch)
-        if scd_type == 1:
+        require_unique_keys(source, keys)
+    try:
+        batch = table.stage(source, "batch")
+        if current is None:
+            result = first_load(batch)
+        elif scd_type == 1:
             result = scd1(current, batch, keys, update_columns, as_of=as_of, audit=audit, actor=actor,
-                          touch_updated=touch_updated, broadcast_source=small)
+                          touch_updated=touch_updated)
         elif scd_type == 2:
             result = scd2(current, batch, keys, update_columns, as_of=as_of, mode=mode or "history",
                           validity=validity, audit=audit, actor=actor, condition=condition,
-                          null_safe=null_safe, broadcast_source=small)
+                          null_safe=null_safe is not False)
         else:
             result = scd3(current, batch, keys, update_columns, prev_value_columns, mode=mode or "per_column",
                           as_of=as_of, audit=audit, actor=actor, prev_as_string=prev_as_string,
-                          broadcast_source=small)
-    table.commit(result, batch_id=batch_id, as_of=as_of)
+                          current=validity.current, null_safe=null_safe, condition=condition)
+        table.commit(result, batch_id=batch_id, as_of=as_of)
+    finally:
+        table.drop_staged()
     return table.read()
 
 
-MergeStep = Callable[[DataFrame, DataFrame, Batch, bool], DataFrame]
+MergeStep = Callable[[DataFrame, DataFrame, Batch], DataFrame]
 FirstLoad = Callable[[DataFrame, Batch], DataFrame]
 
 
+class LateBatch(RuntimeError):
+    """A batch with rows sorts before one that the table already holds."""
+
+
 def check_feed(feed: DataFrame, table_schema, required: list[str]) -> None:
     """Fail before the first merge when the feed cannot feed the table: a
     required column missing, or a column whose type would narrow."""
@@ -112,6 +123,7 @@ def replay_batches(
     first_load: FirstLoad | None = None,
     required: list[str] | None = None,
     order_by: list[str] | None = None,
+    most: int | None = None,
 ) -> SnapshotTable:
     """Apply ``batches`` in order to the table at ``path`` and return the table.
 
@@ -121,36 +133,38 @@ def replay_batches(
     are reduced to one row per key (greatest ``order_by``, by default
     extraction time then delivery id); the merge result is committed as a new
     version recording the batch. A batch with no rows writes nothing. Batches
-    up to the last one committed are not applied again. The feed is read a
-    fixed number of times, not once per batch.
+    up to the last one committed are not applied again; one with rows that was
+    registered before it only later raises :class:`LateBatch`. With ``most`` the
+    run stops after so many written batches, to be resumed by another call. The
+    feed is read a fixed number of times, not once per batch.
     """
     table = SnapshotTable(spark, path)
     applied = set(table.applied_batches())
     done_upto = max((i for i, b in enumerate(batches) if b.batch_id in applied), default=-1)
     pending = batches[done_upto + 1:]
-    if not pending:
-        return table
     order_by = order_by or ["extracted_at", "change_id"]
     # One pass over the feed for all pending batches: the net change per
     # (batch, key) and the NULL-key rows, staged in one folder per batch, so
     # each batch below reads only its own rows however many batches there are.
-    rows = feed.where(c("batch_id").isin([b.batch_id for b in pending]))
-    present = {r[0] for r in rows.select("batch_id").distinct().collect()}
-    if not present:
+    start = table.read() if table.exists() else base
+    if start is not None and required:
+        check_feed(feed, start.schema, required)
+    late = [b.batch_id for b in batches[: done_upto + 1] if b.batch_id not in applied]
+    ids = late + [b.batch_id for b in pending]
+    present = {r[0] for r in feed.where(c("batch_id").isin(ids)).select("batch_id").distinct().collect()}
+    if missed := sorted(present.intersection(late)):
+        raise LateBatch(f"batches {missed} come before batch {batches[done_upto].batch_id}, which is applied")
+    pending = [b for b in pending if b.batch_id in present][:most]
+    if not pending:
         return table
-    net_all = table.stage(latest_per_key(rows, keys, order_by, group_by=["batch_id"]), "net", ["batch_id"])
+    rows = feed.where(c("batch_id").isin([b.batch_id for b in pending]))
+    net_all = table.stage(latest_per_key(rows, keys, order_by, group_by=["batch_id"]), "net", ["batch_id"], keys)
     set_aside_all = table.stage(null_keys(rows, keys).withColumn("reason", F.lit("null_key")), "null-keys",
                                 ["batch_id"])
     with_null_keys = {r[0] for r in set_aside_all.select("batch_id").distinct().collect()}
     with_keys = {r[0] for r in net_all.select("batch_id").distinct().collect()}
-    checked = False
     for batch in pending:
-        if batch.batch_id not in present:
-            continue
         current = table.read() if table.exists() else base
-        if current is not None and required and not checked:
-            check_feed(feed, current.schema, required)
-            checked = True
         net = net_all.where(c("batch_id") == F.lit(batch.batch_id))
         set_aside = None
         if batch.batch_id in with_null_keys:
@@ -164,9 +178,10 @@ def replay_batches(
                 raise ValueError("no table, no base and no first load given")
             result = first_load(net, batch)
         else:
-            result = merge_step(current, net, batch, fits_broadcast(net))
+            result = merge_step(current, net, batch)
         table.commit(result, batch_id=batch.batch_id, as_of=batch.as_of, quarantine=set_aside)
+    table.drop_staged()
     return table
 
 
-__all__ = ["SchemaMismatch", "apply_scd", "check_feed", "replay_batches"]
+__all__ = ["LateBatch", "SchemaMismatch", "apply_scd", "check_feed", "replay_batches"]

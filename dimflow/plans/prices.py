@@ -67,7 +67,7 @@ class BadValidityBounds(ValueError):
     """The legacy history holds rows whose bounds do not parse or run backwards."""
 
 
-def import_history(spark: SparkSession, rows: DataFrame, path: str, *, on_bad_bounds: str = "quarantine") -> SnapshotTable:
+def import_history(spark: SparkSession, rows: DataFrame, path: str, *, on_bad_bounds: str = "fail") -> SnapshotTable:
     """Write the typed legacy history as the first version of the table at ``path``.
 
     With ``on_bad_bounds="quarantine"`` rows with bad bounds are written to the
@@ -87,21 +87,23 @@ def import_history(spark: SparkSession, rows: DataFrame, path: str, *, on_bad_bo
     return table
 
 
-def _import(spark: SparkSession, data_dir: str, name: str) -> SnapshotTable:
-    return import_history(spark, price_history(spark, data_dir), workspace(spark, name))
+def _import(spark: SparkSession, data_dir: str, path: str) -> SnapshotTable:
+    return import_history(spark, price_history(spark, data_dir), path, on_bad_bounds="quarantine")
 
 
 def store_price_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the legacy history as a typed versioned table; bad rows go to its quarantine."""
-    return _import(spark, data_dir, "store_price").read()
+    return _import(spark, data_dir, workspace(spark, "store_price")).read()
 
 
-def store_price_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_price_history_replay(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Import the legacy history, then apply every price batch in order, keeping versions."""
-    table = _import(spark, data_dir, "store_price_history")
+    table = SnapshotTable(spark, path or workspace(spark, "store_price_history"))
+    if not table.exists():
+        _import(spark, data_dir, table.path)
 
-    def step(current, net, batch, small):
-        return scd.scd2(current, net, KEY, TRACKED, as_of=batch.as_of, mode="history", broadcast_source=small)
+    def step(current, net, batch):
+        return scd.scd2(current, net, KEY, TRACKED, as_of=batch.as_of, mode="history")
 
     replayed = replay_batches(spark, table.path, feed=price_feed(spark, data_dir),
                               batches=price_batches(spark, data_dir), keys=KEY, merge_step=step,
@@ -109,15 +111,15 @@ def store_price_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed.read()
 
 
-def store_price_scd1_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_price_scd1_replay(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Keep the current price list up to date by overwriting price and status from each batch."""
     good, _ = split_history(price_history(spark, data_dir))
     start = current_rows(good).select(*LIST_COLUMNS)
 
-    def step(current, net, batch, small):
-        return scd.scd1(current, net, KEY, TRACKED, broadcast_source=small)
+    def step(current, net, batch):
+        return scd.scd1(current, net, KEY, TRACKED)
 
-    path = workspace(spark, "store_price_list")
+    path = path or workspace(spark, "store_price_list")
     table = replay_batches(spark, path, feed=price_feed(spark, data_dir), batches=price_batches(spark, data_dir),
                            keys=KEY, merge_step=step, base=start, required=KEY + TRACKED)
     return table.read() if table.exists() else start

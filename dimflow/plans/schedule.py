@@ -33,6 +33,8 @@ class Dimension:
     required: list[str]
     step: Callable
     base: Callable[[], DataFrame | None]
+    # Rows that the first load leaves out, for the table's quarantine.
+    set_aside: Callable[[], DataFrame] | None = None
 
 
 def _dimensions(spark: SparkSession, data_dir: str) -> list[Dimension]:
@@ -47,24 +49,22 @@ def _dimensions(spark: SparkSession, data_dir: str) -> list[Dimension]:
 
     return [
         Dimension("account_dim", "account", a_key, a_key + a_tracked,
-                  lambda t, n, b, small: scd.scd1(t, n, a_key, a_tracked, as_of=b.as_of, audit=Audit(),
-                                                  broadcast_source=small),
+                  lambda t, n, b: scd.scd1(t, n, a_key, a_tracked, as_of=b.as_of, audit=Audit()),
                   lambda: read_named(spark, data_dir, "account_dim")),
         Dimension("account_history", "account", a_key, a_key + a_tracked,
-                  lambda t, n, b, small: scd.scd2(t, n, a_key, a_tracked, as_of=b.as_of, mode="history",
-                                                  audit=Audit(), actor=actor(b), broadcast_source=small),
+                  lambda t, n, b: scd.scd2(t, n, a_key, a_tracked, as_of=b.as_of, mode="history",
+                                                  audit=Audit(), actor=actor(b)),
                   lambda: read_named(spark, data_dir, "account_history")),
         Dimension("account_prev", "account", a_key, a_key + schemas.ACCOUNT_PREV_TRACKED,
-                  lambda t, n, b, small: scd.scd3(t, n, a_key, schemas.ACCOUNT_PREV_TRACKED,
+                  lambda t, n, b: scd.scd3(t, n, a_key, schemas.ACCOUNT_PREV_TRACKED,
                                                   schemas.ACCOUNT_PREV_COLUMNS, mode="per_column", as_of=b.as_of,
-                                                  audit=Audit(), broadcast_source=small),
+                                                  audit=Audit()),
                   lambda: read_named(spark, data_dir, "account_prev")),
         Dimension("store_price_history", "store_price", p_key, p_key + p_tracked,
-                  lambda t, n, b, small: scd.scd2(t, n, p_key, p_tracked, as_of=b.as_of, mode="history",
-                                                  broadcast_source=small),
-                  prices_start),
+                  lambda t, n, b: scd.scd2(t, n, p_key, p_tracked, as_of=b.as_of, mode="history"),
+                  prices_start, lambda: split_history(read_named(spark, data_dir, "store_price"))[1]),
         Dimension("store_price_list", "store_price", p_key, p_key + p_tracked,
-                  lambda t, n, b, small: scd.scd1(t, n, p_key, p_tracked, broadcast_source=small),
+                  lambda t, n, b: scd.scd1(t, n, p_key, p_tracked),
                   lambda: current_rows(prices_start()).select(*LIST_COLUMNS)),
     ]
 
@@ -92,6 +92,8 @@ def run_schedule(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
         # dimensions are independent tables, so they advance side by side.
         path = f"{root}/{d.name}"
         table = SnapshotTable(spark, path)
+        if d.set_aside and not table.commits() and not (bad := d.set_aside()).isEmpty():
+            table.commit(None, quarantine=bad, note="rows with bad validity bounds")
         replay_batches(spark, path, feed=feeds[d.target], batches=[b for b in batches if b.target == d.target],
                        keys=d.keys, merge_step=d.step, base=None if table.exists() else d.base(),
                        required=d.required)

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import schemas
 from .tables import as_utc
 
 
@@ -16,24 +15,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_declared(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read Parquet with a declared schema instead of the files' own."""
-    return spark.read.schema(schemas.struct_type(ddl)).parquet(path)
-
-
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder by name, with its declared schema when known."""
-    ddl = {
-        "account_changes": schemas.ACCOUNT_CHANGES,
-        "account_dim": schemas.ACCOUNT_DIM,
-        "account_history": schemas.ACCOUNT_HISTORY,
-        "account_prev": schemas.ACCOUNT_PREV,
-        "batch_manifest": schemas.BATCH_MANIFEST,
-        "store_price": schemas.STORE_PRICE,
-        "store_price_changes": schemas.STORE_PRICE_CHANGES,
-    }.get(name)
-    path = table_path(data_dir, name)
-    return read_declared(spark, path, ddl) if ddl else spark.read.parquet(path)
+    """A table of a data folder by name, with the schema it is stored with."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 @dataclass(frozen=True)

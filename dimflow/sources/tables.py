@@ -20,6 +20,8 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from ..functions import c
+
 _LOG = "_commits"
 _LOG_SCHEMA = (
     "version int, data string, batch_id bigint, as_of timestamp, row_count bigint, "
@@ -27,10 +29,6 @@ _LOG_SCHEMA = (
 )
 
 
-# Commit logs read or written by this process, by table path.
-_KNOWN_LOGS: dict[str, list[Row]] = {}
-
-
 class TableLocationError(RuntimeError):
     """The location holds files but no table, so it is not written to."""
 
@@ -61,22 +59,17 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._staged: list[str] = []
 
     # ------------------------------------------------------------ reading
     def commits(self) -> list[Row]:
-        """The commit log, oldest first (one small row per version).
-
-        It is read once per path in this process and then kept up to date by
-        :meth:`commit`, shared by every object for the same table; a table has
-        one writer at a time.
-        """
-        if self.path not in _KNOWN_LOGS:
-            try:
-                log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/{_LOG}")
-                _KNOWN_LOGS[self.path] = log.orderBy("version").collect()
-            except AnalysisException:
-                _KNOWN_LOGS[self.path] = []
-        return list(_KNOWN_LOGS[self.path])
+        """The commit log, oldest first (one small row per version), as it is now."""
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/{_LOG}").orderBy("version").collect()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
 
     def exists(self) -> bool:
         """Whether the table has a version with data (a log entry may also
@@ -103,16 +96,22 @@ class SnapshotTable:
         return self.spark.read.parquet(*paths) if paths else None
 
     # ------------------------------------------------------------ writing
-    def _check_location(self) -> None:
-        if not self.commits() and _has_files(self.spark, self.path):
+    def _check_location(self, log: list[Row] | None = None) -> None:
+        if not (self.commits() if log is None else log) and _has_files(self.spark, self.path):
             raise TableLocationError(f"{self.path} holds files but no table; refusing to write there")
 
-    def stage(self, df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
+    def stage(
+        self, df: DataFrame, label: str, partition_by: list[str] | None = None, keys: list[str] | None = None
+    ) -> DataFrame:
         """Write an intermediate result (for example a batch's net changes) and
         read it back, cutting its lineage so that later steps and retries see
         exactly the rows written. With ``partition_by``, each value gets its
-        own folder, so a filter on it reads only that folder."""
+        own folder, so a filter on it reads only that folder; ranges of
+        (value, ``keys``) keep the number of files near that of the tasks."""
         where = f"{self.path}/_staged/{label}-{uuid.uuid4().hex[:12]}"
+        self._staged.append(where)
+        if partition_by:
+            df = df.repartitionByRange(*[c(n) for n in [*partition_by, *(keys or [])]])
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -122,6 +121,13 @@ class SnapshotTable:
             return self.spark.read.schema(df.schema).parquet(where).select(*df.columns)
         return self.spark.read.parquet(where)
 
+    def drop_staged(self) -> None:
+        """Delete what this object has staged."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path
+        while self._staged:
+            path = hadoop(self._staged.pop())
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def commit(
         self,
         df: DataFrame | None,
@@ -133,8 +139,8 @@ class SnapshotTable:
     ) -> int:
         """Write ``df`` as the next version (and ``quarantine`` beside it), then
         append the commit row that makes both visible. Returns the version."""
-        self._check_location()
         log = self.commits()
+        self._check_location(log)
         version = (log[-1].version if log else 0) + 1
         tag = uuid.uuid4().hex[:12]
         data = None
@@ -151,7 +157,6 @@ class SnapshotTable:
         values = (version, data, batch_id, as_of, rows, qpath, note, _dt.datetime.now(_dt.timezone.utc))
         entry = self.spark.createDataFrame([values], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/{_LOG}")
-        _KNOWN_LOGS[self.path] = log + [Row(**dict(zip(entry.columns, values)))]
         return version
 
 

@@ -19,30 +19,25 @@ same net rows, so restarting loses nothing and applies nothing twice.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.fold import ACTOR, AS_OF
+from ..operators.matching import key_present
 from ..operators.net import latest_in_batch, null_keys, with_batch_order
-from ..sources.schemas import struct_type
 from ..sources.tables import SnapshotTable
 
 Fold = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def read_feed_stream(
-    spark: SparkSession, folder: str, ddl: str, *, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Parquet files of a feed as a stream, with the feed's declared schema."""
-    reader = spark.readStream.schema(struct_type(ddl))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+def read_feed_stream(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored feed, one Parquet file or a folder of them, as a stream with its own schema."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 class StreamingDimension:
@@ -71,27 +66,28 @@ class StreamingDimension:
             int(r.note.split(":", 1)[1]) for r in self.table.commits() if r.note and r.note.startswith("epoch:")
         }
 
-    def _changes(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except Exception:
-            return None
-
     def apply_micro_batch(self, rows: DataFrame, epoch_id: int) -> None:
+        """Fold the keys that the micro-batch touches anew; all other rows stay as the last version has them."""
         if epoch_id in self._committed_epochs():
             return
         set_aside = null_keys(rows, self.keys).withColumn("reason", F.lit("null_key"))
-        reduced = latest_in_batch(rows, self.keys)
-        reduced.write.mode("append").parquet(self.log_path)
-        logged = self._changes()
-        # Re-reduce: a key's rows of one batch may have come in several epochs.
-        net_rows = latest_in_batch(logged, self.keys)
-        ordered = with_batch_order(net_rows, self.manifest)
-        self.table.commit(self.fold(self.base, ordered), quarantine=set_aside, note=f"epoch:{epoch_id}")
+        latest_in_batch(rows, self.keys).write.mode("append").parquet(self.log_path)
+        touched = key_present(rows, self.keys)
+        # A key's rows of one batch may have come in several epochs.
+        logged = self.spark.read.parquet(self.log_path).join(touched, self.keys, "left_semi").select(rows.columns)
+        ordered = with_batch_order(latest_in_batch(logged, self.keys), self.manifest)
+        folded = self.fold(self.base.join(touched, self.keys, "left_semi").select(self.base.columns), ordered)
+        last = self.table.read() if self.table.exists() else self.fold(self.base, ordered.limit(0))
+        rest = last.join(touched, self.keys, "left_anti").select(last.columns)
+        self.table.commit(rest.unionByName(folded), quarantine=set_aside, note=f"epoch:{epoch_id}")
 
     def run(self, stream: DataFrame, checkpoint: str | None = None) -> DataFrame:
-        """Run the stream until every available file is processed; return the table."""
-        checkpoint = checkpoint or f"{self.table.path}/_stream_checkpoint-{uuid.uuid4().hex[:8]}"
+        """Run the stream until every available file is processed; return the table.
+
+        Its progress is kept in the table's folder unless ``checkpoint`` names
+        another, so a later run goes on where this one ends.
+        """
+        checkpoint = checkpoint or f"{self.table.path}/_stream_checkpoint"
         query = (
             stream.writeStream.foreachBatch(self.apply_micro_batch)
             .option("checkpointLocation", checkpoint)

@@ -72,6 +72,6 @@ def test_price_import_stops_or_quarantines(spark, tmp_path):
     with pytest.raises(BadValidityBounds):
         import_history(spark, rows, str(tmp_path / "strict"), on_bad_bounds="fail")
     assert not (tmp_path / "strict").exists()
-    table = import_history(spark, rows, str(tmp_path / "lenient"))
+    table = import_history(spark, rows, str(tmp_path / "lenient"), on_bad_bounds="quarantine")
     assert table.read().count() == 1
     assert sorted(r.reason for r in table.quarantine().collect()) == ["bad_valid_from", "ends_before_start"]

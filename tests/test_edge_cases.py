@@ -15,7 +15,7 @@ T1 = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 BASE = "id int, name string, age int, city string"
 # Accounts made up for the test.
-TARGET = [(1, "Alice", 30, "New York"), (2, "Bob", 35, "Los Angeles"), (3, "Charlie", 40, "Chicago")]
+TARGET = [(1, "Mira", 51, "Lund"), (2, "Jonas", 27, "Porto"), (3, "Tove", 63, "Gent")]
 
 
 def table(spark, rows=TARGET, schema=BASE):
@@ -31,44 +31,44 @@ def versioned(df):
 
 def test_second_change_closes_again(spark):
     t = versioned(table(spark))
-    first = scd2(t, table(spark, [(1, "Alice", 32, "Boston")]), ["id"], ["name", "age", "city"], as_of=T1)
-    second = scd2(first, table(spark, [(1, "Alice", 33, "Denver")]), ["id"], ["name", "age", "city"], as_of=T2)
-    alice = sorted((r.city, r.is_current) for r in second.where("id = 1").collect())
-    assert alice == [("Boston", False), ("Denver", True), ("New York", False)]
+    first = scd2(t, table(spark, [(1, "Mira", 32, "Turku")]), ["id"], ["name", "age", "city"], as_of=T1)
+    second = scd2(first, table(spark, [(1, "Mira", 33, "Graz")]), ["id"], ["name", "age", "city"], as_of=T2)
+    mira = sorted((r.city, r.is_current) for r in second.where("id = 1").collect())
+    assert mira == [("Graz", True), ("Lund", False), ("Turku", False)]
 
 
 @pytest.mark.parametrize("null_safe,expected", [(True, 1), (False, 0)])
 def test_change_to_null(spark, null_safe, expected):
     t = versioned(table(spark))
-    out = scd2(t, table(spark, [(2, "Bob", 35, None)]), ["id"], ["name", "age", "city"], as_of=T1,
+    out = scd2(t, table(spark, [(2, "Jonas", 27, None)]), ["id"], ["name", "age", "city"], as_of=T1,
                null_safe=null_safe, mode="close_in_place")
     assert out.where("id = 2 and not is_current").count() == expected
 
 
 def test_type1_writes_null_updates(spark):
-    out = scd1(table(spark), table(spark, [(2, "Bob", 35, None)]), ["id"], ["city"])
+    out = scd1(table(spark), table(spark, [(2, "Jonas", 27, None)]), ["id"], ["city"])
     assert out.where("id = 2").first().city is None
 
 
 def test_insert_only_with_empty_update_list(spark):
     out = scd1(table(spark), table(spark, [(1, "Zed", 99, "X"), (9, "New", 1, "Y")]), ["id"], [])
-    assert sorted(tuple(r) for r in out.collect())[0] == (1, "Alice", 30, "New York")
+    assert sorted(tuple(r) for r in out.collect())[0] == (1, "Mira", 51, "Lund")
     assert out.count() == 4
 
 
 def test_age_only_change_keeps_real_previous_city(spark):
     schema = BASE + ", prev_city string"
-    t = table(spark, [(1, "Alice", 32, "Boston", "New York")], schema)
-    s = table(spark, [(1, "Alice", 33, "Boston")])
+    t = table(spark, [(1, "Mira", 32, "Turku", "Lund")], schema)
+    s = table(spark, [(1, "Mira", 33, "Turku")])
     per_column = scd3(t, s, ["id"], ["name", "age", "city"], ["city"], current=None).first()
     row_shift = scd3(t, s, ["id"], ["name", "age", "city"], ["city"], mode="row", current=None).first()
-    assert (per_column.age, per_column.prev_city) == (33, "New York")
-    assert (row_shift.age, row_shift.prev_city) == (33, "Boston")
+    assert (per_column.age, per_column.prev_city) == (33, "Lund")
+    assert (row_shift.age, row_shift.prev_city) == (33, "Turku")
 
 
-@pytest.mark.parametrize("as_string,expected", [(False, 30), (True, "30")])
+@pytest.mark.parametrize("as_string,expected", [(False, 51), (True, "51")])
 def test_previous_value_type(spark, as_string, expected):
-    out = scd3(table(spark), table(spark, [(1, "Alice", 32, "Boston")]), ["id"], ["age", "city"], ["age"],
+    out = scd3(table(spark), table(spark, [(1, "Mira", 32, "Turku")]), ["id"], ["age", "city"], ["age"],
                prev_as_string=as_string, current=None)
     assert out.where("id = 1").first().prev_age == expected
 
@@ -92,7 +92,7 @@ def test_composite_key_null_part_never_matches(spark):
 def test_audit_stamps(spark):
     schema = BASE + ", created_at timestamp, updated_at timestamp"
     t = table(spark, [r + (T0, T0) for r in TARGET], schema)
-    s = table(spark, [(1, "Alice", 32, "Boston"), (4, "David", 28, "SF")])
+    s = table(spark, [(1, "Mira", 32, "Turku"), (4, "Ilse", 28, "SF")])
     touched = {r.id: r for r in scd1(t, s, ["id"], ["age", "city"], as_of=T1, audit=Audit()).collect()}
     kept = {r.id: r for r in scd1(t, s, ["id"], ["age", "city"], as_of=T1, audit=Audit(), touch_updated=False).collect()}
     assert touched[1].updated_at == dt.datetime(2024, 2, 1) and kept[1].updated_at == dt.datetime(2024, 1, 1)
@@ -112,8 +112,8 @@ def test_create_then_merge_then_empty(spark, tmp_path):
     path = str(tmp_path / "dim")
     first = apply_scd(spark, table(spark), path, ["id"], 1, as_of=T0)
     assert first.count() == 3
-    merged = apply_scd(spark, table(spark, [(1, "Alice", 32, "Boston")]), path, ["id"], 1, as_of=T1)
-    assert merged.where("id = 1").first().city == "Boston"
+    merged = apply_scd(spark, table(spark, [(1, "Mira", 32, "Turku")]), path, ["id"], 1, as_of=T1)
+    assert merged.where("id = 1").first().city == "Turku"
     versions = len(SnapshotTable(spark, path).commits())
     apply_scd(spark, table(spark, []), path, ["id"], 1, as_of=T2)
     assert len(SnapshotTable(spark, path).commits()) == versions
@@ -138,12 +138,12 @@ def test_refuses_folder_with_other_files(spark, tmp_path):
 
 def test_closed_key_stays_frozen_in_place(spark):
     schema = BASE + ", effective_date timestamp, end_date timestamp, is_current boolean"
-    t = spark.createDataFrame([(1, "Alice", 32, "Boston", None, dt.datetime(2024, 2, 1), False)], schema)
-    out = scd2(t, table(spark, [(1, "Alice", 33, "Denver")]), ["id"], ["name", "age", "city"], as_of=T2,
+    t = spark.createDataFrame([(1, "Mira", 32, "Turku", None, dt.datetime(2024, 2, 1), False)], schema)
+    out = scd2(t, table(spark, [(1, "Mira", 33, "Graz")]), ["id"], ["name", "age", "city"], as_of=T2,
                mode="close_in_place", null_safe=False)
-    assert [(r.city, r.is_current) for r in out.collect()] == [("Boston", False)]
-    history = scd2(t, table(spark, [(1, "Alice", 33, "Denver")]), ["id"], ["name", "age", "city"], as_of=T2)
-    assert sorted((r.city, r.is_current) for r in history.collect()) == [("Boston", False), ("Denver", True)]
+    assert [(r.city, r.is_current) for r in out.collect()] == [("Turku", False)]
+    history = scd2(t, table(spark, [(1, "Mira", 33, "Graz")]), ["id"], ["name", "age", "city"], as_of=T2)
+    assert sorted((r.city, r.is_current) for r in history.collect()) == [("Graz", True), ("Turku", False)]
 
 
 def test_empty_change_test_is_an_error_for_types_2_and_3(spark):

@@ -11,7 +11,7 @@ T1 = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 T1_NAIVE = dt.datetime(2024, 2, 1)
 
 BASE = "id int, name string, age int, city string"
-# Three stored accounts and a batch with one change and one new account, made up for the test.
+# The documented example of the three merges: three stored accounts, one change and one new account.
 TARGET = [(1, "Alice", 30, "New York"), (2, "Bob", 35, "Los Angeles"), (3, "Charlie", 40, "Chicago")]
 BATCH = [(1, "Alice", 32, "Boston"), (4, "David", 28, "San Francisco")]
 
@@ -89,10 +89,14 @@ def test_custom_validity_names(spark):
     assert out.where("current_flag").count() == 4
 
 
-@pytest.mark.parametrize("broadcast", [False, True])
-def test_both_join_shapes_agree(spark, broadcast):
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+def test_result_is_the_same_whichever_join_spark_picks(spark, threshold):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     t = spark.createDataFrame(TARGET + [(None, "Nobody", 1, "Nowhere")], BASE)
     s = spark.createDataFrame(BATCH, BASE)
-    out = scd1(t, s, ["id"], ["age", "city"], broadcast_source=broadcast)
-    assert len(rows(out)) == 5
-    assert (None, "Nobody", 1, "Nowhere") in [tuple(r) for r in out.collect()]
+    out = scd1(t, s, ["id"], ["age", "city"])
+    found = rows(out)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(found) == 5
+    assert (None, "Nobody", 1, "Nowhere") in found

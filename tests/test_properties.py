@@ -93,13 +93,15 @@ def test_applying_a_batch_twice_changes_nothing(spark, hist, feed):
 
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
 @given(hist=history_rows, feed=feed_rows)
-def test_history_merge_shapes_agree(spark, hist, feed):
+def test_history_merge_is_the_same_whichever_join_spark_picks(spark, hist, feed):
     h, f, _ = build(spark, hist, feed)
     rows = net.latest_in_batch(f, ["k"])
     rows = rows.where(rows.batch_id == 2)
     as_of = dt.datetime(2024, 2, 1, tzinfo=UTC)
     args = dict(as_of=as_of, audit=Audit(), actor="loader")
-    shuffled = scd.scd2(h, rows, ["k"], ["v", "w"], **args)
-    broadcast = scd.scd2(h, rows, ["k"], ["v", "w"], broadcast_source=True, **args)
-    a, b = spark_rows(shuffled), spark_rows(broadcast)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    a = spark_rows(scd.scd2(h, rows, ["k"], ["v", "w"], **args))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    b = spark_rows(scd.scd2(h, rows, ["k"], ["v", "w"], **args))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert a == b, diff(a, b)

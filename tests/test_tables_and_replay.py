@@ -47,8 +47,8 @@ BATCHES = [Batch(10, "t", dt.datetime(2024, 2, 1, tzinfo=UTC), "a"),
            Batch(40, "t", dt.datetime(2024, 5, 1, tzinfo=UTC), "d")]
 
 
-def _step(current, net_rows, batch, small):
-    return scd.scd1(current, net_rows, ["id"], ["v"], broadcast_source=small)
+def _step(current, net_rows, batch):
+    return scd.scd1(current, net_rows, ["id"], ["v"])
 
 
 def test_replay_applies_in_order_skips_empty_and_quarantines(spark, tmp_path):
@@ -68,9 +68,9 @@ def test_replay_resumes_without_applying_a_batch_twice(spark, tmp_path):
     replay_batches(spark, path, feed=_feed(spark), batches=BATCHES[:2], keys=["id"], merge_step=_step, base=base)
     calls = []
 
-    def counting(current, net_rows, batch, small):
+    def counting(current, net_rows, batch):
         calls.append(batch.batch_id)
-        return _step(current, net_rows, batch, small)
+        return _step(current, net_rows, batch)
 
     table = replay_batches(spark, path, feed=_feed(spark), batches=BATCHES, keys=["id"], merge_step=counting,
                            base=base)
