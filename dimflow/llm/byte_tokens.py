@@ -55,8 +55,7 @@ class ByteTokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.pieces(text) for text in texts]
-        new = {piece for piece in set().union(*split) if piece not in self.known}
-        self.known.learn(self.encode_pieces(new))
+        self.known.update(self.encode_pieces(self.known.missing(set().union(*split))))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: bytes) -> bytes:

@@ -27,11 +27,13 @@ class Remembered(dict):
             self[key] = value
         return value
 
-    def learn(self, values: dict) -> None:
-        """Take up results found elsewhere; they are there for the next look-up at least."""
-        if len(self) + len(values) > self.most:
+    def missing(self, keys: set) -> set:
+        """Those of some keys that have no result yet: all of them if the memory must start anew to hold them."""
+        new = {key for key in keys if key not in self}
+        if len(self) + len(new) > self.most:
             self.clear()
-        self.update(values)
+            return keys
+        return new
 
 
 def map_texts(df: DataFrame, text: str, add: Callable[[pa.Array], list[pa.Array]], new: str) -> DataFrame:

@@ -38,6 +38,10 @@ class WordIds:
         self.known = Remembered(self.ids)
         if self.tokenizer.encode("A b, c", add_special_tokens=False).ids != self.tokenizer.encode("a", add_special_tokens=False).ids + self.tokenizer.encode("b , c", add_special_tokens=False).ids:
             raise ValueError("the tokenizer encodes a word differently within a text")
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        #: Which ids end a word.
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def ids(self, text: bytes) -> bytes:
         """Ids of one word; a letter before a full stop or comma ends a piece, and letters count in lower case."""
@@ -47,8 +51,23 @@ class WordIds:
             return self.known[text.lower()]
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.known.__getitem__, text.encode().split()))  # bytes split at ASCII white space only
+    def learn(self, words: set[bytes], together: int = 200) -> None:
+        """Encode words of letters many at a time; all others are encoded when they are looked up."""
+        bare = {w[:-1] if w[-1:] in (b".", b",") else w for w in words}
+        bare = {w.lower() if w.isalpha() else w for w in bare if len(w) <= 64}
+        plain = [w for w in bare if w not in self.known and w.decode().isalpha()]
+        for at in range(0, len(plain), together):
+            part = plain[at : at + together]
+            ids = np.array(self.tokenizer.encode(b" ".join(part).decode(), add_special_tokens=False).ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            if len(ends) == len(part):  # each word has one end at least, so now each has exactly one
+                data = ids.tobytes()
+                self.known.update((w, data[a:b]) for w, a, b in zip(part, [0, *ends], ends))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [text.encode().split() for text in texts]  # bytes split at ASCII white space only
+        self.learn(self.known.missing(set().union(*split)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(2)
@@ -65,7 +84,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end: int, text: str = "text", key:
         words, part, offset = _words(data), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in blocks(batch, "text"):
-                ids = [words.encode(x.as_py() or "") + close for x in rows.column(1)]
+                ids = [x + close for x in words.encode(rows.column(1).fill_null("").to_pylist())]
                 ends = offset + np.cumsum([len(x) // 4 for x in ids])
                 starts = np.concatenate([[offset], ends[:-1]])
                 offset = int(ends[-1])

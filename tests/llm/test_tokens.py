@@ -75,3 +75,13 @@ def test_sequences_are_full_and_hold_every_token_once(docs):
         assert np.frombuffer(b"".join(found[r.doc_id]), "<u4").tolist() == want
     assert packing.pack(docs.limit(0), path).count() == 0
     assert os.path.exists(path)
+
+
+def test_word_ids_do_not_depend_on_what_is_remembered():
+    with open(packing.default_tokenizer(), "rb") as f:
+        words = packing.WordIds(f.read())
+    words.known.most = 5  # so that the memory starts anew again and again
+    texts = ["Don't stop, stop. İstanbul Über über", "", "stop a\x0bb naïve <|endoftext|> x1. ., 中文", "one two three four five six seven one"]
+    for part in (texts, texts[::-1], texts[:1]):
+        want = [words.tokenizer.encode(t, add_special_tokens=False).ids for t in part]
+        assert [list(memoryview(x).cast("I")) for x in words.encode(part)] == want
