@@ -28,7 +28,8 @@ RANDOM = "random"
 #: Encodings from the narrowest alphabet to the widest, with their symbols in order.
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 ENCODINGS = (DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER, UPPER + LOWER + DIGITS, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])")
+#: A long string and the padding of its encoding. "=" otherwise stands between a name and its value.
+CANDIDATE = re.compile(r"([A-Za-z0-9+/_-]{20,})(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 #: Chance that two symbols of ordinary writing are equal.
 REPEATS = 0.065
 #: Accepted share of false discoveries.
@@ -88,12 +89,12 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     taken = sorted(s[1:] for s in spans)
     tested = []
     for m in CANDIDATE.finditer(text):
-        symbols = encoding_of(m.group())
+        symbols = encoding_of(m[1])
         if symbols and not any(a < m.end() and m.start() < b for a, b in near(taken, m.start(), m.end())):
-            tested.append((written_chance(m.group()), m, symbols))
+            tested.append((written_chance(m[1]), m, symbols))
     tested.sort(key=lambda x: x[0])
     accepted = max((i for i, x in enumerate(tested, 1) if x[0] <= FALSE_DISCOVERIES * i / len(tested)), default=0)
-    spans += [(RANDOM, *m.span()) for _, m, symbols in tested[:accepted] if looks_random(m.group(), symbols)]
+    spans += [(RANDOM, *m.span()) for _, m, symbols in tested[:accepted] if looks_random(m[1], symbols)]
     order = [*FORMS, RANDOM]
     return sorted(spans, key=lambda s: (s[1], order.index(s[0])))
 
