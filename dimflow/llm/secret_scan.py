@@ -4,8 +4,10 @@ Strings that no pattern names are tested for randomness. The encoding that could
 have written a string gives its alphabet. In that alphabet the symbols of a key
 are spread evenly (chi-squared), rise above and fall below the middle as often
 as chance has it (runs), and do not predict the next one (serial correlation).
-The evidence against ordinary writing, whose symbols repeat more, grows with the
-length; a text's strings are then accepted under a bound on false discoveries.
+The evidence against ordinary writing, which prefers some letters and seldom
+changes between letters, capitals and digits, is weighed for that alphabet and
+grows with the length; a text's strings are then accepted under a bound on false
+discoveries.
 """
 
 from __future__ import annotations
@@ -30,17 +32,22 @@ UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz
 ENCODINGS = (DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER, UPPER + LOWER + DIGITS, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_")
 #: A long string and the padding of its encoding. "=" otherwise stands between a name and its value.
 CANDIDATE = re.compile(r"([A-Za-z0-9+/_-]{20,})(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
-#: Chance that two symbols of ordinary writing are equal.
-REPEATS = 0.065
+#: Writing is made of pieces: words, capitals, numbers and signs, of six symbols on average.
+PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+|[+/_-]+")
+PIECE_STARTS, PIECE_GOES_ON = math.log(1 / 4 * 1 / 6), math.log(5 / 6)
+#: How often each letter from a to z comes in a thousand letters of European languages, roughly.
+LETTERS = (87, 14, 34, 47, 146, 14, 17, 31, 71, 4, 5, 45, 28, 76, 60, 20, 6, 66, 74, 68, 43, 10, 11, 2, 8, 5)
+#: Log chance of each symbol within a piece of its kind.
+WRITTEN = {c: math.log(n / sum(LETTERS)) for letters in (LOWER, UPPER) for c, n in zip(letters, LETTERS)}
+WRITTEN |= dict.fromkeys(DIGITS, math.log(1 / 10)) | dict.fromkeys("+/_-", math.log(1 / 4))
 #: Accepted share of false discoveries.
 FALSE_DISCOVERIES = 1e-4
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
 def encoding_of(word: str) -> str | None:
-    """The narrowest alphabet that could have written a string; None if it reads as a word or a number."""
-    letters = word.strip(DIGITS)
-    if not letters or not (set(word) & set(DIGITS)) and (word.islower() or word.isupper() or word.istitle()):
+    """The narrowest alphabet that could have written a string; None for a number."""
+    if not word.strip(DIGITS):
         return None
     return next((symbols for symbols in ENCODINGS if set(word) <= set(symbols)), None)
 
@@ -64,18 +71,15 @@ def looks_random(word: str, symbols: str, limit: float = 3.0) -> bool:
     return abs(serial) <= limit / math.sqrt(n)
 
 
-def written_chance(word: str) -> float:
-    """Chance that ordinary writing of this length repeats its symbols as seldom (Poisson)."""
-    n = len(word)
-    equal = sum(c * (c - 1) // 2 for c in Counter(word).values())
-    expected = REPEATS * n * (n - 1) / 2
-    if equal >= expected:
-        return 1.0
-    term = total = math.exp(-expected) if expected < 700 else 0.0
-    for i in range(1, equal + 1):
-        term *= expected / i
-        total += term
-    return min(1.0, total)
+def written_chance(word: str, symbols: str) -> float:
+    """Bound on the chance that ordinary writing looks as much like a key of this alphabet.
+
+    It is the likelihood of the string as writing over its likelihood as a key,
+    which writing brings below x with a chance of at most x.
+    """
+    pieces = sum(1 for _ in PIECE.finditer(word))
+    written = sum(map(WRITTEN.__getitem__, word)) + pieces * PIECE_STARTS + (len(word) - pieces) * PIECE_GOES_ON
+    return math.exp(min(0.0, written + len(word) * math.log(len(symbols))))
 
 
 def scan(text: str) -> list[tuple[str, int, int]]:
@@ -91,7 +95,7 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     for m in CANDIDATE.finditer(text):
         symbols = encoding_of(m[1])
         if symbols and not any(a < m.end() and m.start() < b for a, b in near(taken, m.start(), m.end())):
-            tested.append((written_chance(m[1]), m, symbols))
+            tested.append((written_chance(m[1], symbols), m, symbols))
     tested.sort(key=lambda x: x[0])
     accepted = max((i for i, x in enumerate(tested, 1) if x[0] <= FALSE_DISCOVERIES * i / len(tested)), default=0)
     spans += [(RANDOM, *m.span()) for _, m, symbols in tested[:accepted] if looks_random(m[1], symbols)]
