@@ -28,8 +28,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies, and one of each repeated row."""
-    extra = near_duplicates.group_near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    """Keep the first document of each group of copies that share 80% of their shingles, and one of each repeated row."""
+    extra = near_duplicates.group_near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
