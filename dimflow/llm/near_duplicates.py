@@ -7,7 +7,8 @@ share a long prefix stand together, so each is compared with its neighbours in
 every order as long as they share a prefix at all: where documents are few the
 comparison reaches all of them, and where they crowd it reaches those that share
 the longest prefixes. Pairs that may be similar enough are then checked on their
-full sets.
+full sets. Documents that stand in a crowd get new signatures, from other hash
+functions, until a whole round of them links nothing more.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ HASHES = 128
 ORDERS = 16
 #: Neighbours compared on each side in every order, and equal leading bytes that make neighbours.
 REACH, PREFIX = 16, 2
+#: A row stands in a crowd if its last neighbour shares so many leading bytes, and a document if it does so in more than CROWDED orders.
+DEEP, CROWDED = 4, 4
 #: An estimate may fall short of the similarity by so much (3.5 standard deviations).
 MARGIN = 0.12
 
@@ -42,9 +45,9 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return value, np.searchsorted(row, np.arange(len(texts) + 1))
 
 
-def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Per document (doc_id, text): set size, two hashes of the whole set, and the signature."""
-    keys = mix(np.arange(2 * HASHES, dtype=np.uint64) + np.uint64(1 << 32))
+def signatures(docs: DataFrame, width: int, turn: int = 0) -> DataFrame:
+    """Per document (doc_id, text): set size, two hashes of the whole set, and the signature; each turn has its own hashes."""
+    keys = mix(np.arange(2 * HASHES, dtype=np.uint64) + np.uint64((turn + 1) << 32))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,6 +74,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 def neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b) of near rows in a sorted partition of (turn, signature, doc_id), with their equal bytes.
 
+    A row (a, a, turn) says that the document stands in a crowd in that order.
     The first and the last REACH rows come out as well, with no pair, to
     be compared across the borders of partitions.
     """
@@ -89,7 +93,7 @@ def neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.R
             old = before.num_rows
         turn, ids = rows.column(0).to_numpy(), rows.column(2).to_numpy()
         signed = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8).reshape(-1, HASHES)
-        found = [np.zeros((0, 3), np.int64)]
+        found, crowd = [np.zeros((0, 3), np.int64)], []
         for step in range(1, min(REACH, len(ids) - 1) + 1):
             a, b = slice(max(0, old - step), len(ids) - step), slice(max(0, old - step) + step, len(ids))
             near = np.flatnonzero((signed[a, :PREFIX] == signed[b, :PREFIX]).all(1) & (turn[a] == turn[b]))
@@ -97,8 +101,11 @@ def neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.R
             good = equal >= least * HASHES
             one, other = ids[a][near][good], ids[b][near][good]
             found.append(np.stack([np.minimum(one, other), np.maximum(one, other), equal[good]], 1))
+            if step == REACH:
+                deep = near[(signed[a][near, :DEEP] == signed[b][near, :DEEP]).all(1)]
+                crowd = [np.stack([ids[side][deep], ids[side][deep], turn[side][deep]], 1) for side in (a, b)]
         pairs = np.concatenate(found)
-        pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+        pairs = np.unique(np.concatenate([pairs[pairs[:, 0] != pairs[:, 1]], *crowd]), axis=0)
         none = [pa.nulls(len(pairs), f) for f in (pa.int32(), pa.binary(), pa.int64())]
         yield pa.RecordBatch.from_arrays([*(pa.array(pairs[:, i]) for i in range(3)), *none], FOREST)
         before = rows.slice(max(0, rows.num_rows - REACH))
@@ -110,7 +117,10 @@ FOREST = ["a", "b", "equal", "turn", "signature", "doc_id"]
 
 
 def candidates(signed: DataFrame, least: float) -> DataFrame:
-    """Pairs (a < b) of documents whose estimated similarity is at least ``least``, found in any order."""
+    """Pairs (a < b) of documents whose estimated similarity is at least ``least``, found in any order.
+
+    Rows with a = b name the documents in a crowd, one for each order.
+    """
     step = HASHES // ORDERS
     turned = [F.concat(F.expr(f"substring(signature, {k * step + 1})"), F.expr(f"substring(signature, 1, {k * step})")) for k in range(ORDERS)]
     rows = signed.select(F.posexplode(F.array(*turned)).alias("turn", "signature"), "doc_id")
@@ -162,8 +172,17 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(second.where(similar("x", "y")).select("a", "b").distinct())
 
 
+def apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs that the links do not connect yet."""
+    known = components(links)
+    for end in ("a", "b"):
+        label = known.select(F.col("doc_id").alias(end), F.col("component_id").alias(f"of_{end}"))
+        pairs = pairs.join(label, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
+    return pairs.where("of_a <> of_b").select("a", "b", "equal")
+
+
 def linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Components of all pairs that are similar enough.
+    """Pairs that are similar enough, as many as connect all that are.
 
     Each document is first tried with its closest partner and with the smallest
     id that looks similar enough, which joins most of a crowd. Of the other
@@ -175,11 +194,27 @@ def linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
     picked = pairs.groupBy("b").agg(likely.alias("smallest"), F.max_by("a", F.struct("equal", "a")).alias("closest"))
     tried = picked.select("b", F.explode(F.array_distinct(F.array("smallest", "closest"))).alias("a")).where("a is not null")
     links = confirmed(tried, sets, percent)
-    known = components(links)
-    for end in ("a", "b"):
-        label = known.select(F.col("doc_id").alias(end), F.col("component_id").alias(f"of_{end}"))
-        pairs = pairs.join(label, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
-    return components(links.union(confirmed(pairs.where("of_a <> of_b"), sets, percent)))
+    return links.union(confirmed(apart(pairs, links), sets, percent))
+
+
+def all_linked(docs: DataFrame, signed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Components of all documents that are similar enough, crowds searched until a round links nothing more."""
+    least = percent / 100 - MARGIN
+    found = stored(candidates(signed, least))
+    links = linked(docs, found.where("a < b"), width, percent)
+    deep = found.where("a = b").groupBy(F.col("a").alias("doc_id")).count().where(F.col("count") > CROWDED)
+    crowd = stored(docs.join(deep.hint("merge"), "doc_id", "left_semi"))
+    turn = 0
+    more = not crowd.isEmpty()
+    while more:
+        turn += 1
+        pairs = stored(apart(candidates(signatures(crowd, width, turn).select("signature", "doc_id"), least).where("a < b"), links))
+        more = not pairs.isEmpty()
+        if more:
+            new = linked(docs, pairs, width, percent)
+            more = not new.isEmpty()
+            links = links.union(new)
+    return components(links)
 
 
 def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, percent: int = 85) -> DataFrame:
@@ -198,8 +233,7 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     # Equal sets count as one document from here on, under their smallest id.
     same = ["set_a", "set_b", "n_shingles"]
     groups = stored(usable.groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.first("signature").alias("signature")))
-    pairs = stored(candidates(groups.select("doc_id", "signature"), percent / 100 - MARGIN))
-    named = groups.join(linked(docs, pairs, width, percent), "doc_id", "left").select(*same, "last", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = groups.join(all_linked(docs, groups.select("doc_id", "signature"), width, percent), "doc_id", "left").select(*same, "last", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
     # Only sets with several documents or links need a look-up.
     shared = named.where("last > doc_id or component_id < doc_id").select(*same, "component_id")
     own = F.coalesce("component_id", "doc_id")
