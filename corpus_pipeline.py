@@ -21,9 +21,15 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or in no known language; name the language where it is missing."""
-    found = language.identify(F.col("text"), language.fit(docs))
-    known = docs.withColumn("found", found).where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= 0.5))
+    """Drop documents without letters, and those with no language given that are in no known one; name the missing languages.
+
+    Where no document has a language there is none to know, and all with letters stay.
+    """
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
+    model = language.fit(docs)
+    if not model.languages:
+        return docs
+    known = docs.withColumn("found", language.identify(F.col("text"), model)).where(F.col("lang").isNotNull() | (F.col("found.score") >= 0.5))
     return known.withColumn("lang", F.coalesce("lang", "found.lang")).select(docs.columns)
 
 

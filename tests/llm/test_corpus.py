@@ -17,3 +17,10 @@ def test_near_copies_from_four_fifths_on_are_dropped(spark):
     ]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3, 4]
+
+
+def test_given_languages_and_unlabelled_texts_stay(spark):
+    texts = [(i, "kala muru", k) for i, k in enumerate(["xx", "yy", "zz"])] + [(3, "12 .", "xx"), (4, None, "xx")]  # invented
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    for given in (docs, docs.selectExpr("doc_id", "text", "cast(null as string) as lang")):
+        assert sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, given, "").collect()) == [0, 1, 2]
