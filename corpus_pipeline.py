@@ -35,8 +35,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of copies that share 80% of their shingles, and one of each repeated row."""
-    extra = near_duplicates.group_near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    # An id may come with several texts, so rows are grouped by id and text.
+    rows = docs.withColumn("row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    found = near_duplicates.group_near_duplicates(rows, key="row", percent=80).groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("component"))
+    ids = rows.groupBy("row").agg(F.min("doc_id").alias("id"))
+    first = found.join(ids, "row").groupBy("component").agg(F.min(F.struct("id", "row")).alias("first")).select("first.row", F.lit(True).alias("kept_row"))
+    kept = rows.join(first, "row", "left").where("kept_row or doc_id is null")
+    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

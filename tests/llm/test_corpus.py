@@ -14,9 +14,12 @@ def test_near_copies_from_four_fifths_on_are_dropped(spark):
         (2, " ".join(base[:184] + numbered(1000, 20))),  # 180 of 220 shingles in common: 0.82
         (3, " ".join(numbered(5000, 204))),
         (4, " ".join(numbered(5000, 164) + numbered(9000, 40))),  # 160 of 240: 0.67
+        (2, "another text under an id that is taken"),
+        (None, " ".join(base)),
     ]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3, 4]
+    kept = {tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert kept == {rows[i] for i in (0, 2, 3, 4, 5)}
 
 
 def test_given_languages_and_unlabelled_texts_stay(spark):
