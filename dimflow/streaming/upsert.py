@@ -33,11 +33,16 @@ Fold = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def read_feed_stream(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored feed, one Parquet file or a folder of them, as a stream with its own schema."""
+    """A stored feed, one Parquet file or a folder of them, as a stream with its own schema.
+
+    The stream gets the path as a pattern that only the path itself matches:
+    it takes a plain path for a folder, in which a single file cannot be found.
+    """
+    path = path.rstrip("/")
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 class StreamingDimension:

@@ -2,6 +2,8 @@
 with a restart from the stream's checkpoint, end in the same table as the
 ordered replay."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from dimflow.operators import fold
@@ -71,3 +73,12 @@ def test_jobs_read_a_feed_stored_as_a_folder(spark, data_root, tmp_path):
                            (accounts.scd2_streaming_history, accounts.scd2_replay_history)):
         got, want = spark_rows(stream(spark, str(tmp_path))), spark_rows(replay(spark, d))
         assert got == want, diff(got, want)
+
+
+def test_jobs_read_a_feed_stored_as_a_single_file(spark, data_root):
+    d = f"{data_root}/odd"
+    assert os.path.isfile(f"{d}/account_changes.parquet")
+    for stream, replay in ((accounts.scd1_streaming_upsert, accounts.scd1_replay),
+                           (accounts.scd2_streaming_history, accounts.scd2_replay_history)):
+        got, want = spark_rows(stream(spark, d)), spark_rows(replay(spark, d))
+        assert got == want, diff(got, want)
