@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .words import blocks
@@ -68,3 +69,38 @@ def stored(df: DataFrame) -> DataFrame:
     path = shared_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Tables written to the shared folder, all deleted at the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder, self.count = spark, shared_folder(spark), 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """The table written and read again, for use within the block."""
+        self.count += 1
+        path = f"{self.folder}/{self.count}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+#: A key with more than this share of all rows is heavy. Fewer than 1 / HEAVY keys can be.
+HEAVY = 0.001
+
+
+def look_up(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, total: int) -> DataFrame:
+    """The rows with the columns of their group, where ``groups`` has one row per key and its number of rows.
+
+    Heavy groups, a bounded number, are broadcast, so that their rows stay where they are.
+    """
+    heavy = groups.where(F.col(size) > HEAVY * total)
+    light = rows.join(F.broadcast(heavy.select(*keys)), keys, "left_anti").join(groups.where(F.col(size) <= HEAVY * total), keys)
+    return rows.join(F.broadcast(heavy), keys).unionByName(light)

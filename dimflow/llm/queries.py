@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_tokens, language, near_duplicates, packing, quality_rules, repeated_passages, secret_scan, token_counts, top_products, url_rules
+from . import byte_tokens, conversation_trie, language, near_duplicates, packing, quality_rules, repeated_passages, secret_scan, token_counts, top_products, url_rules
 
 #: What pages may be used, by host and path.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -100,3 +100,10 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeated_passages.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), quality_rules.SPACE, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def grow_conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of all conversations, each rebuilt with up to five turns from the first of its hundred."""
+    base = F.expr("conv_id - conv_id % 100")
+    head = F.crc32(F.col("conv_id").cast("string")) % 6
+    return conversation_trie.prefix_trie(table(spark, folder, "conversations"), base, head, most=5)
