@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_tokens, conversation_trie, language, near_duplicates, packing, quality_rules, repeated_passages, secret_scan, token_counts, top_products, url_rules
+from . import byte_tokens, conversation_trie, language, license_scan, near_duplicates, packing, quality_rules, repeated_passages, secret_scan, token_counts, top_products, url_rules
 
 #: What pages may be used, by host and path.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -107,3 +107,17 @@ def grow_conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
     base = F.expr("conv_id - conv_id % 100")
     head = F.crc32(F.col("conv_id").cast("string")) % 6
     return conversation_trie.prefix_trie(table(spark, folder, "conversations"), base, head, most=5)
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences per document: phrases that name one, and notices of which a block holds four fifths of the words."""
+    row = F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("doc_id", "text").alias("row")
+    docs = table(spark, folder, "documents").select("doc_id", "text", *row)
+    notices = license_scan.similar_blocks(docs).groupBy("id", "row").agg(F.collect_set("label").alias("found"), F.max("score").alias("share"))
+    every = license_scan.with_phrases(docs).drop("text").join(notices, ["id", "row"], "left")
+    labels = F.array_sort(F.array_union("phrase_labels", F.coalesce("found", F.array().cast("array<string>"))))
+    return every.select(
+        "doc_id", "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word",
+        F.concat_ws(",", "phrase_labels").alias("base_labels"), F.concat_ws(",", labels).alias("labels"),
+        F.when(F.col("n_places") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"),
+    )
