@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_tokens, conversation_trie, language, license_scan, near_duplicates, packing, quality_rules, repeated_passages, secret_scan, token_counts, top_products, url_rules
+from . import byte_tokens, conversation_trie, language, license_scan, near_duplicates, packing, quality_rules, ranked_search, repeated_passages, secret_scan, token_counts, top_products, url_rules
 
 #: What pages may be used, by host and path.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -121,3 +121,8 @@ def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.concat_ws(",", "phrase_labels").alias("base_labels"), F.concat_ws(",", labels).alias("labels"),
         F.when(F.col("n_places") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"),
     )
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
