@@ -91,6 +91,12 @@ def schema_report(spark: SparkSession, source: DataFrame, target: DataFrame) ->
     )
 
 
+def problem_columns(source: T.StructType, target: T.StructType, may_lack: set[str]) -> set[str]:
+    """The columns for which a batch does not fit a table: unknown to it, too wide for it, or missing."""
+    verdicts = ((name, verdict) for name, _, _, verdict in schema_verdicts(source, target))
+    return {name for name, v in verdicts if v in ("extra", "narrow") or v == "missing" and name not in may_lack}
+
+
 class SchemaMismatch(ValueError):
     """The batch cannot be merged into the table as it is."""
 

@@ -74,8 +74,7 @@ def merge_join(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFra
     paired = t.withColumn(_SALT_T, null_key_salt(t, keys, c)).join(
         salted, keys_equal(keys) & (F.col(_SALT_T) == F.col(_SALT_S)), "left"
     )
-    # Only table keys that the batch has can keep a batch row from being new.
-    present = key_present(target, keys).join(src.select(*[s(k) for k in keys]), keys_equal(keys), "left_semi")
+    present = shared_keys(target, src, keys)
     present = present.select(*[c(k).alias(f"__present_{i}") for i, k in enumerate(keys)])
     held = all_of([s(k) == F.col(f"__present_{i}") for i, k in enumerate(keys)])
     inserts = src.join(present, held, "left_anti")
@@ -113,6 +112,15 @@ def key_present(target: DataFrame, keys: list[str]) -> DataFrame:
     return target.select(*[c(k) for k in keys]).where(cond).distinct()
 
 
+def shared_keys(target: DataFrame, prefixed: DataFrame, keys: list[str]) -> DataFrame:
+    """The table's keys that a batch (with prefixed names) has too, repeats included.
+
+    Only these can keep a batch row from being new. A small batch is broadcast to
+    the table, whose other keys are then never shuffled.
+    """
+    return target.select(*[c(k) for k in keys]).join(prefixed.select(*[s(k) for k in keys]), keys_equal(keys), "left_semi")
+
+
 def merge(
     target: DataFrame,
     source: DataFrame,
@@ -206,7 +214,7 @@ def not_matched_insert(
     else the batch's column, else NULL of the target's type.
     """
     insert_values = dict(insert_values or {})
-    present = key_present(target, keys)
+    present = shared_keys(target, prefix_source(source), keys)
     fresh = source.join(present, [source[k] == present[k] for k in keys], "left_anti")
     types = {f.name: f.dataType for f in target.schema.fields}
     names = columns or target.columns

@@ -116,6 +116,7 @@ def scd1(
     audit: Audit | None = None,
     actor=None,
     touch_updated: bool = True,
+    decision_column: str | None = None,
 ) -> DataFrame:
     """Type 1: matched rows take the batch's values, new keys are inserted.
 
@@ -123,7 +124,8 @@ def scd1(
     ``update_columns=None`` means every shared non-key column; ``[]`` means
     insert only. With ``audit``, inserts get both stamps and, if
     ``touch_updated``, updated rows get a new update stamp (and actor).
-    Every copy of a key the table holds twice is updated.
+    Every copy of a key the table holds twice is updated. ``decision_column``
+    adds what happened to each row, as in :func:`merge`.
     """
     target = _with_actor_columns(target, audit, actor)
     control = _audit_names(audit, actor)
@@ -139,6 +141,7 @@ def scd1(
         update_when=None if update_columns else F.lit(False),
         update_set=update_set,
         insert_values=_insert_stamps(audit, as_of, actor),
+        decision_column=decision_column,
     )
 
 
@@ -155,6 +158,8 @@ def scd2(
     actor=None,
     condition: Condition | None = None,
     null_safe: bool = True,
+    archived: DataFrame | None = None,
+    decision_column: str | None = None,
 ) -> DataFrame:
     """Type 2 merge; see the module docstring for the two modes.
 
@@ -163,7 +168,9 @@ def scd2(
     (flag true) are tested. ``close_in_place`` inserts only keys the table does
     not hold at all, so a key whose rows are all closed stays frozen.
     ``history`` adds a successor when a current row closed or the key has no
-    current row.
+    current row. ``archived`` has closed rows of the table that ``target`` leaves
+    out; they are not returned. ``decision_column`` adds what happened to each row,
+    as in :func:`merge`; a successor is an insert.
     """
     if mode not in ("history", "close_in_place"):
         raise ValueError(f"unknown Type 2 mode {mode!r}")
@@ -188,7 +195,10 @@ def scd2(
         # inserts: a key whose rows are all closed stays frozen.
         is_current = is_true(c(validity.current))
         current = target.where(is_current)
-        frozen = key_present(target.where(~is_current).join(source.select(*[c(k) for k in keys]), keys, "left_semi"), keys)
+        closed_rows = target.where(~is_current).select(*[c(k) for k in keys])
+        if archived is not None:
+            closed_rows = closed_rows.unionByName(archived.select(*[c(k) for k in keys]))
+        frozen = key_present(closed_rows.join(source.select(*[c(k) for k in keys]), keys, "left_semi"), keys)
         frozen = frozen.withColumn("__frozen", F.lit(True))
         marked = source.join(frozen, keys, "left")
         merged = merge(
@@ -199,9 +209,11 @@ def scd2(
             update_set={**{n: s(n) for n in tracked}, **closing},
             insert_values=opened,
             insert_when=s("__frozen").isNull(),
+            decision_column=decision_column,
         )
-        return target.where(~is_current).unionByName(merged)
-    return _scd2_history(target, source, keys, is_true(changed), opened, closing, validity)
+        passing = target.where(~is_current)
+        return (passing.withColumn(decision_column, F.lit("target_only")) if decision_column else passing).unionByName(merged)
+    return _scd2_history(target, source, keys, is_true(changed), opened, closing, validity, decision_column)
 
 
 def _scd2_history(
@@ -212,6 +224,7 @@ def _scd2_history(
     opened: dict[str, Column],
     closing: dict[str, Column],
     validity: Validity,
+    decision_column: str | None,
 ) -> DataFrame:
     """History-keeping Type 2.
 
@@ -223,22 +236,28 @@ def _scd2_history(
     """
     is_current = is_true(c(validity.current))
     key_ok = all_of([c(k).isNotNull() for k in keys])
-    passing = target.where(~is_current | ~key_ok)
+    met_batch = F.col(SOURCE_FLAG).isNotNull()
+
+    def labelled(label: Column) -> list[Column]:
+        return [label.alias(decision_column)] if decision_column else []
+
+    passing = target.where(~is_current | ~key_ok).select("*", *labelled(F.lit("target_only")))
     fields = target.schema.fields
     src = prefix_source(source)
     joined = target.where(is_current & key_ok).join(src, keys_equal(keys), "left")
-    closes = F.col(SOURCE_FLAG).isNotNull() & changed
+    closes = met_batch & changed
     kept = joined.select(
         *[
             F.when(closes, closing[f.name].cast(f.dataType)).otherwise(c(f.name)).alias(f.name)
             if f.name in closing
             else c(f.name)
             for f in fields
-        ]
+        ],
+        *labelled(F.when(closes, "update").when(met_batch, "unchanged").otherwise("target_only")),
     )
     # One row per batch key that has a current row, no more than the batch holds.
     met = (
-        joined.where(F.col(SOURCE_FLAG).isNotNull())
+        joined.where(met_batch)
         .groupBy(*[s(k).alias(f"__met_{i}") for i, k in enumerate(keys)])
         .agg(F.max(closes).alias("__closed"))
     )
@@ -254,7 +273,8 @@ def _scd2_history(
                 else F.lit(None)
             ).cast(f.dataType).alias(f.name)
             for f in fields
-        ]
+        ],
+        *labelled(F.lit("insert")),
     )
     return passing.unionByName(kept).unionByName(fresh)
 
@@ -274,6 +294,7 @@ def scd3(
     prev_as_string: bool = False,
     null_safe: bool | None = None,
     condition: Condition | None = None,
+    decision_column: str | None = None,
 ) -> DataFrame:
     """Type 3 merge keeping ``prev_<c>`` beside each column ``c`` of ``prev_value_columns``.
 
@@ -291,6 +312,7 @@ def scd3(
     (or as strings with ``prev_as_string``), NULL on existing rows. Those the
     batch lacks are NULL on inserted rows; supplied ones reach inserts as given.
     A ``condition`` replaces the test for when a row updates. Inserted rows get ``current`` true in ``per_column`` and ``prev_only`` modes.
+    ``decision_column`` adds what happened to each row, as in :func:`merge`.
     """
     if mode not in ("per_column", "row", "prev_only"):
         raise ValueError(f"unknown Type 3 mode {mode!r}")
@@ -342,4 +364,5 @@ def scd3(
         update_when=trigger,
         update_set=update_set,
         insert_values=insert_values,
+        decision_column=decision_column,
     )

@@ -17,12 +17,12 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import as_column, c, row_differs, s
+from ..functions import as_column, c, is_true, row_differs, s
 from ..operators import checks, fold, history, matching, metrics, net, scd, stamps
 from ..operators.stamps import Audit, Validity
 from ..sources import schemas
 from ..sources.feeds import ordered_batches, read_named, table_path
-from ..sources.tables import as_utc, read_table, workspace, write_table
+from ..sources.tables import SnapshotTable, as_utc, read_table, workspace, write_table
 from ..streaming import StreamingDimension, read_feed_stream
 from .apply import apply_scd, replay_batches
 
@@ -86,12 +86,12 @@ def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_write(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Persist an overwrite-style merge as the table's next version, read back.
 
-    The dimension is first stored as version 1; the merge (tracked columns
+    The stored dimension is version 1, where it is; the merge (tracked columns
     overwritten, update stamp refreshed, new accounts inserted) becomes
     version 2, which the returned read sees.
     """
     path = workspace(spark, "account_dim")
-    write_table(spark, dim(spark, data_dir), path)
+    SnapshotTable(spark, path).adopt(table_path(data_dir, "account_dim"))
     batch = latest_batch(spark, data_dir).select(*BUSINESS)
     return apply_scd(spark, batch, path, KEY, 1, update_columns=TRACKED, as_of=as_of, audit=Audit())
 
@@ -99,9 +99,9 @@ def merge_write(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
 def scd_create_or_merge(spark: SparkSession, data_dir: str, as_of=AS_OF, actor=ACTOR) -> DataFrame:
     """Apply the batch to the versioned dimension at a location: a first load
     if no table is there, else a history-keeping Type 2 merge with audit and
-    actor stamps. The stored history is placed at the location first."""
+    actor stamps. The location's first version is the stored history, where it is."""
     path = workspace(spark, "account_history")
-    write_table(spark, hist(spark, data_dir), path)
+    SnapshotTable(spark, path).adopt(table_path(data_dir, "account_history"))
     batch = latest_batch(spark, data_dir).select(*BUSINESS)
     return apply_scd(spark, batch, path, KEY, 2, update_columns=TRACKED, mode="history",
                      as_of=as_of, audit=Audit(), actor=actor)
@@ -377,6 +377,13 @@ def scd3_prev_as_string(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Data
                     ["age", *PREV_COLUMNS], mode="per_column", as_of=as_of, audit=Audit(), prev_as_string=True)
 
 
+def scd3_custom_condition(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Type 3 on active rows whose city changes by more than letter case and outer spaces."""
+    table = prev(spark, data_dir).withColumnRenamed("is_current", "active")
+    return scd.scd3(table, latest_batch(spark, data_dir), KEY, PREV_COLUMNS, PREV_COLUMNS, mode="prev_only", as_of=as_of, audit=Audit(),
+                    current="active", condition="lower(trim(source.city)) <> lower(trim(target.city))")
+
+
 def scd3_evolve_target(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Type 3 that first adds the prev_ columns the table lacks, in the column's own type."""
     return scd.scd3(prev(spark, data_dir), latest_batch(spark, data_dir), KEY, PREV_TRACKED,
@@ -422,7 +429,12 @@ def _actor(batch) -> Column:
     return F.lit(batch.actor).cast("string")
 
 
-def _replay(spark, data_dir, name, step, *, path=None, base=None, first_load=None, required=None, most=None) -> DataFrame:
+def _is_closed() -> Column:
+    """Versions that no later batch can change."""
+    return ~is_true(c("is_current"))
+
+
+def _replay(spark, data_dir, name, step, *, path=None, base=None, first_load=None, required=None, most=None, closed=None) -> DataFrame:
     """Replay into the table at ``path``, going on where an earlier run stopped; into a fresh folder by default."""
     table = replay_batches(
         spark,
@@ -435,6 +447,7 @@ def _replay(spark, data_dir, name, step, *, path=None, base=None, first_load=Non
         first_load=first_load,
         required=required or KEY + TRACKED,
         most=most,
+        closed=closed,
     )
     if table.exists():
         return table.read()
@@ -462,21 +475,23 @@ def scd1_replay_resume(spark: SparkSession, data_dir: str, path: str | None = No
 def scd2_replay_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Apply every account batch in order to the versioned dimension, keeping full history."""
 
-    def step(current, net_rows, batch):
+    def step(current, net_rows, batch, archive):
         return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="history",
                         audit=Audit(), actor=_actor(batch))
 
-    return _replay(spark, data_dir, "account_history_replay", step, path=path, base=hist(spark, data_dir))
+    return _replay(spark, data_dir, "account_history_replay", step, path=path, base=hist(spark, data_dir),
+                   closed=_is_closed())
 
 
 def scd2_replay_close_in_place(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Apply every account batch in order, closing changed rows in place with no successor."""
 
-    def step(current, net_rows, batch):
+    def step(current, net_rows, batch, archive):
         return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="close_in_place",
-                        null_safe=False, audit=Audit())
+                        null_safe=False, audit=Audit(), archived=archive)
 
-    return _replay(spark, data_dir, "account_history_in_place", step, path=path, base=hist(spark, data_dir))
+    return _replay(spark, data_dir, "account_history_in_place", step, path=path, base=hist(spark, data_dir),
+                   closed=_is_closed())
 
 
 def _scd3_replay(spark, data_dir, name, mode, audit, path):
@@ -520,10 +535,10 @@ def scd2_build_from_feed(spark: SparkSession, data_dir: str, path: str | None =
     def first(net_rows, batch):
         return stamps.initial_load(net_rows.select(*BUSINESS), 2, as_of=batch.as_of)
 
-    def step(current, net_rows, batch):
+    def step(current, net_rows, batch, archive):
         return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="history")
 
-    return _replay(spark, data_dir, "account_history_built", step, path=path, first_load=first)
+    return _replay(spark, data_dir, "account_history_built", step, path=path, first_load=first, closed=_is_closed())
 
 
 def scd3_build_from_feed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

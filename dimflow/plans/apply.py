@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import c
@@ -42,14 +42,18 @@ def apply_scd(
     touch_updated: bool = True,
     check_keys: bool = True,
     batch_id: int | None = None,
+    may_lack: list[str] | None = None,
 ) -> DataFrame:
     """Load the batch as a new table if none is at ``path``, else merge it in.
 
     Everything is checked before anything is written: the SCD type, the key
     columns on both sides, the batch's schema against the table's (no missing
     required, narrowing or extra column) and, unless ``check_keys`` is false,
-    NULL and repeated keys. An empty batch writes nothing. The result is
-    written as the next version and returned as read back. ``condition`` (SQL
+    NULL and repeated keys. ``may_lack`` names the table columns that a batch may
+    come without, by default all but keys and columns to update. An empty batch
+    writes nothing. The result is written as the next version and returned as read
+    back; how many rows were inserted, updated and left is counted during the write
+    and kept in the table's log. ``condition`` (SQL
     text over ``source.*`` and ``target.*``, a Column or a function) replaces
     the change test of Types 2 and 3; ``null_safe`` defaults to the mode's own.
     """
@@ -64,6 +68,8 @@ def apply_scd(
             raise SchemaMismatch(f"key columns missing from the {side}: {', '.join(absent)}")
     if current is not None:
         required = {*keys, *(update_columns or []), *(prev_value_columns or [])}
+        if may_lack is not None:
+            required |= set(current.columns) - set(may_lack)
         supplied = {f"prev_{n}" for n in prev_value_columns or []} - set(current.columns)
         source = conform(source.drop(*supplied), current.schema, optional=set(current.columns) - required)
 
@@ -75,28 +81,29 @@ def apply_scd(
         return first_load(source) if current is None else current
     if check_keys:
         require_unique_keys(source, keys)
+    action = None if current is None else "__action"
     try:
         batch = table.stage(source, "batch")
         if current is None:
             result = first_load(batch)
         elif scd_type == 1:
             result = scd1(current, batch, keys, update_columns, as_of=as_of, audit=audit, actor=actor,
-                          touch_updated=touch_updated)
+                          touch_updated=touch_updated, decision_column=action)
         elif scd_type == 2:
             result = scd2(current, batch, keys, update_columns, as_of=as_of, mode=mode or "history",
                           validity=validity, audit=audit, actor=actor, condition=condition,
-                          null_safe=null_safe is not False)
+                          null_safe=null_safe is not False, decision_column=action)
         else:
             result = scd3(current, batch, keys, update_columns, prev_value_columns, mode=mode or "per_column",
                           as_of=as_of, audit=audit, actor=actor, prev_as_string=prev_as_string,
-                          current=validity.current, null_safe=null_safe, condition=condition)
-        table.commit(result, batch_id=batch_id, as_of=as_of)
+                          current=validity.current, null_safe=null_safe, condition=condition, decision_column=action)
+        table.commit(result, batch_id=batch_id, as_of=as_of, count_by=action)
     finally:
         table.drop_staged()
     return table.read()
 
 
-MergeStep = Callable[[DataFrame, DataFrame, Batch], DataFrame]
+MergeStep = Callable[..., DataFrame]
 FirstLoad = Callable[[DataFrame, Batch], DataFrame]
 
 
@@ -124,6 +131,7 @@ def replay_batches(
     required: list[str] | None = None,
     order_by: list[str] | None = None,
     most: int | None = None,
+    closed: Column | None = None,
 ) -> SnapshotTable:
     """Apply ``batches`` in order to the table at ``path`` and return the table.
 
@@ -137,6 +145,10 @@ def replay_batches(
     registered before it only later raises :class:`LateBatch`. With ``most`` the
     run stops after so many written batches, to be resumed by another call. The
     feed is read a fixed number of times, not once per batch.
+
+    Rows for which ``closed`` holds are written once, to the table's archive, and
+    not given to later merges. ``merge_step`` then takes the archive as a fourth
+    argument, None while there is none.
     """
     table = SnapshotTable(spark, path)
     applied = set(table.applied_batches())
@@ -157,30 +169,36 @@ def replay_batches(
     pending = [b for b in pending if b.batch_id in present][:most]
     if not pending:
         return table
-    rows = feed.where(c("batch_id").isin([b.batch_id for b in pending]))
-    net_all = table.stage(latest_per_key(rows, keys, order_by, group_by=["batch_id"]), "net", ["batch_id"], keys)
-    set_aside_all = table.stage(null_keys(rows, keys).withColumn("reason", F.lit("null_key")), "null-keys",
-                                ["batch_id"])
-    with_null_keys = {r[0] for r in set_aside_all.select("batch_id").distinct().collect()}
-    with_keys = {r[0] for r in net_all.select("batch_id").distinct().collect()}
-    for batch in pending:
-        current = table.read() if table.exists() else base
-        net = net_all.where(c("batch_id") == F.lit(batch.batch_id))
-        set_aside = None
-        if batch.batch_id in with_null_keys:
-            set_aside = set_aside_all.where(c("batch_id") == F.lit(batch.batch_id))
-        if batch.batch_id not in with_keys:
-            # Every row had a NULL key: record what was set aside, keep the table.
-            table.commit(None, batch_id=batch.batch_id, as_of=batch.as_of, quarantine=set_aside)
-            continue
-        if current is None:
-            if first_load is None:
-                raise ValueError("no table, no base and no first load given")
-            result = first_load(net, batch)
-        else:
-            result = merge_step(current, net, batch)
-        table.commit(result, batch_id=batch.batch_id, as_of=batch.as_of, quarantine=set_aside)
-    table.drop_staged()
+    try:
+        rows = feed.where(c("batch_id").isin([b.batch_id for b in pending]))
+        net_all = table.stage(latest_per_key(rows, keys, order_by, group_by=["batch_id"]), "net", ["batch_id"], keys)
+        set_aside_all = table.stage(null_keys(rows, keys).withColumn("reason", F.lit("null_key")), "null-keys",
+                                    ["batch_id"])
+        with_null_keys = {r[0] for r in set_aside_all.select("batch_id").distinct().collect()}
+        with_keys = {r[0] for r in net_all.select("batch_id").distinct().collect()}
+        for batch in pending:
+            archive = None
+            if closed is None or not table.exists():
+                current = table.read() if table.exists() else base
+            else:
+                current, archive = table.read_parts()
+            net = net_all.where(c("batch_id") == F.lit(batch.batch_id))
+            set_aside = None
+            if batch.batch_id in with_null_keys:
+                set_aside = set_aside_all.where(c("batch_id") == F.lit(batch.batch_id))
+            if batch.batch_id not in with_keys:
+                # Every row had a NULL key: record what was set aside, keep the table.
+                table.commit(None, batch_id=batch.batch_id, as_of=batch.as_of, quarantine=set_aside)
+                continue
+            if current is None:
+                if first_load is None:
+                    raise ValueError("no table, no base and no first load given")
+                result = first_load(net, batch)
+            else:
+                result = merge_step(current, net, batch, *([] if closed is None else [archive]))
+            table.commit(result, batch_id=batch.batch_id, as_of=batch.as_of, quarantine=set_aside, closed=closed)
+    finally:
+        table.drop_staged()
     return table
 
 

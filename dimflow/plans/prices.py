@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import c, parse_strict_timestamp
+from ..functions import c, is_true, parse_strict_timestamp
 from ..operators import checks, scd
 from ..operators.stamps import current_rows
 from ..sources import schemas
@@ -83,7 +83,7 @@ def import_history(spark: SparkSession, rows: DataFrame, path: str, *, on_bad_bo
             raise BadValidityBounds(f"rows with bad validity bounds, e.g. {[r.asDict() for r in sample]}")
         bad = None
     table = SnapshotTable(spark, path)
-    table.commit(good, quarantine=bad, note="import")
+    table.commit(good, quarantine=bad, note="import", closed=~is_true(c("is_current")))
     return table
 
 
@@ -102,12 +102,12 @@ def store_price_history_replay(spark: SparkSession, data_dir: str, path: str | N
     if not table.exists():
         _import(spark, data_dir, table.path)
 
-    def step(current, net, batch):
+    def step(current, net, batch, archive):
         return scd.scd2(current, net, KEY, TRACKED, as_of=batch.as_of, mode="history")
 
     replayed = replay_batches(spark, table.path, feed=price_feed(spark, data_dir),
                               batches=price_batches(spark, data_dir), keys=KEY, merge_step=step,
-                              required=KEY + TRACKED)
+                              required=KEY + TRACKED, closed=~is_true(c("is_current")))
     return replayed.read()
 
 

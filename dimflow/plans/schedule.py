@@ -13,9 +13,10 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import is_true
 from ..operators import scd
 from ..operators.stamps import Audit, current_rows
 from ..sources import schemas
@@ -35,6 +36,8 @@ class Dimension:
     base: Callable[[], DataFrame | None]
     # Rows that the first load leaves out, for the table's quarantine.
     set_aside: Callable[[], DataFrame] | None = None
+    # Rows that no later batch can change, kept in the table's archive.
+    closed: Column | None = None
 
 
 def _dimensions(spark: SparkSession, data_dir: str) -> list[Dimension]:
@@ -44,6 +47,8 @@ def _dimensions(spark: SparkSession, data_dir: str) -> list[Dimension]:
     def actor(b):
         return F.lit(b.actor).cast("string")
 
+    versions = ~is_true(F.col("is_current"))
+
     def prices_start():
         return split_history(read_named(spark, data_dir, "store_price"))[0]
 
@@ -52,17 +57,17 @@ def _dimensions(spark: SparkSession, data_dir: str) -> list[Dimension]:
                   lambda t, n, b: scd.scd1(t, n, a_key, a_tracked, as_of=b.as_of, audit=Audit()),
                   lambda: read_named(spark, data_dir, "account_dim")),
         Dimension("account_history", "account", a_key, a_key + a_tracked,
-                  lambda t, n, b: scd.scd2(t, n, a_key, a_tracked, as_of=b.as_of, mode="history",
+                  lambda t, n, b, archive: scd.scd2(t, n, a_key, a_tracked, as_of=b.as_of, mode="history",
                                                   audit=Audit(), actor=actor(b)),
-                  lambda: read_named(spark, data_dir, "account_history")),
+                  lambda: read_named(spark, data_dir, "account_history"), closed=versions),
         Dimension("account_prev", "account", a_key, a_key + schemas.ACCOUNT_PREV_TRACKED,
                   lambda t, n, b: scd.scd3(t, n, a_key, schemas.ACCOUNT_PREV_TRACKED,
                                                   schemas.ACCOUNT_PREV_COLUMNS, mode="per_column", as_of=b.as_of,
                                                   audit=Audit()),
                   lambda: read_named(spark, data_dir, "account_prev")),
         Dimension("store_price_history", "store_price", p_key, p_key + p_tracked,
-                  lambda t, n, b: scd.scd2(t, n, p_key, p_tracked, as_of=b.as_of, mode="history"),
-                  prices_start, lambda: split_history(read_named(spark, data_dir, "store_price"))[1]),
+                  lambda t, n, b, archive: scd.scd2(t, n, p_key, p_tracked, as_of=b.as_of, mode="history"),
+                  prices_start, lambda: split_history(read_named(spark, data_dir, "store_price"))[1], versions),
         Dimension("store_price_list", "store_price", p_key, p_key + p_tracked,
                   lambda t, n, b: scd.scd1(t, n, p_key, p_tracked),
                   lambda: current_rows(prices_start()).select(*LIST_COLUMNS)),
@@ -96,7 +101,7 @@ def run_schedule(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
             table.commit(None, quarantine=bad, note="rows with bad validity bounds")
         replay_batches(spark, path, feed=feeds[d.target], batches=[b for b in batches if b.target == d.target],
                        keys=d.keys, merge_step=d.step, base=None if table.exists() else d.base(),
-                       required=d.required)
+                       required=d.required, closed=d.closed)
 
     with ThreadPoolExecutor(max_workers=len(dims)) as pool:
         for done in [pool.submit(run, d) for d in dims]:

@@ -8,6 +8,10 @@ old or the new version, never a mix, and a snapshot left behind by a failed job
 is simply never named. The log also records which batch produced each version,
 which lets a replay resume after a stop without applying a batch twice.
 
+A version may consist of several folders: one with the rows that later merges can
+change, and an archive of closed rows, to which each version adds only those that
+it closed itself. A table may also begin with a folder that is there already.
+
 This is a naming convention over Spark's own writer, not a storage engine:
 there is no in-place update, no file-level rewrite and one writer per table.
 """
@@ -18,14 +22,19 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions import c, is_true
 
-from ..functions import c
+#: What a merge can do to a row.
+ACTIONS = ("insert", "update", "unchanged", "target_only")
 
+_CLOSED = "__closed"
 _LOG = "_commits"
 _LOG_SCHEMA = (
     "version int, data string, batch_id bigint, as_of timestamp, row_count bigint, "
-    "quarantine string, note string, committed_at timestamp"
+    "quarantine string, note string, committed_at timestamp, archive array<string>, counts map<string,bigint>"
 )
 
 
@@ -85,7 +94,13 @@ class SnapshotTable:
         if not log:
             raise FileNotFoundError(f"no table at {self.path}")
         entry = log[-1] if version is None else next(r for r in log if r.version == version)
-        return self.spark.read.parquet(entry.data)
+        return self.spark.read.parquet(entry.data, *(entry.archive or []))
+
+    def read_parts(self) -> tuple[DataFrame, DataFrame | None]:
+        """The latest version's rows that a merge may change, and its archive, or None if it has none."""
+        entry = self.latest()
+        archive = self.spark.read.parquet(*entry.archive) if entry.archive else None
+        return self.spark.read.parquet(entry.data), archive
 
     def applied_batches(self) -> list[int]:
         return [r.batch_id for r in self.commits() if r.batch_id is not None]
@@ -136,28 +151,67 @@ class SnapshotTable:
         as_of: _dt.datetime | None = None,
         quarantine: DataFrame | None = None,
         note: str | None = None,
+        closed: Column | None = None,
+        count_by: str | None = None,
     ) -> int:
         """Write ``df`` as the next version (and ``quarantine`` beside it), then
-        append the commit row that makes both visible. Returns the version."""
+        append the commit row that makes both visible. Returns the version.
+
+        With ``closed``, ``df`` stands for the rows of :meth:`read_parts` that may
+        change: those that now are closed join the archive, which is kept.
+        ``count_by`` names a column of :data:`ACTIONS`, which are counted as the rows
+        are written; the counts go to the log, and the column is not stored.
+        """
         log = self.commits()
         self._check_location(log)
         version = (log[-1].version if log else 0) + 1
         tag = uuid.uuid4().hex[:12]
-        data = None
-        rows = None
+        data = rows = archive = counts = None
         if df is not None:
             data = f"{self.path}/v{version:08d}-{tag}"
-            df.write.mode("errorifexists").parquet(data)
+            if count_by:
+                counts = Observation()
+                df = df.observe(counts, *[F.count_if(c(count_by) == a).alias(a) for a in ACTIONS]).drop(count_by)
+            if closed is None:
+                df.write.mode("errorifexists").parquet(data)
+            else:
+                data, archive = self._write_parts(df, data, closed)
             # Parquet footers hold row counts, so this reads no row data.
-            rows = self.spark.read.parquet(data).count()
+            rows = self.spark.read.parquet(data, *(archive or [])).count()
         qpath = None
         if quarantine is not None:
             qpath = f"{self.path}/_quarantine/q{version:08d}-{tag}"
             quarantine.write.mode("errorifexists").parquet(qpath)
-        values = (version, data, batch_id, as_of, rows, qpath, note, _dt.datetime.now(_dt.timezone.utc))
+        self._log(version, data, batch_id, as_of, rows, qpath, note, archive, counts and counts.get)
+        return version
+
+    def _log(self, version, data, batch_id, as_of, rows, quarantine, note, archive=None, counts=None) -> None:
+        now = _dt.datetime.now(_dt.timezone.utc)
+        values = (version, data, batch_id, as_of, rows, quarantine, note, now, archive, counts)
         entry = self.spark.createDataFrame([values], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/{_LOG}")
-        return version
+
+    def _write_parts(self, df: DataFrame, folder: str, closed: Column) -> tuple[str, list[str]]:
+        """Write open and closed rows to folders of their own; returns the first and the whole archive."""
+        last = self.latest()
+        archive = list(last.archive or []) if last else []
+        df.withColumn(_CLOSED, is_true(closed)).write.mode("errorifexists").partitionBy(_CLOSED).parquet(folder)
+        written = self.spark.read.schema(f"{_CLOSED} boolean").parquet(folder).distinct().collect()
+        kinds = {r[0] for r in written}
+        if True in kinds:
+            archive.append(f"{folder}/{_CLOSED}=true")
+        if False in kinds:
+            return f"{folder}/{_CLOSED}=false", archive
+        df.limit(0).write.mode("errorifexists").parquet(f"{folder}-open")
+        return f"{folder}-open", archive
+
+    def adopt(self, data: str) -> None:
+        """Begin the table with a Parquet folder or file that exists already, which is read but never changed."""
+        log = self.commits()
+        if log:
+            raise TableLocationError(f"{self.path} holds a table already")
+        self._check_location(log)
+        self._log(1, data, None, None, self.spark.read.parquet(data).count(), None, "adopted")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dimflow.operators import fold, net, scd
 from dimflow.operators.stamps import Audit
 from dimflow.plans import accounts
-from dimflow.plans.apply import replay_batches
+from dimflow.plans.apply import apply_scd, replay_batches
 from dimflow.sources.feeds import Batch, ordered_batches
 from dimflow.sources.tables import SnapshotTable, read_table
 
@@ -117,3 +117,30 @@ def test_backfills_equal_replays(spark, data_root):
                                (accounts.scd3_backfill, accounts.scd3_replay_per_column)):
         a, b = spark_rows(one_pass(spark, d)), spark_rows(stepwise(spark, d))
         assert a == b, diff(a, b)
+
+
+def test_a_replay_writes_each_closed_row_once(spark, data_root, tmp_path):
+    path = str(tmp_path / "history")
+    result = accounts.scd2_replay_history(spark, f"{data_root}/odd", path)
+    archived = [str(p) for p in (tmp_path / "history").glob("v*/__closed=true")]
+    closed = result.where("not coalesce(is_current, false)")
+    assert len(archived) > 1 and spark.read.parquet(*archived).count() == closed.count()
+    assert SnapshotTable(spark, path).latest().row_count == result.count()
+
+
+def test_a_merge_counts_what_it_does_while_it_writes(spark, tmp_path):
+    start = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c"), (4, "d")], "id int, v string")
+    batch = spark.createDataFrame([(1, "a"), (2, "x"), (3, "y")], "id int, v string")
+    wanted = {
+        1: {"insert": 1, "update": 3, "unchanged": 0, "target_only": 2},
+        2: {"insert": 2, "update": 2, "unchanged": 1, "target_only": 2},
+        3: {"insert": 1, "update": 2, "unchanged": 1, "target_only": 2},
+    }
+    for kind, counts in wanted.items():
+        table = SnapshotTable(spark, str(tmp_path / f"t{kind}"))
+        first = start if kind != 2 else start.selectExpr("*", "timestamp'2020-01-01' effective_date", "cast(null as timestamp) end_date", "true is_current")
+        first.write.parquet(str(tmp_path / f"stored{kind}"))
+        table.adopt(str(tmp_path / f"stored{kind}"))
+        merged = apply_scd(spark, batch, table.path, ["id"], kind, update_columns=["v"], prev_value_columns=["v"] if kind == 3 else None)
+        assert table.latest().counts == counts and table.latest().row_count == merged.count()
+        assert merged.columns == first.columns + (["prev_v"] if kind == 3 else [])
