@@ -17,12 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .columns import stored
+from .columns import Scratch, stored
 from .components import components
-from .words import Words, blocks, mix
+from .words import Words, blocks, mix, text_buffer
 
 HASHES = 128
 ORDERS = 16
@@ -45,32 +45,49 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return value, np.searchsorted(row, np.arange(len(texts) + 1))
 
 
-def signatures(docs: DataFrame, width: int, turn: int = 0) -> DataFrame:
-    """Per document (doc_id, text): set size, two hashes of the whole set, and the signature; each turn has its own hashes."""
+def signed(value: np.ndarray, at: np.ndarray, turn: int) -> pa.Array:
+    """The signature of each set; each turn has its own hash functions."""
     keys = mix(np.arange(2 * HASHES, dtype=np.uint64) + np.uint64((turn + 1) << 32))
+    size = np.diff(at)
+    filled, least = at[:-1][size > 0], np.zeros((len(size), HASHES), np.uint8)
+    for k in range(HASHES if len(value) else 0):
+        smallest = np.minimum.reduceat((value ^ keys[2 * k]) * (keys[2 * k + 1] | np.uint64(1)), filled)
+        least[size > 0, k] = mix(smallest) & np.uint64(255)
+    return pa.array([x.tobytes() for x in least], pa.binary())
+
+
+def signatures(docs: DataFrame, width: int) -> DataFrame:
+    """Per document (doc_id, text): set size, two hashes of the whole set, and the signature."""
+    keys = mix(np.arange(2, dtype=np.uint64))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in blocks(batch, "text"):
                 value, at = shingle_sets(rows.column(1), width)
                 size = np.diff(at)
-                filled = at[:-1][size > 0]
-                sums = [np.zeros(len(size), np.uint64) for _ in range(2)]
-                least = np.zeros((len(size), HASHES), np.uint8)
-                if len(value):
-                    for k in range(2):
-                        sums[k][size > 0] = np.add.reduceat(mix(value + keys[k]), filled)
-                    for k in range(HASHES):
-                        smallest = np.minimum.reduceat((value ^ keys[2 * k]) * (keys[2 * k + 1] | np.uint64(1)), filled)
-                        least[size > 0, k] = mix(smallest) & np.uint64(255)
+                sums = [np.zeros(len(size), np.uint64) for _ in keys]
+                for sum_, key in zip(sums, keys if len(value) else ()):
+                    sum_[size > 0] = np.add.reduceat(mix(value + key), at[:-1][size > 0])
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(size), *(pa.array(s.view(np.int64)) for s in sums), pa.array([x.tobytes() for x in least], pa.binary())],
+                    [rows.column(0), pa.array(size), *(pa.array(x.view(np.int64)) for x in sums), signed(value, at, 0)],
                     ["doc_id", "n_shingles", "set_a", "set_b", "signature"],
                 )
 
     return docs.mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, signature binary")
 
 
+def signed_again(sets: DataFrame, turn: int) -> DataFrame:
+    """New signatures of stored shingle sets."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in blocks(batch, "shingles"):
+                data, at = text_buffer(rows.column(1))
+                yield pa.RecordBatch.from_arrays([signed(data.copy().view(np.uint64), at // 8, turn), rows.column(0)], ["signature", "doc_id"])
+
+    return sets.select("doc_id", "shingles").mapInArrow(sign, "signature binary, doc_id bigint")
+
+
 def neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b) of near rows in a sorted partition of (turn, signature, doc_id), with their equal bytes.
 
@@ -138,8 +155,8 @@ def candidates(signed: DataFrame, least: float) -> DataFrame:
     return found.union(borders).where("a is not null").select("a", "b", "equal").distinct()
 
 
-def full_sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """The shingle sets of the documents in pairs."""
+def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """The shingle sets of the documents with some ids."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,10 +165,9 @@ def full_sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
                 shingles = [value[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(shingles, pa.binary())], ["doc_id", "shingles"])
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # The ids grow with the documents, so this join is a shuffle at every size.
-    chosen = docs.join(involved.hint("merge"), "doc_id", "left_semi").select("doc_id", "text")
-    return stored(chosen.mapInArrow(sets, "doc_id bigint, shingles binary"))
+    chosen = docs.join(ids.distinct().hint("merge"), "doc_id", "left_semi").select("doc_id", "text")
+    return chosen.mapInArrow(sets, "doc_id bigint, shingles binary")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -169,7 +185,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     first = pairs.select("a", "b").join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
     second = first.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-    return stored(second.where(similar("x", "y")).select("a", "b").distinct())
+    return second.where(similar("x", "y")).select("a", "b").distinct()
 
 
 def apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
@@ -181,39 +197,46 @@ def apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
     return pairs.where("of_a <> of_b").select("a", "b", "equal")
 
 
-def linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs that are similar enough, as many as connect all that are.
+def linked(sets: DataFrame, pairs: DataFrame, links: DataFrame | None, percent: int, scratch: Scratch) -> DataFrame:
+    """The links with further pairs that are similar enough, as many as connect all that are.
 
-    Each document is first tried with its closest partner and with the smallest
-    id that looks similar enough, which joins most of a crowd. Of the other
-    pairs only those between different components can still change anything,
-    and all of these are checked.
+    In the first round each document is tried with its closest partner and with the
+    smallest id that looks similar enough, which joins most of a crowd. Then pairs
+    within a component are dropped, and each document is tried with its next few
+    partners, four times as many each round, until no pair is left.
     """
-    sets = full_sets(docs, pairs, width)
     likely = F.min(F.when(F.col("equal") >= percent / 100 * HASHES, F.col("a")))
     picked = pairs.groupBy("b").agg(likely.alias("smallest"), F.max_by("a", F.struct("equal", "a")).alias("closest"))
     tried = picked.select("b", F.explode(F.array_distinct(F.array("smallest", "closest"))).alias("a")).where("a is not null")
-    links = confirmed(tried, sets, percent)
-    return links.union(confirmed(apart(pairs, links), sets, percent))
-
-
-def all_linked(docs: DataFrame, signed: DataFrame, width: int, percent: int) -> DataFrame:
+    few = 4
+    while True:
+        new = confirmed(tried, sets, percent)
+        links = scratch.keep(new if links is None else links.unionByName(new))
+        pairs = scratch.keep(apart(pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti"), links))
+        if pairs.isEmpty():
+            return links
+        place = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("equal"), "a"))
+        tried = scratch.keep(pairs.withColumn("place", place).where(F.col("place") <= few).select("a", "b"))
+        few *= 4
+
+
+def all_linked(docs: DataFrame, signatures: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
     """Components of all documents that are similar enough, crowds searched until a round links nothing more."""
     least = percent / 100 - MARGIN
-    found = stored(candidates(signed, least))
-    links = linked(docs, found.where("a < b"), width, percent)
-    deep = found.where("a = b").groupBy(F.col("a").alias("doc_id")).count().where(F.col("count") > CROWDED)
-    crowd = stored(docs.join(deep.hint("merge"), "doc_id", "left_semi"))
-    turn = 0
-    more = not crowd.isEmpty()
-    while more:
-        turn += 1
-        pairs = stored(apart(candidates(signatures(crowd, width, turn).select("signature", "doc_id"), least).where("a < b"), links))
-        more = not pairs.isEmpty()
-        if more:
-            new = linked(docs, pairs, width, percent)
-            more = not new.isEmpty()
-            links = links.union(new)
+    found = scratch.keep(candidates(signatures, least))
+    deep = found.where("a = b").groupBy(F.col("a").alias("doc_id")).count().where(F.col("count") > CROWDED).select("doc_id", F.lit(True).alias("crowded"))
+    ids = found.where("a < b").select(F.explode(F.array("a", "b")).alias("doc_id")).union(deep.select("doc_id"))
+    # The texts are shuffled once; all later steps read these sets.
+    sets = scratch.keep(full_sets(docs, ids, width))
+    links = linked(sets, found.where("a < b"), None, percent, scratch)
+    crowd = scratch.keep(sets.join(deep, "doc_id", "left_semi"))
+    turn, before = 0, -1
+    while not crowd.isEmpty() and before < (now := links.count()):
+        turn, before = turn + 1, now
+        new = scratch.keep(apart(candidates(signed_again(crowd, turn), least).where("a < b"), links))
+        if new.isEmpty():
+            break
+        links = linked(crowd, new, links, percent, scratch)
     return components(links)
 
 
@@ -228,13 +251,15 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     an id is kept with a null component. Other columns are not read.
     """
     docs = docs.select(F.col(f"`{key}`").cast("bigint").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
-    signed = stored(signatures(docs, width))
-    usable = signed.where("doc_id is not null and n_shingles > 0")
-    # Equal sets count as one document from here on, under their smallest id.
-    same = ["set_a", "set_b", "n_shingles"]
-    groups = stored(usable.groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.first("signature").alias("signature")))
-    named = groups.join(all_linked(docs, groups.select("doc_id", "signature"), width, percent), "doc_id", "left").select(*same, "last", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
-    # Only sets with several documents or links need a look-up.
-    shared = named.where("last > doc_id or component_id < doc_id").select(*same, "component_id")
-    own = F.coalesce("component_id", "doc_id")
-    return signed.join(shared, same, "left").select("doc_id", "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("doc_id")).alias("kept"))
+    with Scratch(docs.sparkSession) as scratch:
+        signed = scratch.keep(signatures(docs, width))
+        usable = signed.where("doc_id is not null and n_shingles > 0")
+        # Equal sets count as one document from here on, under their smallest id.
+        same = ["set_a", "set_b", "n_shingles"]
+        groups = scratch.keep(usable.groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.first("signature").alias("signature")))
+        joined = all_linked(docs, groups.select("doc_id", "signature"), width, percent, scratch)
+        named = groups.join(joined, "doc_id", "left").select(*same, "last", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+        # Only sets with several documents or links need a look-up.
+        shared = named.where("last > doc_id or component_id < doc_id").select(*same, "component_id")
+        own = F.coalesce("component_id", "doc_id")
+        return stored(signed.join(shared, same, "left").select("doc_id", "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("doc_id")).alias("kept")))
