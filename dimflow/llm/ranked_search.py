@@ -27,6 +27,8 @@ from .words import blocks
 FOLD = bytes(c if c > 127 or chr(c).isalnum() and not 65 <= c <= 90 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 #: Bytes of query text that are searched for at once, and impacts in a bucket.
 QUERY_BYTES, BUCKET = 8 << 20, 4 << 20
+#: How many of the longest vectors set the score that others must reach.
+HEAD = 2048
 #: Terms of a query that are summed before documents are ruled out.
 FIRST = 8
 
@@ -156,14 +158,15 @@ def search_block(docs: DataFrame, queries: Queries, k: int, key: str, text: str,
     weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * int(n) + 1))) for n in df], np.int64)
     vectors = scratch.keep(impacts(counted, weights, n_docs, max(1, n_terms)))
     kinds, longest = "query bigint, doc_id bigint, score bigint", F.col("length").desc()
+    best = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
+    place = F.row_number().over(best)
     # What the longest vectors of all reach, every partition must reach.
-    head = vectors.orderBy(longest).limit(2048).coalesce(1).sortWithinPartitions(longest)
-    start = head.mapInArrow(search_partition(queries, k, [0] * len(queries.keys)), kinds).groupBy("query").agg(F.count("*"), F.min("score")).collect()
+    cut = vectors.select("length").orderBy(longest).limit(HEAD).agg(F.min("length")).first()[0] or 0.0
+    head = vectors.where(F.col("length") >= cut).mapInArrow(search_partition(queries, k, [0] * len(queries.keys)), kinds)
     least = [0] * len(queries.keys)
-    for query, found, score in start:
-        least[query] = score if found == k else 0
+    for query, score in head.withColumn("rank", place).where(F.col("rank") == k).select("query", "score").collect():
+        least[query] = score
     found = vectors.sortWithinPartitions(longest).mapInArrow(search_partition(queries, k, least), kinds)
-    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
     return found.withColumn("rank", place).where(F.col("rank") <= k)
 
 
