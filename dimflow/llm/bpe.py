@@ -54,7 +54,7 @@ class MergeTable:
         pair = left, right
         known = self.known.get(pair)
         if known is None:
-            if len(self.known) > 500_000:
+            if len(self.known) > 250_000:
                 self.known.clear()
             known = self.known[pair] = self._survive(left, right, float("inf"))
         return known

@@ -6,6 +6,7 @@ import base64
 import os
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from hashlib import sha256
 
 import pyarrow as pa
 import regex
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .bpe import MergeTable, extend, follow
-from .columns import Remembered, map_texts
+from .columns import Recent, map_texts
 
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,7 +33,7 @@ class ByteTokens:
         self.decimal = {i: str(i) for i in self.bytes}
         self.table = MergeTable(self.ids)
         self.pieces = regex.compile(split).findall
-        self.known = Remembered(lambda piece: self.encode_pieces([piece])[piece])
+        self.known = Recent(lambda piece: self.encode_pieces([piece])[piece])
 
     def encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
         """Ids of different pieces; in order, each goes on from what it shares with the one before."""
@@ -55,7 +56,7 @@ class ByteTokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.pieces(text) for text in texts]
-        self.known.update(self.encode_pieces(self.known.missing(set().union(*split))))
+        self.known.learn(self.encode_pieces(self.known.unknown(set().union(*split))))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: bytes) -> bytes:
@@ -94,6 +95,25 @@ def encode_column(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
     return map_texts(docs, text, add, f"`{ids}` binary")
 
 
+def round_trip(docs: DataFrame, vocabulary: str, text: str = "text", split: str = SPLIT) -> DataFrame:
+    """Encode each text and decode its ids again, in one pass.
+
+    Adds the number of ids, the SHA-256 of them as decimal numbers joined by a space,
+    and that of the decoded bytes: ``n_tokens``, ``ids_sha256``, ``decoded_sha256``.
+    A null text is empty; columns of these names are replaced.
+    """
+    data = read_vocabulary(vocabulary)
+
+    def add(texts: pa.Array) -> list[pa.Array]:
+        tokens = _tokens(data, split)
+        rows = []
+        for ids in tokens.encode(texts.fill_null("").to_pylist()):
+            rows.append((len(ids) // 4, sha256(tokens.decimals(ids).encode()).hexdigest(), sha256(tokens.decode(ids)).hexdigest()))
+        return [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.string(), pa.string()))]
+
+    return map_texts(docs, text, add, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+
+
 def decode(ids: Column, vocabulary: str) -> Column:
     """The bytes that packed token ids stand for; null for null."""
     return _each(ids, vocabulary, ByteTokens.decode, "binary")

@@ -37,6 +37,46 @@ class Remembered(dict):
         return new
 
 
+#: What Python needs for an entry of a dictionary of short byte strings, besides their characters.
+ENTRY = 170
+
+
+class Recent(dict):
+    """A function's results for short strings, the most recently used ones, in about so many bytes.
+
+    Results are kept in two generations. When the younger one has filled half of the
+    room, it becomes the older one, and what was only in that is forgotten. A caller
+    must ask for ``unknown`` keys now and then, since only this makes room.
+    """
+
+    def __init__(self, function: Callable, most: int = 128 << 20):
+        self.function, self.room, self.used, self.older = function, most // 2, 0, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        if len(key) <= 64:
+            self[key] = value
+            self.used += ENTRY + len(key) + len(value)
+        return value
+
+    def learn(self, found: dict) -> None:
+        """Add results that are known already."""
+        self.update(found)
+        self.used += ENTRY * len(found) + sum(map(len, found)) + sum(map(len, found.values()))
+
+    def unknown(self, keys: set) -> list:
+        """Those of some keys that have no result yet; the others are in use again."""
+        if self.used > self.room:
+            self.older, self.used = dict(self), 0
+            self.clear()
+        new = [key for key in keys if key not in self]
+        older = self.older
+        self.learn({key: older[key] for key in new if key in older})
+        return [key for key in new if key not in older]
+
+
 def map_texts(df: DataFrame, text: str, add: Callable[[pa.Array], list[pa.Array]], new: str) -> DataFrame:
     """The table with the columns of the DDL ``new``, which ``add`` computes for some texts at a time.
 

@@ -57,14 +57,8 @@ def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE of every document and back: token count and digests of the ids and of the decoded bytes."""
-    path = byte_tokens.default_vocabulary()
-    ids = byte_tokens.encode_column(table(spark, folder, "documents").select("doc_id", "text"), path)
-    return ids.select(
-        "doc_id",
-        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2(byte_tokens.decimals(F.col("ids"), path), 256).alias("ids_sha256"),
-        F.sha2(byte_tokens.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
-    )
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return byte_tokens.round_trip(docs, byte_tokens.default_vocabulary()).drop("text")
 
 
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
