@@ -9,6 +9,7 @@ the sequence length. Only the last sequence can be short.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,9 +21,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .byte_tokens import read_vocabulary
-from .columns import Remembered, stored
+from .columns import Recent, stored
 from .words import blocks
 
+#: A character put between words of symbols that are encoded together. Words that have it are encoded alone.
+MARK = b"~"
+BETWEEN = b" ~ "
+#: How byte-level vocabularies spell bytes that are no visible Latin-1 character: from U+0100 on, in their order.
+HIDDEN = [b for b in range(256) if b < 0x21 or 0x7E < b < 0xA1 or b == 0xAD]
+SPELLED = {b: 0x100 + i for i, b in enumerate(HIDDEN)}
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -35,13 +42,14 @@ class WordIds:
 
     def __init__(self, tokenizer: bytes):
         self.tokenizer = tokenizers.Tokenizer.from_buffer(tokenizer)
-        self.known = Remembered(self.ids)
+        self.known = Recent(self.ids)
         if self.tokenizer.encode("A b, c", add_special_tokens=False).ids != self.tokenizer.encode("a", add_special_tokens=False).ids + self.tokenizer.encode("b , c", add_special_tokens=False).ids:
             raise ValueError("the tokenizer encodes a word differently within a text")
-        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        #: Which ids end a word.
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        mark = self.all_ids(MARK)
+        #: The id of a mark that stands alone, if it is a single one.
+        self.mark = int(mark[0]) if len(mark) == 1 else None
+        #: Whether the model can be asked for a word of small letters without what surrounds it.
+        self.direct = all(self.letters(w) == self.all_ids(w).tobytes() for w in map(str.encode, ("a", "straße", "rétentions", "ıœº")))
 
     def ids(self, text: bytes) -> bytes:
         """Ids of one word; a letter before a full stop or comma ends a piece, and letters count in lower case."""
@@ -49,24 +57,38 @@ class WordIds:
             return self.known[text[:-1]] + self.known[text[-1:]]
         if text.isalpha() and not text.islower():
             return self.known[text.lower()]
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-
-    def learn(self, words: set[bytes], together: int = 200) -> None:
-        """Encode words of letters many at a time; all others are encoded when they are looked up."""
-        bare = {w[:-1] if w[-1:] in (b".", b",") else w for w in words}
-        bare = {w.lower() if w.isalpha() else w for w in bare if len(w) <= 64}
-        plain = [w for w in bare if w not in self.known and w.decode().isalpha()]
-        for at in range(0, len(plain), together):
-            part = plain[at : at + together]
-            ids = np.array(self.tokenizer.encode(b" ".join(part).decode(), add_special_tokens=False).ids, "<u4")
-            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            if len(ends) == len(part):  # each word has one end at least, so now each has exactly one
+        return self.all_ids(text).tobytes()
+
+    def learn(self, words: list[bytes], together: int = 200) -> None:
+        """Encode new words: those of small Latin letters by the model itself, others many at a time.
+
+        Capitals and full stops are left to :meth:`ids`.
+        """
+        bare = {w[:-1] if w[-1:] in (b".", b",") and w[-2:-1].isalnum() else w for w in words}
+        bare = self.known.unknown({w.lower() if w.isalpha() else w for w in bare if len(w) <= 64})
+        # Letters before U+0250 have no further normal form.
+        small = {w for w in bare if self.direct and (w.isalpha() or (t := w.decode()).isalpha() and t.islower() and max(t) < "\u0250")}
+        self.known.learn({w: self.letters(w) for w in small})
+        other = [w for w in bare if w not in small and MARK not in w]
+        for at in range(0, len(other) if self.mark is not None else 0, together):
+            part = other[at : at + together]
+            ids = self.all_ids(BETWEEN.join([*part, b""]))
+            ends = (4 * np.flatnonzero(ids == self.mark)).tolist()
+            if len(ends) == len(part):
                 data = ids.tobytes()
-                self.known.update((w, data[a:b]) for w, a, b in zip(part, [0, *ends], ends))
+                self.known.learn({w: data[a:b] for w, a, b in zip(part, [0, *(e + 4 for e in ends)], ends)})
+
+    def letters(self, word: bytes) -> bytes:
+        """Ids of one word of small letters, whose bytes the vocabulary spells as characters of their own."""
+        text = word.decode("latin-1")
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(text if word.isascii() else text.translate(SPELLED))]).tobytes()
+
+    def all_ids(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.encode().split() for text in texts]  # bytes split at ASCII white space only
-        self.learn(self.known.missing(set().union(*split)))
+        self.learn(self.known.unknown(set().union(*split)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
