@@ -203,12 +203,12 @@ def linked(sets: DataFrame, pairs: DataFrame, links: DataFrame | None, percent:
     In the first round each document is tried with its closest partner and with the
     smallest id that looks similar enough, which joins most of a crowd. Then pairs
     within a component are dropped, and each document is tried with its next few
-    partners, four times as many each round, until no pair is left.
+    partners, 32 at first and ever more, until no pair is left.
     """
     likely = F.min(F.when(F.col("equal") >= percent / 100 * HASHES, F.col("a")))
     picked = pairs.groupBy("b").agg(likely.alias("smallest"), F.max_by("a", F.struct("equal", "a")).alias("closest"))
     tried = picked.select("b", F.explode(F.array_distinct(F.array("smallest", "closest"))).alias("a")).where("a is not null")
-    few = 4
+    few = 32
     while True:
         new = confirmed(tried, sets, percent)
         links = scratch.keep(new if links is None else links.unionByName(new))
@@ -217,7 +217,7 @@ def linked(sets: DataFrame, pairs: DataFrame, links: DataFrame | None, percent:
             return links
         place = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("equal"), "a"))
         tried = scratch.keep(pairs.withColumn("place", place).where(F.col("place") <= few).select("a", "b"))
-        few *= 4
+        few *= 32
 
 
 def all_linked(docs: DataFrame, signatures: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
