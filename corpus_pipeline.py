@@ -29,35 +29,39 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     model = language.fit(docs)
     if not model.languages:
         return docs
-    known = docs.withColumn("found", language.identify(F.col("text"), model)).where(F.col("lang").isNotNull() | (F.col("found.score") >= 0.5))
-    return known.withColumn("lang", F.coalesce("lang", "found.lang")).select(docs.columns)
+    known = docs.withColumn("__found", language.identify(F.col("text"), model)).where(F.col("lang").isNotNull() | (F.col("__found.score") >= 0.5))
+    return known.withColumn("lang", F.coalesce("lang", "__found.lang")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of copies that share 80% of their shingles, and one of each repeated row."""
-    # An id may come with several texts, so rows are grouped by id and text.
-    rows = docs.withColumn("row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
-    found = near_duplicates.group_near_duplicates(rows, key="row", percent=80).groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("component"))
-    ids = rows.groupBy("row").agg(F.min("doc_id").alias("id"))
-    first = found.join(ids, "row").groupBy("component").agg(F.min(F.struct("id", "row")).alias("first")).select("first.row", F.lit(True).alias("kept_row"))
-    kept = rows.join(first, "row", "left").where("kept_row or doc_id is null")
-    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Keep the first document of each group of copies that share 80% of their shingles, and one of each repeated row.
+
+    Documents without an id come last; texts without words are copies of none.
+    """
+    # An id may come with several texts, or be missing, so rows are grouped by id and text.
+    rows = docs.withColumn("__row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    found = near_duplicates.group_near_duplicates(rows.select("__row", "text"), key="__row", percent=80)
+    groups = found.groupBy(F.col("doc_id").alias("__row")).agg(F.min("component_id").alias("component"))
+    ids = rows.groupBy("__row").agg(F.min("doc_id").alias("id"))
+    first = groups.join(ids, "__row").groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "__row")).alias("first"))
+    return rows.join(first.select("first.__row"), "__row", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that an earlier document has already."""
-    cut = repeated_passages.remove_repeats(docs)
-    return with_text(cut, F.col("text")).select(docs.columns)
+    """Cut passages that an earlier document has already; a null text stays null, and no row is dropped."""
+    own = {c: f"__{c}" for c in docs.columns if c.lower() in ("n_words", "n_removed")}
+    cut = repeated_passages.remove_repeats(docs.withColumnsRenamed(own)).drop("n_words", "n_removed")
+    return with_text(cut.withColumnsRenamed({new: c for c, new in own.items()}), F.col("text")).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put a mark in place of credentials."""
-    found = docs.withColumn("found", secret_scan.find_secrets(F.col("text")))
-    return with_text(found, secret_scan.redact(F.col("text"), F.col("found"))).select(docs.columns)
+    """Put a mark in place of credentials; a null or empty text stays as it is, and no row is dropped."""
+    found = docs.withColumn("__found", secret_scan.find_secrets(F.col("text")))
+    return with_text(found, secret_scan.redact(F.col("text"), F.col("__found"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize what is left and cut it into sequences of 2048 tokens."""
+    """Tokenize what is left and cut it into sequences of 2048 tokens; a null or empty text gives its end token alone."""
     return packing.pack(docs, packing.default_tokenizer())
 
 
