@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import as_column, c, is_true
+from .skew import heavy_values, salted_join
 from .stamps import Validity
 
 
@@ -37,22 +38,18 @@ def point_in_time(
     """For each distinct ``change_id`` with a key, the versions valid at its ``at``.
 
     An equi-join on the key with the interval test in the join condition, as a
-    left join, so a change with no valid version gets one row of NULLs.
-    Skew on a hot key is left to adaptive execution's skew-join splitting.
+    left join, so a change with no valid version gets one row of NULLs. The
+    changes of a heavy key are dealt over many tasks, each with that key's versions.
     """
     left = changes.where(c(key).isNotNull()).select(c("change_id"), c(key), c(at)).dropDuplicates(["change_id"])
     right = history.where(c(key).isNotNull()).select(
-        c(key).alias("__h_key"),
+        c(key),
         c(validity.effective).alias("__h_eff"),
         c(validity.end).alias("__h_end"),
         *[c(n).alias("__h_" + n) for n in columns],
     )
-    cond = (
-        (c(key) == F.col("__h_key"))
-        & (F.col("__h_eff").isNull() | (F.col("__h_eff") <= c(at)))
-        & (F.col("__h_end").isNull() | (F.col("__h_end") > c(at)))
-    )
-    joined = left.join(right, cond, "left")
+    valid = (F.col("__h_eff").isNull() | (F.col("__h_eff") <= c(at))) & (F.col("__h_end").isNull() | (F.col("__h_end") > c(at)))
+    joined = salted_join(left, right, [key], heavy_values(left, key), "left", valid)
     return joined.select(
         c("change_id"),
         c(key),
@@ -168,5 +165,5 @@ def late_arrivals(feed_with_order: DataFrame, key: str) -> DataFrame:
     bounds = per_batch.select(
         c(key), c("batch_id"), F.max("__max_x").over(earlier).alias("newer_extracted_at")
     ).where(F.col("newer_extracted_at").isNotNull())
-    late = rows.join(bounds, [key, "batch_id"], "inner").where(c("extracted_at") < F.col("newer_extracted_at"))
+    late = salted_join(rows, bounds, [key, "batch_id"], heavy_values(rows, key)).where(c("extracted_at") < F.col("newer_extracted_at"))
     return late.select("change_id", "batch_id", key, "extracted_at", "newer_extracted_at").dropDuplicates(["change_id"])
