@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dimflow import Audit, apply_scd, scd1, scd2, scd3
 from dimflow.operators.checks import KeyViolation
+from dimflow.plans import accounts
 from dimflow.sources.tables import SnapshotTable, TableLocationError
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -153,3 +154,20 @@ def test_empty_change_test_is_an_error_for_types_2_and_3(spark):
     with pytest.raises(ValueError):
         scd3(table(spark, [r + (None,) for r in TARGET], BASE + ", prev_city string"), table(spark), ["id"], [],
              ["city"], mode="row", current=None)
+
+
+def test_type3_with_a_condition_as_text_and_a_named_flag(spark, data_root):
+    d = f"{data_root}/odd"
+    batch = {r.account_id: r for r in accounts.latest_batch(spark, d).collect()}
+    want, known = [], set()
+    for r in accounts.prev(spark, d).collect():
+        row, new = r.asDict(), batch.get(r.account_id)
+        known.add(r.account_id)
+        row["active"] = row.pop("is_current")
+        if new and row["active"] and new.city is not None and r.city is not None and new.city.strip(" ").lower() != r.city.strip(" ").lower():
+            row.update(city=new.city, segment=new.segment, prev_city=r.city, prev_segment=r.segment, updated_at="now")
+        want.append((r.account_id, row["city"], row["segment"], row["prev_city"], row["prev_segment"], row["active"], row["updated_at"] == "now"))
+    want += [(k, b.city, b.segment, b.prev_city, None, True, True) for k, b in batch.items() if k not in known]
+    result = accounts.scd3_custom_condition(spark, d)
+    got = [(r.account_id, r.city, r.segment, r.prev_city, r.prev_segment, r.active, r.updated_at is not None and r.updated_at.year == 2025) for r in result.collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and any(w[-1] for w in want)
