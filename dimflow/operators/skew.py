@@ -55,20 +55,53 @@ def with_neighbour(rows: DataFrame, key: str, time: str, columns: list[str], nam
     """
     value = F.struct(*[c(n) for n in columns])
     step, outermost = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+    ranged = in_ranges(rows, key, time, heavy)
+    if ranged is None:
+        return rows.withColumn(name, step(value).over(Window.partitionBy(c(key)).orderBy(c(time).asc_nulls_first())))
+    near = step(value).over(Window.partitionBy(c(key), "__range").orderBy(c(time).asc_nulls_first()))
+    edges = ranged.where(F.col("__key").isNotNull()).groupBy("__key", "__range").agg(outermost(value, F.struct(c(time))).alias("__edge"))
+    return _carried(ranged, key, edges, step("__edge").over(Window.partitionBy("__key").orderBy("__range"))).withColumn(name, F.coalesce(near, "__across")).drop(*_RANGED)
+
+
+def with_earlier_max(rows: DataFrame, key: str, time: str, value: str, name: str, *, heavy: list | None = None) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the key's earlier rows in order of ``time``, NULL for the first.
+
+    Times and heavy keys are treated as in :func:`with_neighbour`.
+    """
+    def earlier(*keys) -> Window:
+        return Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+
+    in_time = c(time).asc_nulls_first()
+    ranged = in_ranges(rows, key, time, heavy)
+    if ranged is None:
+        return rows.withColumn(name, F.max(c(value)).over(earlier(c(key)).orderBy(in_time)))
+    near = F.max(c(value)).over(earlier(c(key), "__range").orderBy(in_time))
+    edges = ranged.where(F.col("__key").isNotNull()).groupBy("__key", "__range").agg(F.max(c(value)).alias("__edge"))
+    return _carried(ranged, key, edges, F.max("__edge").over(earlier("__key").orderBy("__range"))).withColumn(name, F.greatest(near, "__across")).drop(*_RANGED)
+
+
+_RANGED = ["__key", "__cuts", "__range", "__of", "__from", "__across"]
+
+
+def in_ranges(rows: DataFrame, key: str, time: str, heavy: list | None = None) -> DataFrame | None:
+    """The rows with ``__range``, a number that grows with ``time`` for heavy keys and is 0 for others; None if no key is heavy.
+
+    ``__key`` holds the key where it is heavy. Rows with equal times are in one range.
+    """
     heavy = heavy_values(rows, key) if heavy is None else heavy
+    if not heavy:
+        return None
     micros = F.unix_micros(c(time).cast("timestamp"))
-    cuts = []
-    if heavy:
-        shares = F.array(*[F.lit(i / SPREAD) for i in range(1, SPREAD)])
-        cuts = rows.where(c(key).isin(heavy)).groupBy(c(key)).agg(F.percentile_approx(micros, shares, 10 * SPREAD).alias("cuts")).collect()
+    shares = F.array(*[F.lit(i / SPREAD) for i in range(1, SPREAD)])
+    cuts = rows.where(c(key).isin(heavy)).groupBy(c(key)).agg(F.percentile_approx(micros, shares, 10 * SPREAD).alias("cuts")).collect()
     if not cuts:
-        return rows.withColumn(name, step(value).over(Window.partitionBy(c(key)).orderBy(c(time).asc_nulls_first())))
+        return None
     table = rows.sparkSession.createDataFrame([(k, v or []) for k, v in cuts], f"__key {rows.schema[key].dataType.simpleString()}, __cuts array<bigint>")
     number = F.coalesce(F.size(F.filter("__cuts", lambda x: x < micros)), F.lit(0))
-    ranged = rows.join(F.broadcast(table), c(key) == F.col("__key"), "left").withColumn("__range", F.when(F.col("__key").isNull(), 0).otherwise(number))
-    near = step(value).over(Window.partitionBy(c(key), "__range").orderBy(c(time).asc_nulls_first()))
-    edges = ranged.where(F.col("__key").isNotNull()).groupBy("__key", "__range").agg(outermost(value, F.struct(c(time))).alias("__edge"))
-    across = edges.select(F.col("__key").alias("__of"), F.col("__range").alias("__from"), step("__edge").over(Window.partitionBy("__key").orderBy("__range")).alias("__across"))
-    # One row per range of a heavy key.
-    carried = ranged.join(F.broadcast(across), (F.col("__key") == F.col("__of")) & (F.col("__range") == F.col("__from")), "left")
-    return carried.withColumn(name, F.coalesce(near, "__across")).drop("__key", "__cuts", "__range", "__of", "__from", "__across")
+    return rows.join(F.broadcast(table), c(key) == F.col("__key"), "left").withColumn("__range", F.when(F.col("__key").isNull(), 0).otherwise(number))
+
+
+def _carried(ranged: DataFrame, key: str, edges: DataFrame, across: Column) -> DataFrame:
+    """The rows with ``__across``, computed from one row per range of a heavy key."""
+    carried = edges.select(F.col("__key").alias("__of"), F.col("__range").alias("__from"), across.alias("__across"))
+    return ranged.join(F.broadcast(carried), (F.col("__key") == F.col("__of")) & (F.col("__range") == F.col("__from")), "left")

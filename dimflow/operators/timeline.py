@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import c, differs_null_safe, is_true
-from .skew import heavy_values, salted_join, with_neighbour
+from .skew import heavy_values, salted_join, with_earlier_max, with_neighbour
 from .stamps import Validity
 
 
@@ -105,6 +105,34 @@ def change_trail(history: DataFrame, key: str, tracked: list[str], changed_by: s
     return pairs.select(c(key), c(validity.effective).alias("changed_at"), c(changed_by).alias("changed_by"), cell).select(key, "changed_at", "changed_by", "cell.*")
 
 
+#: The end of an open version, in microseconds.
+FOREVER = 2**63 - 1
+
+
+def joined_versions(history: DataFrame, key: str, columns: list[str], validity: Validity = Validity()) -> DataFrame:
+    """The history of some ``columns`` alone: versions equal in them that overlap or touch become one.
+
+    Other columns and the stored flag play no part, and versions that hold at no
+    moment are left out. NULL equals NULL. Joining the result again changes nothing.
+    """
+    start, end = c(validity.effective), F.coalesce(F.unix_micros(c(validity.end)), F.lit(FOREVER))
+    valid = history.select(c(key), *[c(n) for n in columns], start, end.alias("__end")).where(start.isNull() | (F.unix_micros(start) < F.col("__end")))
+    # The group as text: names and values, without those that are NULL.
+    group = F.to_json(F.struct(c(key), *[c(n) for n in columns]))
+    spans = valid.groupBy(c(key), *[c(n) for n in columns], start).agg(F.max("__end").alias("__end")).withColumn("__group", group)
+    heavy = heavy_values(spans, "__group")
+    # A version that starts after all earlier ones have ended begins a stretch, which the next such version's predecessors end.
+    earlier = with_earlier_max(spans, "__group", validity.effective, "__end", "__before", heavy=heavy)
+    begins = earlier.where(F.col("__before").isNull() | (F.unix_micros(start) > F.col("__before"))).drop("__end")
+    stretches = with_neighbour(begins, "__group", validity.effective, ["__before"], "__next", following=True, heavy=heavy)
+    last = spans.groupBy("__group").agg(F.max("__end").alias("__last"))
+    ended = salted_join(stretches, last, ["__group"], heavy).withColumn("__end", F.coalesce("__next.__before", "__last"))
+    is_open = F.col("__end") == FOREVER
+    return ended.select(
+        c(key), *[c(n) for n in columns], start, F.when(~is_open, F.timestamp_micros("__end")).alias(validity.end), is_open.alias(validity.current)
+    )
+
+
 def months_until(at: Column, first: _dt.date) -> Column:
     """The number of the first month start (00:00 UTC) at or after an instant, ``first`` being number 0."""
     day = F.date_from_unix_date(F.floor(F.unix_micros(at) / F.lit(86_400_000_000)).cast("int"))

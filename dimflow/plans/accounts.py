@@ -483,6 +483,25 @@ def scd2_replay_history(spark: SparkSession, data_dir: str, path: str | None = N
                    closed=_is_closed())
 
 
+def closed_version_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The full-history replay on a table of open versions and an archive that only grows, which says what batch archived a row.
+
+    The stored history is the first version, so that each batch meets open versions
+    alone and whatever it closes is its own.
+    """
+    table = SnapshotTable(spark, path or workspace(spark, "account_history_archived"))
+    if not table.exists():
+        start = hist(spark, data_dir).withColumn("archived_by", F.lit(None).cast("bigint"))
+        table.commit(start, note="import", closed=_is_closed())
+
+    def step(current, net_rows, batch, archive):
+        merged = scd.scd2(current.drop("archived_by"), net_rows, KEY, TRACKED, as_of=batch.as_of, mode="history",
+                          audit=Audit(), actor=_actor(batch))
+        return merged.withColumn("archived_by", F.when(_is_closed(), F.lit(batch.batch_id)).cast("bigint"))
+
+    return _replay(spark, data_dir, "account_history_archived", step, path=table.path, closed=_is_closed())
+
+
 def scd2_replay_close_in_place(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Apply every account batch in order, closing changed rows in place with no successor."""
 

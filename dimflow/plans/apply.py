@@ -132,6 +132,7 @@ def replay_batches(
     order_by: list[str] | None = None,
     most: int | None = None,
     closed: Column | None = None,
+    count_by: str | None = None,
 ) -> SnapshotTable:
     """Apply ``batches`` in order to the table at ``path`` and return the table.
 
@@ -148,7 +149,8 @@ def replay_batches(
 
     Rows for which ``closed`` holds are written once, to the table's archive, and
     not given to later merges. ``merge_step`` then takes the archive as a fourth
-    argument, None while there is none.
+    argument, None while there is none. ``count_by`` names the column in which
+    ``merge_step`` says what it did to each row, to be counted in the table's log.
     """
     table = SnapshotTable(spark, path)
     applied = set(table.applied_batches())
@@ -196,7 +198,8 @@ def replay_batches(
                 result = first_load(net, batch)
             else:
                 result = merge_step(current, net, batch, *([] if closed is None else [archive]))
-            table.commit(result, batch_id=batch.batch_id, as_of=batch.as_of, quarantine=set_aside, closed=closed)
+            table.commit(result, batch_id=batch.batch_id, as_of=batch.as_of, quarantine=set_aside, closed=closed,
+                         count_by=count_by if current is not None else None)
     finally:
         table.drop_staged()
     return table

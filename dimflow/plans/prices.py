@@ -6,11 +6,14 @@ Keys compare exactly: an sku differing in case or white space is another key.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import c, is_true, parse_strict_timestamp
 from ..operators import checks, scd
+from ..operators.price_cuts import price_cuts
 from ..operators.stamps import current_rows
 from ..sources import schemas
 from ..sources.feeds import ordered_batches, read_named
@@ -20,6 +23,8 @@ from .apply import replay_batches
 KEY = schemas.STORE_KEY
 TRACKED = schemas.STORE_TRACKED
 LIST_COLUMNS = ["store_id", "sku", "price", "currency", "status"]
+#: How long before a reduction the lowest price counts.
+CUT_PERIOD = _dt.timedelta(days=30)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +128,8 @@ def store_price_scd1_replay(spark: SparkSession, data_dir: str, path: str | None
     table = replay_batches(spark, path, feed=price_feed(spark, data_dir), batches=price_batches(spark, data_dir),
                            keys=KEY, merge_step=step, base=start, required=KEY + TRACKED)
     return table.read() if table.exists() else start
+
+
+def price_cut_check(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every price cut of a store's article against the lowest price of the 30 days before it."""
+    return price_cuts(store_price_history_replay(spark, data_dir, path), KEY, "price", CUT_PERIOD)
