@@ -7,8 +7,13 @@ share a long prefix stand together, so each is compared with its neighbours in
 every order as long as they share a prefix at all: where documents are few the
 comparison reaches all of them, and where they crowd it reaches those that share
 the longest prefixes. Pairs that may be similar enough are then checked on their
-full sets. Documents that stand in a crowd get new signatures, from other hash
-functions, until a whole round of them links nothing more.
+full sets.
+
+A first search only tries each document's best partners, which joins most copies.
+Later searches know these groups and ask for pairs between them alone, so a large
+group of copies costs no more per document than a small one. Documents that stand
+in a crowd get new signatures, from other hash functions, until a whole search
+links nothing more.
 """
 
 from __future__ import annotations
@@ -88,9 +93,20 @@ def signed_again(sets: DataFrame, turn: int) -> DataFrame:
     return sets.select("doc_id", "shingles").mapInArrow(sign, "signature binary, doc_id bigint")
 
 
-def neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) of near rows in a sorted partition of (turn, signature, doc_id), with their equal bytes.
+def best_partners(pairs: np.ndarray, likely: float) -> np.ndarray:
+    """Of pairs (a, b, equal) those with each document's closest partner, and with its smallest one of at least ``likely`` equal bytes."""
+    ends = np.concatenate([pairs, pairs[:, [1, 0, 2]]])
+    closest = ends[np.lexsort((ends[:, 1], -ends[:, 2], ends[:, 0]))]
+    smallest = ends[ends[:, 2] >= likely]
+    smallest = smallest[np.lexsort((smallest[:, 1], smallest[:, 0]))]
+    picked = np.concatenate([x[np.unique(x[:, 0], return_index=True)[1]] for x in (closest, smallest)])
+    return np.stack([picked[:, :2].min(1), picked[:, :2].max(1), picked[:, 2]], 1)
+
+
+def neighbours(batches: Iterator[pa.RecordBatch], least: float, likely: float | None = None) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) of near rows in a sorted partition of (turn, signature, doc_id, label), with their equal bytes.
 
+    Rows with the same label make no pair. With ``likely``, only the best partners come out.
     A row (a, a, turn) says that the document stands in a crowd in that order.
     The first and the last REACH rows come out as well, with no pair, to
     be compared across the borders of partitions.
@@ -108,50 +124,54 @@ def neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.R
         else:
             rows = pa.concat_batches([before, batch])
             old = before.num_rows
-        turn, ids = rows.column(0).to_numpy(), rows.column(2).to_numpy()
+        turn, ids, label = (rows.column(i).to_numpy() for i in (0, 2, 3))
         signed = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8).reshape(-1, HASHES)
         found, crowd = [np.zeros((0, 3), np.int64)], []
         for step in range(1, min(REACH, len(ids) - 1) + 1):
             a, b = slice(max(0, old - step), len(ids) - step), slice(max(0, old - step) + step, len(ids))
             near = np.flatnonzero((signed[a, :PREFIX] == signed[b, :PREFIX]).all(1) & (turn[a] == turn[b]))
             equal = (signed[a][near] == signed[b][near]).sum(1)
-            good = equal >= least * HASHES
+            good = (equal >= least * HASHES) & (label[a][near] != label[b][near])
             one, other = ids[a][near][good], ids[b][near][good]
             found.append(np.stack([np.minimum(one, other), np.maximum(one, other), equal[good]], 1))
             if step == REACH:
                 deep = near[(signed[a][near, :DEEP] == signed[b][near, :DEEP]).all(1)]
                 crowd = [np.stack([ids[side][deep], ids[side][deep], turn[side][deep]], 1) for side in (a, b)]
         pairs = np.concatenate(found)
-        pairs = np.unique(np.concatenate([pairs[pairs[:, 0] != pairs[:, 1]], *crowd]), axis=0)
-        none = [pa.nulls(len(pairs), f) for f in (pa.int32(), pa.binary(), pa.int64())]
+        if likely is not None:
+            pairs = best_partners(pairs, likely * HASHES)
+        pairs = np.unique(np.concatenate([pairs, *crowd]), axis=0)
+        none = [pa.nulls(len(pairs), f) for f in (pa.int32(), pa.binary(), pa.int64(), pa.int64())]
         yield pa.RecordBatch.from_arrays([*(pa.array(pairs[:, i]) for i in range(3)), *none], FOREST)
         before = rows.slice(max(0, rows.num_rows - REACH))
     if before is not None:
         yield edge(before)
 
 
-FOREST = ["a", "b", "equal", "turn", "signature", "doc_id"]
+FOREST = ["a", "b", "equal", "turn", "signature", "doc_id", "label"]
 
 
-def candidates(signed: DataFrame, least: float) -> DataFrame:
-    """Pairs (a < b) of documents whose estimated similarity is at least ``least``, found in any order.
+def candidates(signed: DataFrame, least: float, likely: float | None = None) -> DataFrame:
+    """Pairs (a < b) of documents (doc_id, signature, label) with an estimated similarity of at least ``least``, found in any order.
 
-    Rows with a = b name the documents in a crowd, one for each order.
+    The labels of a pair differ. With ``likely``, each order gives only each document's
+    closest partner and its smallest one that is so similar. Rows with a = b name the
+    documents in a crowd, one for each order.
     """
     step = HASHES // ORDERS
     turned = [F.concat(F.expr(f"substring(signature, {k * step + 1})"), F.expr(f"substring(signature, 1, {k * step})")) for k in range(ORDERS)]
-    rows = signed.select(F.posexplode(F.array(*turned)).alias("turn", "signature"), "doc_id")
+    rows = signed.select(F.posexplode(F.array(*turned)).alias("turn", "signature"), "doc_id", "label")
     n = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kinds = "a bigint, b bigint, equal bigint, turn int, signature binary, doc_id bigint"
+    kinds = "a bigint, b bigint, equal bigint, turn int, signature binary, doc_id bigint, label bigint"
 
     def near(sorted_rows: DataFrame) -> DataFrame:
-        return sorted_rows.mapInArrow(lambda batches: neighbours(batches, least), kinds)
+        return sorted_rows.mapInArrow(lambda batches: neighbours(batches, least, likely), kinds)
 
     # Ranges of the whole signature: a crowded region is dealt over many partitions.
     place = "turn", "signature", "doc_id"
     found = stored(near(rows.repartitionByRange(n, *place).sortWithinPartitions(*place)))
     # The borders have a fixed number of rows per partition.
-    borders = near(found.where("a is null").select(*place).coalesce(1).sortWithinPartitions(*place))
+    borders = near(found.where("a is null").select(*place, "label").coalesce(1).sortWithinPartitions(*place))
     return found.union(borders).where("a is not null").select("a", "b", "equal").distinct()
 
 
@@ -197,49 +217,61 @@ def apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
     return pairs.where("of_a <> of_b").select("a", "b", "equal")
 
 
-def linked(sets: DataFrame, pairs: DataFrame, links: DataFrame | None, percent: int, scratch: Scratch) -> DataFrame:
+def labelled(signed: DataFrame, links: DataFrame) -> DataFrame:
+    """The signatures with the component that the links give each document."""
+    known = components(links).withColumnRenamed("component_id", "label")
+    return signed.join(known, "doc_id", "left").select("doc_id", "signature", F.coalesce("label", "doc_id").alias("label"))
+
+
+def linked(sets: DataFrame, pairs: DataFrame, links: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The links with further pairs that are similar enough, as many as connect all that are.
 
-    In the first round each document is tried with its closest partner and with the
-    smallest id that looks similar enough, which joins most of a crowd. Then pairs
-    within a component are dropped, and each document is tried with its next few
-    partners, 32 at first and ever more, until no pair is left.
+    Each document is tried with its next few partners, 32 at first and ever more.
+    Then pairs within a component are dropped, until no pair is left.
     """
-    likely = F.min(F.when(F.col("equal") >= percent / 100 * HASHES, F.col("a")))
-    picked = pairs.groupBy("b").agg(likely.alias("smallest"), F.max_by("a", F.struct("equal", "a")).alias("closest"))
-    tried = picked.select("b", F.explode(F.array_distinct(F.array("smallest", "closest"))).alias("a")).where("a is not null")
     few = 32
-    while True:
-        new = confirmed(tried, sets, percent)
-        links = scratch.keep(new if links is None else links.unionByName(new))
-        pairs = scratch.keep(apart(pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti"), links))
-        if pairs.isEmpty():
-            return links
+    while not pairs.isEmpty():
         place = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("equal"), "a"))
-        tried = scratch.keep(pairs.withColumn("place", place).where(F.col("place") <= few).select("a", "b"))
+        placed = scratch.keep(pairs.withColumn("place", place))
+        links = scratch.keep(links.unionByName(confirmed(placed.where(F.col("place") <= few), sets, percent)))
+        rest = placed.where(F.col("place") > few)
+        if rest.isEmpty():
+            return links
+        pairs = scratch.keep(apart(rest, links))
         few *= 32
+    return links
 
 
 def all_linked(docs: DataFrame, signatures: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
-    """Components of all documents that are similar enough, crowds searched until a round links nothing more."""
-    least = percent / 100 - MARGIN
-    found = scratch.keep(candidates(signatures, least))
-    deep = found.where("a = b").groupBy(F.col("a").alias("doc_id")).count().where(F.col("count") > CROWDED).select("doc_id", F.lit(True).alias("crowded"))
-    ids = found.where("a < b").select(F.explode(F.array("a", "b")).alias("doc_id")).union(deep.select("doc_id"))
+    """Components of all documents that are similar enough, crowds searched until a search links nothing more."""
+    likely = percent / 100
+    least = likely - MARGIN
+    best = scratch.keep(candidates(signatures.withColumn("label", F.col("doc_id")), least, likely))
+    ends = best.where("a < b").select(F.explode(F.array(F.struct("a", "b", "equal"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "equal"))).alias("x")).select("x.*")
+    picks = ends.groupBy("a").agg(F.max_by("b", F.struct("equal", -F.col("b"))).alias("closest"), F.min(F.when(F.col("equal") >= likely * HASHES, F.col("b"))).alias("smallest"))
+    tried = picks.select("a", F.explode(F.array("closest", "smallest")).alias("b")).where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ids = scratch.keep(picks.select(F.col("a").alias("doc_id")).union(crowded(best)).distinct())
     # The texts are shuffled once; all later steps read these sets.
     sets = scratch.keep(full_sets(docs, ids, width))
-    links = linked(sets, found.where("a < b"), None, percent, scratch)
-    crowd = scratch.keep(sets.join(deep, "doc_id", "left_semi"))
+    links = scratch.keep(confirmed(tried, sets, percent))
+
+    near = signatures.join(ids, "doc_id", "left_semi")
+    found = scratch.keep(candidates(labelled(near, links), least))
+    links = linked(sets, found.where("a < b"), links, percent, scratch)
+    crowd = scratch.keep(sets.join(crowded(found), "doc_id", "left_semi"))
     turn, before = 0, -1
     while not crowd.isEmpty() and before < (now := links.count()):
         turn, before = turn + 1, now
-        new = scratch.keep(apart(candidates(signed_again(crowd, turn), least).where("a < b"), links))
-        if new.isEmpty():
-            break
+        new = scratch.keep(candidates(labelled(signed_again(crowd, turn), links), least).where("a < b"))
         links = linked(crowd, new, links, percent, scratch)
     return components(links)
 
 
+def crowded(found: DataFrame) -> DataFrame:
+    """The documents that stand in a crowd in many orders."""
+    return found.where("a = b").groupBy(F.col("a").alias("doc_id")).count().where(F.col("count") > CROWDED).select("doc_id")
+
+
 def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, percent: int = 85) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
