@@ -159,6 +159,7 @@ def scd2(
     condition: Condition | None = None,
     null_safe: bool = True,
     archived: DataFrame | None = None,
+    full_extract: bool = False,
     decision_column: str | None = None,
 ) -> DataFrame:
     """Type 2 merge; see the module docstring for the two modes.
@@ -169,11 +170,15 @@ def scd2(
     not hold at all, so a key whose rows are all closed stays frozen.
     ``history`` adds a successor when a current row closed or the key has no
     current row. ``archived`` has closed rows of the table that ``target`` leaves
-    out; they are not returned. ``decision_column`` adds what happened to each row,
+    out; they are not returned. With ``full_extract`` the batch names every live key,
+    so current rows of other keys close too (``history`` only; rows with a NULL key
+    stay). ``decision_column`` adds what happened to each row,
     as in :func:`merge`; a successor is an insert.
     """
     if mode not in ("history", "close_in_place"):
         raise ValueError(f"unknown Type 2 mode {mode!r}")
+    if full_extract and mode != "history":
+        raise ValueError("only a merge that keeps history can take full extracts")
     target = _with_actor_columns(target, audit, actor)
     control = {validity.effective, validity.end, validity.current} | _audit_names(audit, actor)
     if tracked is None:
@@ -213,7 +218,7 @@ def scd2(
         )
         passing = target.where(~is_current)
         return (passing.withColumn(decision_column, F.lit("target_only")) if decision_column else passing).unionByName(merged)
-    return _scd2_history(target, source, keys, is_true(changed), opened, closing, validity, decision_column)
+    return _scd2_history(target, source, keys, is_true(changed), opened, closing, validity, full_extract, decision_column)
 
 
 def _scd2_history(
@@ -224,6 +229,7 @@ def _scd2_history(
     opened: dict[str, Column],
     closing: dict[str, Column],
     validity: Validity,
+    full_extract: bool,
     decision_column: str | None,
 ) -> DataFrame:
     """History-keeping Type 2.
@@ -245,7 +251,7 @@ def _scd2_history(
     fields = target.schema.fields
     src = prefix_source(source)
     joined = target.where(is_current & key_ok).join(src, keys_equal(keys), "left")
-    closes = met_batch & changed
+    closes = ~met_batch | changed if full_extract else met_batch & changed
     kept = joined.select(
         *[
             F.when(closes, closing[f.name].cast(f.dataType)).otherwise(c(f.name)).alias(f.name)

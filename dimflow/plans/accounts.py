@@ -22,7 +22,7 @@ from ..operators import checks, fold, history, matching, metrics, net, scd, stam
 from ..operators.stamps import Audit, Validity
 from ..sources import schemas
 from ..sources.feeds import ordered_batches, read_named, table_path
-from ..sources.tables import SnapshotTable, as_utc, read_table, workspace, write_table
+from ..sources.tables import Clustering, SnapshotTable, as_utc, read_table, workspace, write_table
 from ..streaming import StreamingDimension, read_feed_stream
 from .apply import apply_scd, replay_batches
 
@@ -502,6 +502,24 @@ def closed_version_archive(spark: SparkSession, data_dir: str, path: str | None
     return _replay(spark, data_dir, "account_history_archived", step, path=table.path, closed=_is_closed())
 
 
+def scd2_full_extracts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The versioned dimension in step with a source that sends full extracts: each batch names every live account.
+
+    Accounts that an extract lacks close, and reopen when they return. Open versions
+    are stored by account, so that an extract is shuffled to them and not they to it.
+    """
+    table = SnapshotTable(spark, path or workspace(spark, "account_history_extracts"))
+    if not table.exists():
+        start = hist(spark, data_dir).select(*BUSINESS, "effective_date", "end_date", "is_current")
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        table.commit(start, note="import", closed=_is_closed(), cluster=Clustering(KEY, buckets))
+
+    def step(current, net_rows, batch, archive):
+        return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, full_extract=True)
+
+    return _replay(spark, data_dir, "account_history_extracts", step, path=table.path, closed=_is_closed())
+
+
 def scd2_replay_close_in_place(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Apply every account batch in order, closing changed rows in place with no successor."""
 

@@ -10,7 +10,9 @@ which lets a replay resume after a stop without applying a batch twice.
 
 A version may consist of several folders: one with the rows that later merges can
 change, and an archive of closed rows, to which each version adds only those that
-it closed itself. A table may also begin with a folder that is there already.
+it closed itself. A table may also begin with a folder that is there already. One
+that is clustered keeps the rows of each key in one bucket, so that a merge reads
+them where they lie and shuffles only its batch.
 
 This is a naming convention over Spark's own writer, not a storage engine:
 there is no in-place update, no file-level rewrite and one writer per table.
@@ -20,12 +22,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import c, is_true
+from ..functions import c, is_true, quote
 
 #: What a merge can do to a row.
 ACTIONS = ("insert", "update", "unchanged", "target_only")
@@ -34,10 +37,18 @@ _CLOSED = "__closed"
 _LOG = "_commits"
 _LOG_SCHEMA = (
     "version int, data string, batch_id bigint, as_of timestamp, row_count bigint, "
-    "quarantine string, note string, committed_at timestamp, archive array<string>, counts map<string,bigint>"
+    "quarantine string, note string, committed_at timestamp, archive array<string>, counts map<string,bigint>, "
+    "cluster_by array<string>, buckets int"
 )
 
 
+class Clustering(NamedTuple):
+    """The columns whose equal values share a bucket, and the number of buckets."""
+
+    columns: list[str]
+    buckets: int
+
+
 class TableLocationError(RuntimeError):
     """The location holds files but no table, so it is not written to."""
 
@@ -100,7 +111,20 @@ class SnapshotTable:
         """The latest version's rows that a merge may change, and its archive, or None if it has none."""
         entry = self.latest()
         archive = self.spark.read.parquet(*entry.archive) if entry.archive else None
-        return self.spark.read.parquet(entry.data), archive
+        return self._read_clustered(entry) if entry.buckets else self.spark.read.parquet(entry.data), archive
+
+    def _read_clustered(self, entry: Row) -> DataFrame:
+        """A version's own rows as a bucketed table, which only the catalog can describe to Spark."""
+        name, columns = f"clustered_{uuid.uuid4().hex}", ", ".join(quote(n) for n in entry.cluster_by)
+        schema = self.spark.read.parquet(entry.data).schema.toDDL()
+        location = entry.data.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({columns}) INTO {entry.buckets} BUCKETS LOCATION '{location}'"
+        )
+        try:
+            return self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")  # the catalog's entry alone; the files stay
 
     def applied_batches(self) -> list[int]:
         return [r.batch_id for r in self.commits() if r.batch_id is not None]
@@ -153,6 +177,7 @@ class SnapshotTable:
         note: str | None = None,
         closed: Column | None = None,
         count_by: str | None = None,
+        cluster: Clustering | None = None,
     ) -> int:
         """Write ``df`` as the next version (and ``quarantine`` beside it), then
         append the commit row that makes both visible. Returns the version.
@@ -161,6 +186,7 @@ class SnapshotTable:
         change: those that now are closed join the archive, which is kept.
         ``count_by`` names a column of :data:`ACTIONS`, which are counted as the rows
         are written; the counts go to the log, and the column is not stored.
+        ``cluster`` organises the rows that may change by key, in this version and all later ones.
         """
         log = self.commits()
         self._check_location(log)
@@ -168,42 +194,64 @@ class SnapshotTable:
         tag = uuid.uuid4().hex[:12]
         data = rows = archive = counts = None
         if df is not None:
+            cluster = cluster or next((Clustering(r.cluster_by, r.buckets) for r in reversed(log) if r.buckets), None)
             data = f"{self.path}/v{version:08d}-{tag}"
             if count_by:
                 counts = Observation()
                 df = df.observe(counts, *[F.count_if(c(count_by) == a).alias(a) for a in ACTIONS]).drop(count_by)
             if closed is None:
-                df.write.mode("errorifexists").parquet(data)
+                self._write_rows(df, data, cluster)
+                if cluster and not _has_files(self.spark, data):
+                    data, cluster = self._write_empty(df, data), None
             else:
-                data, archive = self._write_parts(df, data, closed)
+                data, archive, cluster = self._write_parts(df, data, closed, cluster)
             # Parquet footers hold row counts, so this reads no row data.
             rows = self.spark.read.parquet(data, *(archive or [])).count()
         qpath = None
         if quarantine is not None:
             qpath = f"{self.path}/_quarantine/q{version:08d}-{tag}"
             quarantine.write.mode("errorifexists").parquet(qpath)
-        self._log(version, data, batch_id, as_of, rows, qpath, note, archive, counts and counts.get)
+        self._log(version, data, batch_id, as_of, rows, qpath, note, archive, counts and counts.get, cluster if data else None)
         return version
 
-    def _log(self, version, data, batch_id, as_of, rows, quarantine, note, archive=None, counts=None) -> None:
+    def _log(self, version, data, batch_id, as_of, rows, quarantine, note, archive=None, counts=None, cluster=None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc)
-        values = (version, data, batch_id, as_of, rows, quarantine, note, now, archive, counts)
+        values = (version, data, batch_id, as_of, rows, quarantine, note, now, archive, counts, *(cluster or (None, None)))
         entry = self.spark.createDataFrame([values], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/{_LOG}")
 
-    def _write_parts(self, df: DataFrame, folder: str, closed: Column) -> tuple[str, list[str]]:
-        """Write open and closed rows to folders of their own; returns the first and the whole archive."""
+    def _write_rows(self, df: DataFrame, folder: str, cluster: Clustering | None, partition_by: str | None = None) -> None:
+        """Write rows to a new folder, one file per bucket if they are clustered."""
+        if cluster:
+            # Spark leaves this out where a merge has kept the rows in their buckets.
+            df = df.repartition(cluster.buckets, *[c(n) for n in cluster.columns])
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        if not cluster:
+            writer.parquet(folder)
+            return
+        name = f"written_{uuid.uuid4().hex}"
+        writer.bucketBy(cluster.buckets, *cluster.columns).option("path", folder).saveAsTable(name, format="parquet")
+        self.spark.sql(f"DROP TABLE {name}")  # the catalog's entry alone; the files stay
+
+    def _write_empty(self, df: DataFrame, folder: str) -> str:
+        """A folder that holds the columns of ``df`` but no rows."""
+        df.limit(0).write.mode("errorifexists").parquet(f"{folder}-open")
+        return f"{folder}-open"
+
+    def _write_parts(self, df: DataFrame, folder: str, closed: Column, cluster: Clustering | None) -> tuple[str, list[str], Clustering | None]:
+        """Write open and closed rows to folders of their own; returns the first, the whole archive and the first's clustering."""
         last = self.latest()
         archive = list(last.archive or []) if last else []
-        df.withColumn(_CLOSED, is_true(closed)).write.mode("errorifexists").partitionBy(_CLOSED).parquet(folder)
+        self._write_rows(df.withColumn(_CLOSED, is_true(closed)), folder, cluster, _CLOSED)
         written = self.spark.read.schema(f"{_CLOSED} boolean").parquet(folder).distinct().collect()
         kinds = {r[0] for r in written}
         if True in kinds:
             archive.append(f"{folder}/{_CLOSED}=true")
         if False in kinds:
-            return f"{folder}/{_CLOSED}=false", archive
-        df.limit(0).write.mode("errorifexists").parquet(f"{folder}-open")
-        return f"{folder}-open", archive
+            return f"{folder}/{_CLOSED}=false", archive, cluster
+        return self._write_empty(df, folder), archive, None
 
     def adopt(self, data: str) -> None:
         """Begin the table with a Parquet folder or file that exists already, which is read but never changed."""
