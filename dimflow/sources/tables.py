@@ -34,6 +34,8 @@ from ..functions import c, is_true, quote
 ACTIONS = ("insert", "update", "unchanged", "target_only")
 
 _CLOSED = "__closed"
+#: Ends the name of a folder with columns but no rows, which has no buckets either.
+_EMPTY = "-empty"
 _LOG = "_commits"
 _LOG_SCHEMA = (
     "version int, data string, batch_id bigint, as_of timestamp, row_count bigint, "
@@ -111,7 +113,8 @@ class SnapshotTable:
         """The latest version's rows that a merge may change, and its archive, or None if it has none."""
         entry = self.latest()
         archive = self.spark.read.parquet(*entry.archive) if entry.archive else None
-        return self._read_clustered(entry) if entry.buckets else self.spark.read.parquet(entry.data), archive
+        in_buckets = entry.buckets and not entry.data.endswith(_EMPTY)
+        return self._read_clustered(entry) if in_buckets else self.spark.read.parquet(entry.data), archive
 
     def _read_clustered(self, entry: Row) -> DataFrame:
         """A version's own rows as a bucketed table, which only the catalog can describe to Spark."""
@@ -202,9 +205,9 @@ class SnapshotTable:
             if closed is None:
                 self._write_rows(df, data, cluster)
                 if cluster and not _has_files(self.spark, data):
-                    data, cluster = self._write_empty(df, data), None
+                    data = self._write_empty(df, data)
             else:
-                data, archive, cluster = self._write_parts(df, data, closed, cluster)
+                data, archive = self._write_parts(df, data, closed, cluster)
             # Parquet footers hold row counts, so this reads no row data.
             rows = self.spark.read.parquet(data, *(archive or [])).count()
         qpath = None
@@ -237,11 +240,11 @@ class SnapshotTable:
 
     def _write_empty(self, df: DataFrame, folder: str) -> str:
         """A folder that holds the columns of ``df`` but no rows."""
-        df.limit(0).write.mode("errorifexists").parquet(f"{folder}-open")
-        return f"{folder}-open"
+        df.limit(0).write.mode("errorifexists").parquet(folder + _EMPTY)
+        return folder + _EMPTY
 
-    def _write_parts(self, df: DataFrame, folder: str, closed: Column, cluster: Clustering | None) -> tuple[str, list[str], Clustering | None]:
-        """Write open and closed rows to folders of their own; returns the first, the whole archive and the first's clustering."""
+    def _write_parts(self, df: DataFrame, folder: str, closed: Column, cluster: Clustering | None) -> tuple[str, list[str]]:
+        """Write open and closed rows to folders of their own; returns the first and the whole archive."""
         last = self.latest()
         archive = list(last.archive or []) if last else []
         self._write_rows(df.withColumn(_CLOSED, is_true(closed)), folder, cluster, _CLOSED)
@@ -250,8 +253,8 @@ class SnapshotTable:
         if True in kinds:
             archive.append(f"{folder}/{_CLOSED}=true")
         if False in kinds:
-            return f"{folder}/{_CLOSED}=false", archive, cluster
-        return self._write_empty(df, folder), archive, None
+            return f"{folder}/{_CLOSED}=false", archive
+        return self._write_empty(df, folder), archive
 
     def adopt(self, data: str) -> None:
         """Begin the table with a Parquet folder or file that exists already, which is read but never changed."""
