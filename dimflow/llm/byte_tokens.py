@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 from hashlib import sha256
 
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .bpe import MergeTable, extend, follow
-from .columns import Recent, map_texts
+from .columns import Recent, kept, map_texts
 
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -66,12 +65,6 @@ class ByteTokens:
         return " ".join(map(self.decimal.__getitem__, memoryview(ids).cast("i")))
 
 
-@lru_cache(2)
-def _tokens(vocabulary: bytes, split: str) -> ByteTokens:
-    """One vocabulary per Python worker, kept from task to task."""
-    return ByteTokens(vocabulary, split)
-
-
 def read_vocabulary(path: str) -> bytes:
     """A vocabulary file's content, which goes to the executors with the tasks."""
     with open(path, "rb") as f:
@@ -90,7 +83,7 @@ def encode_column(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
     data = read_vocabulary(vocabulary)
 
     def add(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array(_tokens(data, split).encode(texts.fill_null("").to_pylist()), pa.binary())]
+        return [pa.array(kept(ByteTokens, data, split).encode(texts.fill_null("").to_pylist()), pa.binary())]
 
     return map_texts(docs, text, add, f"`{ids}` binary")
 
@@ -105,7 +98,7 @@ def round_trip(docs: DataFrame, vocabulary: str, text: str = "text", split: str
     data = read_vocabulary(vocabulary)
 
     def add(texts: pa.Array) -> list[pa.Array]:
-        tokens = _tokens(data, split)
+        tokens = kept(ByteTokens, data, split)
         rows = []
         for ids in tokens.encode(texts.fill_null("").to_pylist()):
             rows.append((len(ids) // 4, sha256(tokens.decimals(ids).encode()).hexdigest(), sha256(tokens.decode(ids)).hexdigest()))
@@ -129,7 +122,7 @@ def _each(ids: Column, vocabulary: str, function: Callable, kind: str) -> Column
 
     @F.arrow_udf(kind)
     def apply(rows: pa.Array) -> pa.Array:
-        tokens = _tokens(data, SPLIT)
+        tokens = kept(ByteTokens, data, SPLIT)
         return pa.array([None if x is None else function(tokens, x) for x in (row.as_py() for row in rows)], getattr(pa, kind)())
 
     return apply(ids)

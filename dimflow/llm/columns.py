@@ -77,6 +77,23 @@ class Recent(dict):
         return [key for key in new if key not in older]
 
 
+_kept: dict = {}
+
+
+def forget() -> None:
+    """Free what this Python worker has kept of earlier tasks."""
+    _kept.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def kept(make: Callable, *given):
+    """``make(*given)``, kept by a Python worker from task to task until another job's tasks need the room."""
+    if (make, given) not in _kept:
+        forget()
+        _kept[make, given] = make(*given)
+    return _kept[make, given]
+
+
 def map_texts(df: DataFrame, text: str, add: Callable[[pa.Array], list[pa.Array]], new: str) -> DataFrame:
     """The table with the columns of the DDL ``new``, which ``add`` computes for some texts at a time.
 

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .columns import Remembered
+from .columns import Remembered, forget
 
 LONGEST = 5
 LETTERS = regex.compile(r"\p{L}+").findall
@@ -114,10 +114,12 @@ def identify(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang string, score double")
     def identified(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forget()
         reader = Reader(model)
         for texts in columns:
             read = [reader.read(x.as_py()) for x in texts]
             langs, scores = pa.array([r[0] for r in read], pa.string()), pa.array([r[1] for r in read], pa.float64())
             yield pa.StructArray.from_arrays([langs, scores], ["lang", "score"])
 
-    return identified(text)
+    # Otherwise a filter on the result would have Spark read every text twice.
+    return identified.asNondeterministic()(text)

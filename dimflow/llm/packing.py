@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .byte_tokens import read_vocabulary
-from .columns import Recent, stored
+from .columns import Recent, kept, stored
 from .words import blocks
 
 #: A character put between words of symbols that are encoded together. Words that have it are encoded alone.
@@ -92,18 +91,12 @@ class WordIds:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-@lru_cache(2)
-def _words(tokenizer: bytes) -> WordIds:
-    """One tokenizer per Python worker, kept from task to task."""
-    return WordIds(tokenizer)
-
-
 def tokenize(docs: DataFrame, tokenizer: str, end: int, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Each document's ids, closed by the id ``end``, with its partition and its offset there."""
     data, close = read_vocabulary(tokenizer), np.array([end], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, offset = _words(data), TaskContext.get().partitionId(), 0
+        words, part, offset = kept(WordIds, data), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in blocks(batch, "text"):
                 ids = [x + close for x in words.encode(rows.column(1).fill_null("").to_pylist())]

@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
-from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from .bpe import MergeTable, encode
 from .byte_tokens import read_vocabulary
-from .columns import Remembered
+from .columns import Remembered, kept
 
 SPACE = "▁"
 #: Characters in a chunk of a text that has no spaces.
@@ -151,12 +150,6 @@ class PieceCounter:
         return sum(map(self.known.__getitem__, self.words((SPACE + text).replace(" ", SPACE)))) if text else 0
 
 
-@lru_cache(2)
-def _counter(model: bytes) -> PieceCounter:
-    """One compiled model per Python worker, kept from task to task."""
-    return PieceCounter(model)
-
-
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -167,7 +160,7 @@ def token_count(text: Column, model: str) -> Column:
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
-        counter = _counter(data)
+        counter = kept(PieceCounter, data)
         return pa.array([counter.count(x.as_py() or "") for x in texts], pa.int64())
 
     return count(text)
