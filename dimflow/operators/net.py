@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import all_of, c
 
 _ROW = "__row"
-_ORDER = "__order"
+_COUNT = "__count"
 
 
 def non_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,29 +41,20 @@ def latest_per_key(
 
     The output keeps the input's columns in their order. With ``count_column``,
     it also counts the distinct values of ``distinct_column`` in the group (or
-    the rows, when no distinct column is named). The distinct count is taken in
-    two partial aggregations, first per (group, value) and then per group, so
-    that no single task receives every row of a hot key.
+    the rows, when no distinct column is named). Rows are then first reduced per
+    (group, value), so that no single task receives every row of a hot key.
     """
     group = list(group_by or []) + list(keys)
     payload = [n for n in df.columns if n not in group]
     rows = non_null_keys(df, keys)
+    if count_column and distinct_column:
+        rows = latest_per_key(df, keys, order_by, group_by=[*(group_by or []), distinct_column])
     picked = rows.groupBy(*[c(g) for g in group]).agg(
-        F.max_by(F.struct(*[c(n) for n in payload]), F.struct(*[c(o) for o in order_by])).alias(_ROW)
+        F.max_by(F.struct(*[c(n) for n in payload]), F.struct(*[c(o) for o in order_by])).alias(_ROW),
+        F.count(F.lit(1)).alias(_COUNT),
     )
-    result = picked.select(*[c(g) for g in group], *[F.col(_ROW)[n].alias(n) for n in payload])
-    result = result.select(*[c(n) for n in df.columns])
-    if count_column:
-        if distinct_column:
-            counted = (
-                rows.groupBy(*[c(g) for g in group], c(distinct_column)).agg(F.lit(1).alias("__one"))
-                .groupBy(*[c(g) for g in group]).agg(F.count(F.lit(1)).alias(count_column))
-            )
-        else:
-            counted = rows.groupBy(*[c(g) for g in group]).agg(F.count(F.lit(1)).alias(count_column))
-        result = result.join(counted, group, "inner")
-        result = result.select(*[c(n) for n in df.columns], c(count_column))
-    return result
+    values = {n: c(n) if n in group else F.col(_ROW)[n].alias(n) for n in df.columns}
+    return picked.select(*values.values(), *([F.col(_COUNT).alias(count_column)] if count_column else []))
 
 
 def with_batch_order(feed: DataFrame, manifest: DataFrame) -> DataFrame:
