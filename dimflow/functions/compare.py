@@ -23,15 +23,18 @@ def differs_plain(left: Column, right: Column) -> Column:
     return is_true(left != right)
 
 
-def column_differs(name: str, null_safe: bool = True) -> Column:
-    """Whether batch column ``name`` differs from the table's, in a merge join."""
+def column_differs(name: str, null_safe: bool = True, old=c, new=s) -> Column:
+    """Whether batch column ``name`` differs from the table's, in a merge join.
+
+    ``old`` and ``new`` give the columns of a table row and a batch row found elsewhere.
+    """
     test = differs_null_safe if null_safe else differs_plain
-    return test(c(name), s(name))
+    return test(old(name), new(name))
 
 
-def row_differs(columns: list[str], null_safe: bool = True) -> Column:
+def row_differs(columns: list[str], null_safe: bool = True, old=c, new=s) -> Column:
     """True when any of ``columns`` differs between table and batch; never NULL."""
-    return is_true(any_of([column_differs(n, null_safe) for n in columns]))
+    return is_true(any_of([column_differs(n, null_safe, old, new) for n in columns]))
 
 
 def changed_column_names(columns: list[str], null_safe: bool = True) -> Column:

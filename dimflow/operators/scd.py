@@ -11,6 +11,10 @@
 Every function takes the table and a batch holding each key at most once and
 returns every row of the merged table; nothing is written. The processing time
 ``as_of`` is a single literal for the whole merge.
+
+With ``in_order`` the batch holds the changes of many batches, described in
+:mod:`dimflow.operators.backlog`, which are merged one after another; the result has the
+rows of every version. Times, and actors if ``actor`` is true, are then each batch's own.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ from ..functions import (
     row_differs,
     s,
 )
+from .backlog import ACTOR, AS_OF, Side, history_in_order, merge_in_order
 from .matching import key_present, merge, prefix_source
 from .stamps import Audit, Validity
 
@@ -106,6 +111,11 @@ def _insert_stamps(audit: Audit | None, as_of, actor) -> dict[str, Column]:
     return out
 
 
+def _of_batch(new: Side, actor) -> tuple[Column, Column | None]:
+    """The time of a change's own batch and, if wanted, who ran it."""
+    return new(AS_OF), new(ACTOR) if actor else None
+
+
 def scd1(
     target: DataFrame,
     source: DataFrame,
@@ -117,6 +127,7 @@ def scd1(
     actor=None,
     touch_updated: bool = True,
     decision_column: str | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
     """Type 1: matched rows take the batch's values, new keys are inserted.
 
@@ -131,18 +142,18 @@ def scd1(
     control = _audit_names(audit, actor)
     if update_columns is None:
         update_columns = _default_tracked(target, source, keys, control)
-    update_set = {n: s(n) for n in update_columns}
-    if update_columns and touch_updated:
-        update_set.update(_update_stamps(audit, as_of, actor))
-    return merge(
-        target,
-        source,
-        keys,
-        update_when=None if update_columns else F.lit(False),
-        update_set=update_set,
-        insert_values=_insert_stamps(audit, as_of, actor),
-        decision_column=decision_column,
-    )
+
+    def rules(old: Side, new: Side) -> dict:
+        stamps = (audit, *(_of_batch(new, actor) if in_order else (as_of, actor)))
+        update_set = {n: new(n) for n in update_columns}
+        if update_columns and touch_updated:
+            update_set.update(_update_stamps(*stamps))
+        return {"update_when": None if update_columns else F.lit(False), "update_set": update_set,
+                "insert_values": _insert_stamps(*stamps)}
+
+    if in_order:
+        return merge_in_order(target, source, keys, rules)
+    return merge(target, source, keys, **rules(c, s), decision_column=decision_column)
 
 
 def scd2(
@@ -151,7 +162,7 @@ def scd2(
     keys: list[str],
     tracked: list[str] | None = None,
     *,
-    as_of,
+    as_of=None,
     mode: str = "history",
     validity: Validity = Validity(),
     audit: Audit | None = None,
@@ -161,6 +172,8 @@ def scd2(
     archived: DataFrame | None = None,
     full_extract: bool = False,
     decision_column: str | None = None,
+    in_order: bool = False,
+    first_extract: Column | None = None,
 ) -> DataFrame:
     """Type 2 merge; see the module docstring for the two modes.
 
@@ -173,7 +186,8 @@ def scd2(
     out; they are not returned. With ``full_extract`` the batch names every live key,
     so current rows of other keys close too (``history`` only; rows with a NULL key
     stay). ``decision_column`` adds what happened to each row,
-    as in :func:`merge`; a successor is an insert.
+    as in :func:`merge`; a successor is an insert. With ``in_order``, full extracts need
+    the first batch in ``first_extract``, and a ``condition`` can't be given.
     """
     if mode not in ("history", "close_in_place"):
         raise ValueError(f"unknown Type 2 mode {mode!r}")
@@ -185,15 +199,41 @@ def scd2(
         tracked = _default_tracked(target, source, keys, control)
     if not tracked and condition is None:
         raise ValueError("a Type 2 merge needs tracked columns or a condition")
+
+    def opening(as_of, actor) -> dict[str, Column]:
+        return {
+            validity.effective: as_column(as_of).cast("timestamp"),
+            validity.end: F.lit(None).cast("timestamp"),
+            validity.current: F.lit(True),
+            **_insert_stamps(audit, as_of, actor),
+        }
+
+    def ending(as_of, actor) -> dict[str, Column]:
+        stamp = as_column(as_of).cast("timestamp")
+        return {validity.end: stamp, validity.current: F.lit(False), **_update_stamps(audit, as_of, actor)}
+
+    if in_order:
+        if condition is not None or full_extract != (first_extract is not None):
+            raise ValueError("batches merged in order take no condition, and full extracts need the first of them")
+
+        def differs(old: Side, new: Side) -> Column:
+            return row_differs(tracked, null_safe, old, new)
+
+        if mode == "history":
+            return history_in_order(target, source, keys, differs, lambda new: opening(*_of_batch(new, actor)),
+                                    lambda new: ending(*_of_batch(new, actor)), is_true(c(validity.current)), first_extract)
+
+        def rules(old: Side, new: Side) -> dict:
+            at = _of_batch(new, actor)
+            return {"update_when": is_true(old(validity.current)) & differs(old, new),
+                    "update_set": {**{n: new(n) for n in tracked}, **ending(*at)}, "insert_values": opening(*at)}
+
+        return merge_in_order(target, source, keys, rules, archived)
+
+    if as_of is None:
+        raise ValueError("a Type 2 merge needs the time it is done at")
     changed = _condition(condition) if condition is not None else row_differs(tracked, null_safe)
-    stamp = as_column(as_of).cast("timestamp")
-    opened = {
-        validity.effective: stamp,
-        validity.end: F.lit(None).cast("timestamp"),
-        validity.current: F.lit(True),
-        **_insert_stamps(audit, as_of, actor),
-    }
-    closing = {validity.end: stamp, validity.current: F.lit(False), **_update_stamps(audit, as_of, actor)}
+    opened, closing = opening(as_of, actor), ending(as_of, actor)
     if mode == "close_in_place":
         # Only current rows can change, so only they meet the batch; closed
         # rows pass through, and those with a key of the batch only block
@@ -301,6 +341,7 @@ def scd3(
     null_safe: bool | None = None,
     condition: Condition | None = None,
     decision_column: str | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
     """Type 3 merge keeping ``prev_<c>`` beside each column ``c`` of ``prev_value_columns``.
 
@@ -342,33 +383,32 @@ def scd3(
     if not (prev_value_columns if mode == "prev_only" else tracked):
         raise ValueError("a Type 3 merge needs columns to test for changes")
 
+    if in_order and condition is not None:
+        raise ValueError("batches merged in order take no condition")
     if mode == "prev_only":
         assigned = list(prev_value_columns)
-        trigger = _condition(condition) if condition is not None else row_differs(prev_value_columns, null_safe)
-        if has_flag:
-            trigger = is_true(c(current)) & trigger
     else:
         assigned = list(dict.fromkeys(tracked + (prev_value_columns if mode == "per_column" else [])))
-        trigger = _condition(condition) if condition is not None else row_differs(assigned, null_safe)
-
     prev_types = {f.name: f.dataType for f in target.schema.fields if f.name in prev_names}
-    update_set: dict[str, Column] = {n: s(n) for n in assigned}
-    for n in prev_value_columns:
-        old_value = c(n).cast(prev_types[f"prev_{n}"])
-        if mode == "per_column":
-            update_set[f"prev_{n}"] = F.when(column_differs(n, null_safe), old_value).otherwise(c(f"prev_{n}"))
-        else:
-            update_set[f"prev_{n}"] = old_value
-    update_set.update(_update_stamps(audit, as_of, actor))
-    insert_values = _insert_stamps(audit, as_of, actor)
-    if has_flag and mode != "row":
-        insert_values[current] = F.lit(True)
-    return merge(
-        target,
-        source,
-        keys,
-        update_when=trigger,
-        update_set=update_set,
-        insert_values=insert_values,
-        decision_column=decision_column,
-    )
+
+    def rules(old: Side, new: Side) -> dict:
+        stamps = (audit, *(_of_batch(new, actor) if in_order else (as_of, actor)))
+        trigger = _condition(condition) if condition is not None else row_differs(assigned, null_safe, old, new)
+        if mode == "prev_only" and has_flag:
+            trigger = is_true(old(current)) & trigger
+        update_set: dict[str, Column] = {n: new(n) for n in assigned}
+        for n in prev_value_columns:
+            old_value = old(n).cast(prev_types[f"prev_{n}"])
+            if mode == "per_column":
+                update_set[f"prev_{n}"] = F.when(column_differs(n, null_safe, old, new), old_value).otherwise(old(f"prev_{n}"))
+            else:
+                update_set[f"prev_{n}"] = old_value
+        update_set.update(_update_stamps(*stamps))
+        insert_values = _insert_stamps(*stamps)
+        if has_flag and mode != "row":
+            insert_values[current] = F.lit(True)
+        return {"update_when": trigger, "update_set": update_set, "insert_values": insert_values}
+
+    if in_order:
+        return merge_in_order(target, source, keys, rules)
+    return merge(target, source, keys, **rules(c, s), decision_column=decision_column)

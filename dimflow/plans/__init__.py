@@ -1,5 +1,5 @@
 """Plans: jobs that read tables, apply operators and write new table versions."""
 
-from .apply import apply_scd, replay_batches
+from .apply import apply_scd, replay_batches, replay_in_order
 
-__all__ = ["apply_scd", "replay_batches"]
+__all__ = ["apply_scd", "replay_batches", "replay_in_order"]

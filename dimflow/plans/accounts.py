@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from ..functions import as_column, c, is_true, row_differs, s
 from ..operators import checks, fold, history, matching, metrics, net, scd, stamps
+from ..operators.backlog import ACTION, BATCH
 from ..operators.stamps import Audit, Validity
 from ..sources import schemas
 from ..sources.feeds import ordered_batches, read_named, table_path
 from ..sources.tables import Clustering, SnapshotTable, as_utc, read_table, workspace, write_table
 from ..streaming import StreamingDimension, read_feed_stream
-from .apply import apply_scd, replay_batches
+from .apply import apply_scd, replay_in_order
 
 # Parameters of the nightly run the single-merge jobs reproduce.
 AS_OF = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
@@ -425,24 +426,20 @@ def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ ordered replays
 
 
-def _actor(batch) -> Column:
-    return F.lit(batch.actor).cast("string")
-
-
 def _is_closed() -> Column:
     """Versions that no later batch can change."""
     return ~is_true(c("is_current"))
 
 
-def _replay(spark, data_dir, name, step, *, path=None, base=None, first_load=None, required=None, most=None, closed=None) -> DataFrame:
+def _replay(spark, data_dir, name, merge_all, *, path=None, base=None, first_load=None, required=None, most=None, closed=None) -> DataFrame:
     """Replay into the table at ``path``, going on where an earlier run stopped; into a fresh folder by default."""
-    table = replay_batches(
+    table = replay_in_order(
         spark,
         path or workspace(spark, name),
         feed=feed(spark, data_dir),
         batches=ordered_batches(account_manifest(spark, data_dir)),
         keys=KEY,
-        merge_step=step,
+        merge_all=merge_all,
         base=base,
         first_load=first_load,
         required=required or KEY + TRACKED,
@@ -459,10 +456,10 @@ def _replay(spark, data_dir, name, step, *, path=None, base=None, first_load=Non
 def scd1_replay(spark: SparkSession, data_dir: str, path: str | None = None, most: int | None = None) -> DataFrame:
     """Apply every account batch in order to the overwrite-style dimension, or the next ``most`` of them."""
 
-    def step(current, net_rows, batch):
-        return scd.scd1(current, net_rows, KEY, TRACKED, as_of=batch.as_of, audit=Audit())
+    def merge_all(current, changes, archive, first):
+        return scd.scd1(current, changes, KEY, TRACKED, audit=Audit(), in_order=True)
 
-    return _replay(spark, data_dir, "account_dim_replay", step, path=path, base=dim(spark, data_dir), most=most)
+    return _replay(spark, data_dir, "account_dim_replay", merge_all, path=path, base=dim(spark, data_dir), most=most)
 
 
 def scd1_replay_resume(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -475,11 +472,10 @@ def scd1_replay_resume(spark: SparkSession, data_dir: str, path: str | None = No
 def scd2_replay_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Apply every account batch in order to the versioned dimension, keeping full history."""
 
-    def step(current, net_rows, batch, archive):
-        return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="history",
-                        audit=Audit(), actor=_actor(batch))
+    def merge_all(current, changes, archive, first):
+        return scd.scd2(current, changes, KEY, TRACKED, mode="history", audit=Audit(), actor=True, in_order=True)
 
-    return _replay(spark, data_dir, "account_history_replay", step, path=path, base=hist(spark, data_dir),
+    return _replay(spark, data_dir, "account_history_replay", merge_all, path=path, base=hist(spark, data_dir),
                    closed=_is_closed())
 
 
@@ -494,12 +490,11 @@ def closed_version_archive(spark: SparkSession, data_dir: str, path: str | None
         start = hist(spark, data_dir).withColumn("archived_by", F.lit(None).cast("bigint"))
         table.commit(start, note="import", closed=_is_closed())
 
-    def step(current, net_rows, batch, archive):
-        merged = scd.scd2(current.drop("archived_by"), net_rows, KEY, TRACKED, as_of=batch.as_of, mode="history",
-                          audit=Audit(), actor=_actor(batch))
-        return merged.withColumn("archived_by", F.when(_is_closed(), F.lit(batch.batch_id)).cast("bigint"))
+    def merge_all(current, changes, archive, first):
+        merged = scd.scd2(current, changes, KEY, TRACKED, mode="history", audit=Audit(), actor=True, in_order=True)
+        return merged.withColumn("archived_by", F.when(c(ACTION) == "update", c(BATCH)))
 
-    return _replay(spark, data_dir, "account_history_archived", step, path=table.path, closed=_is_closed())
+    return _replay(spark, data_dir, "account_history_archived", merge_all, path=table.path, closed=_is_closed())
 
 
 def scd2_full_extracts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -514,29 +509,28 @@ def scd2_full_extracts(spark: SparkSession, data_dir: str, path: str | None = No
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         table.commit(start, note="import", closed=_is_closed(), cluster=Clustering(KEY, buckets))
 
-    def step(current, net_rows, batch, archive):
-        return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, full_extract=True)
+    def merge_all(current, changes, archive, first):
+        return scd.scd2(current, changes, KEY, TRACKED, full_extract=True, in_order=True, first_extract=first)
 
-    return _replay(spark, data_dir, "account_history_extracts", step, path=table.path, closed=_is_closed())
+    return _replay(spark, data_dir, "account_history_extracts", merge_all, path=table.path, closed=_is_closed())
 
 
 def scd2_replay_close_in_place(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Apply every account batch in order, closing changed rows in place with no successor."""
 
-    def step(current, net_rows, batch, archive):
-        return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="close_in_place",
-                        null_safe=False, audit=Audit(), archived=archive)
+    def merge_all(current, changes, archive, first):
+        return scd.scd2(current, changes, KEY, TRACKED, mode="close_in_place", null_safe=False, audit=Audit(),
+                        archived=archive, in_order=True)
 
-    return _replay(spark, data_dir, "account_history_in_place", step, path=path, base=hist(spark, data_dir),
+    return _replay(spark, data_dir, "account_history_in_place", merge_all, path=path, base=hist(spark, data_dir),
                    closed=_is_closed())
 
 
 def _scd3_replay(spark, data_dir, name, mode, audit, path):
-    def step(current, net_rows, batch):
-        return scd.scd3(current, net_rows, KEY, PREV_TRACKED, PREV_COLUMNS, mode=mode, as_of=batch.as_of,
-                        audit=audit)
+    def merge_all(current, changes, archive, first):
+        return scd.scd3(current, changes, KEY, PREV_TRACKED, PREV_COLUMNS, mode=mode, audit=audit, in_order=True)
 
-    return _replay(spark, data_dir, name, step, path=path, base=prev(spark, data_dir), required=KEY + PREV_TRACKED)
+    return _replay(spark, data_dir, name, merge_all, path=path, base=prev(spark, data_dir), required=KEY + PREV_TRACKED)
 
 
 def scd3_replay_per_column(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -560,10 +554,10 @@ def scd1_build_from_feed(spark: SparkSession, data_dir: str, path: str | None =
     def first(net_rows, batch):
         return net_rows.select(*BUSINESS)
 
-    def step(current, net_rows, batch):
-        return scd.scd1(current, net_rows, KEY, TRACKED)
+    def merge_all(current, changes, archive, first):
+        return scd.scd1(current, changes, KEY, TRACKED, in_order=True)
 
-    return _replay(spark, data_dir, "account_dim_built", step, path=path, first_load=first)
+    return _replay(spark, data_dir, "account_dim_built", merge_all, path=path, first_load=first)
 
 
 def scd2_build_from_feed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -572,10 +566,10 @@ def scd2_build_from_feed(spark: SparkSession, data_dir: str, path: str | None =
     def first(net_rows, batch):
         return stamps.initial_load(net_rows.select(*BUSINESS), 2, as_of=batch.as_of)
 
-    def step(current, net_rows, batch, archive):
-        return scd.scd2(current, net_rows, KEY, TRACKED, as_of=batch.as_of, mode="history")
+    def merge_all(current, changes, archive, first):
+        return scd.scd2(current, changes, KEY, TRACKED, mode="history", in_order=True)
 
-    return _replay(spark, data_dir, "account_history_built", step, path=path, first_load=first, closed=_is_closed())
+    return _replay(spark, data_dir, "account_history_built", merge_all, path=path, first_load=first, closed=_is_closed())
 
 
 def scd3_build_from_feed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -585,10 +579,10 @@ def scd3_build_from_feed(spark: SparkSession, data_dir: str, path: str | None =
         start = net_rows.select("account_id", *PREV_TRACKED)
         return stamps.initial_load(start, 3, prev_value_columns=PREV_COLUMNS)
 
-    def step(current, net_rows, batch):
-        return scd.scd3(current, net_rows, KEY, PREV_TRACKED, PREV_COLUMNS, mode="per_column", current=None)
+    def merge_all(current, changes, archive, first):
+        return scd.scd3(current, changes, KEY, PREV_TRACKED, PREV_COLUMNS, mode="per_column", current=None, in_order=True)
 
-    return _replay(spark, data_dir, "account_prev_built", step, path=path, first_load=first, required=KEY + PREV_TRACKED)
+    return _replay(spark, data_dir, "account_prev_built", merge_all, path=path, first_load=first, required=KEY + PREV_TRACKED)
 
 
 # ------------------------------------------------------------------ streams and replay counts
@@ -643,8 +637,8 @@ def scd1_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account batch applied to the overwrite-style dimension in one pass.
 
     The same table as :func:`scd1_replay`, computed per key from the batches'
-    net changes with one aggregation and one merge instead of one table
-    rewrite per batch; for catching up many batches at once.
+    net changes with one aggregation and one merge, without the versions in
+    between; for catching up many batches at once.
     """
     return fold.scd1_fold(dim(spark, data_dir), _ordered_changes(spark, data_dir), KEY, TRACKED,
                           insert_columns=BUSINESS, audit=Audit())

@@ -13,7 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import c
+from ..functions import all_of, as_column, c, is_true
+from ..operators.backlog import ACTOR, AS_OF, BATCH, NEXT, TURN, VERSION
 from ..operators.checks import SchemaMismatch, conform, require_unique_keys
 from ..operators.net import latest_per_key, null_keys
 from ..operators.scd import scd1, scd2, scd3
@@ -118,6 +119,100 @@ def check_feed(feed: DataFrame, table_schema, required: list[str]) -> None:
     conform(feed.limit(0), table_schema, allow_extra=True, optional=optional)
 
 
+def _pending(table: SnapshotTable, feed: DataFrame, batches: list[Batch], keys: list[str]) -> tuple[list[Batch], set[int], set[int]]:
+    """The batches with rows after the last one applied, the ids of those with keys and of those with NULL keys."""
+    applied = set(table.applied_batches())
+    done_upto = max((i for i, b in enumerate(batches) if b.batch_id in applied), default=-1)
+    late = [b.batch_id for b in batches[: done_upto + 1] if b.batch_id not in applied]
+    has_key = all_of([c(k).isNotNull() for k in keys])
+    found = feed.groupBy("batch_id").agg(F.max(has_key), F.min(has_key)).collect()
+    present = {r[0] for r in found}
+    if missed := sorted(present.intersection(late)):
+        raise LateBatch(f"batches {missed} come before batch {batches[done_upto].batch_id}, which is applied")
+    pending = [b for b in batches[done_upto + 1:] if b.batch_id in present]
+    return pending, {r[0] for r in found if r[1]}, {r[0] for r in found if not r[2]}
+
+
+def replay_in_order(
+    spark: SparkSession,
+    path: str,
+    *,
+    feed: DataFrame,
+    batches: list[Batch],
+    keys: list[str],
+    merge_all: MergeStep,
+    base: DataFrame | None = None,
+    first_load: FirstLoad | None = None,
+    required: list[str] | None = None,
+    most: int | None = None,
+    closed: Column | None = None,
+) -> SnapshotTable:
+    """Apply ``batches`` in order to the table at ``path``, all in one pass, and return the table.
+
+    Does what :func:`replay_batches` does, with a version for each batch, for any number of
+    batches: ``merge_all`` gets the table's rows that may change, the net changes of all
+    batches, the archive (None without ``closed``) and what is known of the first batch,
+    and merges them ``in_order`` (see :mod:`dimflow.operators.backlog`). Its result is written once. The versions
+    become visible together, so a run that stops before that starts again.
+    """
+    table = SnapshotTable(spark, path)
+    exists = table.exists()
+    start = table.read() if exists else base
+    if start is not None and required:
+        check_feed(feed, start.schema, required)
+    pending, with_keys, with_null_keys = _pending(table, feed, batches, keys)
+    pending = pending[:most]
+    if not pending:
+        return table
+    table.begin()
+
+    def of(some: list[Batch]) -> DataFrame:
+        """The feed's rows of some batches, with what the manifest says of these."""
+        known = spark.createDataFrame([(b.batch_id,) for b in some], "__of bigint")
+        return feed.join(F.broadcast(known), c("batch_id") == c("__of"), "left_semi")
+
+    def set_aside(some: list[Batch]) -> DataFrame | None:
+        some = [b for b in some if b.batch_id in with_null_keys]
+        return null_keys(of(some), keys).withColumn("reason", F.lit("null_key")) if some else None
+
+    while pending and start is None:
+        batch = pending.pop(0)
+        first = None
+        if batch.batch_id in with_keys:
+            if first_load is None:
+                raise ValueError("no table, no base and no first load given")
+            first = first_load(latest_per_key(of([batch]), keys, ["extracted_at", "change_id"]), batch)
+        table.commit(first, batch_id=batch.batch_id, as_of=batch.as_of, quarantine=set_aside([batch]), closed=closed)
+        if first is not None:
+            start, exists = table.read(), True
+    if not pending:
+        return table
+    versions = {b.batch_id: i for i, b in enumerate(pending, table.commits()[-1].version + 1)}
+    merged = [b for b in pending if b.batch_id in with_keys]
+    if not merged:
+        for batch in pending:
+            table.commit(None, batch_id=batch.batch_id, as_of=batch.as_of, quarantine=set_aside([batch]))
+        return table
+    facts = [(versions[b.batch_id], b.as_of, b.actor, b.batch_id) for b in merged]
+    kind = f"{VERSION} int, {AS_OF} timestamp, {ACTOR} string, batch_id bigint"
+    known = spark.createDataFrame([(f[3], *f[:3], i, after) for i, (f, after) in enumerate(zip(facts, [*facts[1:], None]), 1)],
+                                  f"__of bigint, {VERSION} int, {AS_OF} timestamp, {ACTOR} string, {TURN} int, {NEXT} struct<{kind}>")
+    net = latest_per_key(feed, keys, ["extracted_at", "change_id"], group_by=["batch_id"])
+    net = net.join(F.broadcast(known), c("batch_id") == c("__of")).drop("__of")
+    first = F.struct(*[as_column(v).cast(t).alias(n) for v, (n, t) in zip(facts[0], (f.split() for f in kind.split(", ")))])
+    archive = closed_rows = None
+    if closed is not None and exists:
+        archive = table.latest().archive
+        start, closed_rows = table.read_parts()
+    elif closed is not None:
+        archive = table.keep_closed(start.where(is_true(closed)))
+        start, closed_rows = start.where(~is_true(closed)), spark.read.schema(start.schema).parquet(*archive)
+    result = merge_all(start, net, closed_rows, first)
+    table.commit_in_order(result.drop(BATCH), [(versions[b.batch_id], b.batch_id, b.as_of, b.batch_id in with_keys) for b in pending],
+                          closed=closed, archive=archive, quarantine=set_aside(pending))
+    return table
+
+
 def replay_batches(
     spark: SparkSession,
     path: str,
@@ -205,4 +300,4 @@ def replay_batches(
     return table
 
 
-__all__ = ["LateBatch", "SchemaMismatch", "apply_scd", "check_feed", "replay_batches"]
+__all__ = ["LateBatch", "SchemaMismatch", "apply_scd", "check_feed", "replay_batches", "replay_in_order"]

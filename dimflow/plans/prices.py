@@ -18,7 +18,7 @@ from ..operators.stamps import current_rows
 from ..sources import schemas
 from ..sources.feeds import ordered_batches, read_named
 from ..sources.tables import SnapshotTable, workspace
-from .apply import replay_batches
+from .apply import replay_in_order
 
 KEY = schemas.STORE_KEY
 TRACKED = schemas.STORE_TRACKED
@@ -107,12 +107,12 @@ def store_price_history_replay(spark: SparkSession, data_dir: str, path: str | N
     if not table.exists():
         _import(spark, data_dir, table.path)
 
-    def step(current, net, batch, archive):
-        return scd.scd2(current, net, KEY, TRACKED, as_of=batch.as_of, mode="history")
+    def merge_all(current, changes, archive, first):
+        return scd.scd2(current, changes, KEY, TRACKED, mode="history", in_order=True)
 
-    replayed = replay_batches(spark, table.path, feed=price_feed(spark, data_dir),
-                              batches=price_batches(spark, data_dir), keys=KEY, merge_step=step,
-                              required=KEY + TRACKED, closed=~is_true(c("is_current")))
+    replayed = replay_in_order(spark, table.path, feed=price_feed(spark, data_dir),
+                               batches=price_batches(spark, data_dir), keys=KEY, merge_all=merge_all,
+                               required=KEY + TRACKED, closed=~is_true(c("is_current")))
     return replayed.read()
 
 
@@ -121,12 +121,12 @@ def store_price_scd1_replay(spark: SparkSession, data_dir: str, path: str | None
     good, _ = split_history(price_history(spark, data_dir))
     start = current_rows(good).select(*LIST_COLUMNS)
 
-    def step(current, net, batch):
-        return scd.scd1(current, net, KEY, TRACKED)
+    def merge_all(current, changes, archive, first):
+        return scd.scd1(current, changes, KEY, TRACKED, in_order=True)
 
     path = path or workspace(spark, "store_price_list")
-    table = replay_batches(spark, path, feed=price_feed(spark, data_dir), batches=price_batches(spark, data_dir),
-                           keys=KEY, merge_step=step, base=start, required=KEY + TRACKED)
+    table = replay_in_order(spark, path, feed=price_feed(spark, data_dir), batches=price_batches(spark, data_dir),
+                            keys=KEY, merge_all=merge_all, base=start, required=KEY + TRACKED)
     return table.read() if table.exists() else start
 
 

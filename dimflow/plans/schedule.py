@@ -22,21 +22,17 @@ from ..operators.stamps import Audit, current_rows
 from ..sources import schemas
 from ..sources.feeds import ordered_batches, read_named
 from ..sources.tables import SnapshotTable, workspace, write_table
-from .apply import replay_batches
+from .apply import replay_in_order
 from .prices import LIST_COLUMNS, split_history
 
 
-#: The column in which a merge says what it did to each row.
-ACTION = "__action"
-
-
 @dataclass
 class Dimension:
     name: str
     target: str
     keys: list[str]
     required: list[str]
-    step: Callable
+    merge_all: Callable
     base: Callable[[], DataFrame | None]
     # Rows that the first load leaves out, for the table's quarantine.
     set_aside: Callable[[], DataFrame] | None = None
@@ -52,9 +48,6 @@ def _dimensions(spark: SparkSession, data_dir: str) -> list[Dimension]:
     a_key, a_tracked = schemas.ACCOUNT_KEY, schemas.ACCOUNT_TRACKED
     p_key, p_tracked = schemas.STORE_KEY, schemas.STORE_TRACKED
 
-    def actor(b):
-        return F.lit(b.actor).cast("string")
-
     versions = ~is_true(F.col("is_current"))
 
     def prices_start():
@@ -62,24 +55,20 @@ def _dimensions(spark: SparkSession, data_dir: str) -> list[Dimension]:
 
     return [
         Dimension("account_dim", "account", a_key, a_key + a_tracked,
-                  lambda t, n, b: scd.scd1(t, n, a_key, a_tracked, as_of=b.as_of, audit=Audit(),
-                                           decision_column=ACTION),
+                  lambda t, n, *_: scd.scd1(t, n, a_key, a_tracked, audit=Audit(), in_order=True),
                   lambda: read_named(spark, data_dir, "account_dim")),
         Dimension("account_history", "account", a_key, a_key + a_tracked,
-                  lambda t, n, b, archive: scd.scd2(t, n, a_key, a_tracked, as_of=b.as_of, mode="history",
-                                                  audit=Audit(), actor=actor(b), decision_column=ACTION),
+                  lambda t, n, *_: scd.scd2(t, n, a_key, a_tracked, mode="history", audit=Audit(), actor=True, in_order=True),
                   lambda: read_named(spark, data_dir, "account_history"), closed=versions),
         Dimension("account_prev", "account", a_key, a_key + schemas.ACCOUNT_PREV_TRACKED,
-                  lambda t, n, b: scd.scd3(t, n, a_key, schemas.ACCOUNT_PREV_TRACKED,
-                                                  schemas.ACCOUNT_PREV_COLUMNS, mode="per_column", as_of=b.as_of,
-                                                  audit=Audit(), decision_column=ACTION),
+                  lambda t, n, *_: scd.scd3(t, n, a_key, schemas.ACCOUNT_PREV_TRACKED, schemas.ACCOUNT_PREV_COLUMNS,
+                                            mode="per_column", audit=Audit(), in_order=True),
                   lambda: read_named(spark, data_dir, "account_prev")),
         Dimension("store_price_history", "store_price", p_key, p_key + p_tracked,
-                  lambda t, n, b, archive: scd.scd2(t, n, p_key, p_tracked, as_of=b.as_of, mode="history",
-                                                    decision_column=ACTION),
+                  lambda t, n, *_: scd.scd2(t, n, p_key, p_tracked, mode="history", in_order=True),
                   prices_start, lambda: split_history(read_named(spark, data_dir, "store_price"))[1], versions),
         Dimension("store_price_list", "store_price", p_key, p_key + p_tracked,
-                  lambda t, n, b: scd.scd1(t, n, p_key, p_tracked, decision_column=ACTION),
+                  lambda t, n, *_: scd.scd1(t, n, p_key, p_tracked, in_order=True),
                   lambda: current_rows(prices_start()).select(*LIST_COLUMNS)),
     ]
 
@@ -98,9 +87,9 @@ def _apply_all(spark: SparkSession, data_dir: str, root: str, dims: list[Dimensi
         table = SnapshotTable(spark, path)
         if d.set_aside and not table.commits() and not (bad := d.set_aside()).isEmpty():
             table.commit(None, quarantine=bad, note="rows with bad validity bounds")
-        replay_batches(spark, path, feed=feeds[d.target], batches=[b for b in batches if b.target == d.target],
-                       keys=d.keys, merge_step=d.step, base=None if table.exists() else d.base(),
-                       required=d.required, closed=d.closed, count_by=ACTION)
+        replay_in_order(spark, path, feed=feeds[d.target], batches=[b for b in batches if b.target == d.target],
+                        keys=d.keys, merge_all=d.merge_all, base=None if table.exists() else d.base(),
+                        required=d.required, closed=d.closed)
 
     with ThreadPoolExecutor(max_workers=len(dims)) as pool:
         for done in [pool.submit(run, d) for d in dims]:

@@ -14,6 +14,9 @@ it closed itself. A table may also begin with a folder that is there already. On
 that is clustered keeps the rows of each key in one bucket, so that a merge reads
 them where they lie and shuffles only its batch.
 
+Many batches can be written at once, each as a version of its own. Their rows are then
+stored once, with the versions they hold in, instead of once for every version.
+
 This is a naming convention over Spark's own writer, not a storage engine:
 there is no in-place update, no file-level rewrite and one writer per table.
 """
@@ -22,11 +25,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions import c, is_true, quote
 
@@ -34,13 +39,15 @@ from ..functions import c, is_true, quote
 ACTIONS = ("insert", "update", "unchanged", "target_only")
 
 _CLOSED = "__closed"
+#: The first version that a row holds in and the first that it no longer holds in, and what made it.
+SINCE, UNTIL, ACTION = "__since", "__until", "__action"
 #: Ends the name of a folder with columns but no rows, which has no buckets either.
 _EMPTY = "-empty"
 _LOG = "_commits"
 _LOG_SCHEMA = (
     "version int, data string, batch_id bigint, as_of timestamp, row_count bigint, "
     "quarantine string, note string, committed_at timestamp, archive array<string>, counts map<string,bigint>, "
-    "cluster_by array<string>, buckets int"
+    "cluster_by array<string>, buckets int, past string"
 )
 
 
@@ -107,19 +114,31 @@ class SnapshotTable:
         if not log:
             raise FileNotFoundError(f"no table at {self.path}")
         entry = log[-1] if version is None else next(r for r in log if r.version == version)
-        return self.spark.read.parquet(entry.data, *(entry.archive or []))
+        folders = [entry.data, *(entry.archive or [])]
+        schema = self._own_schema(entry)
+        if not entry.past:
+            return self.spark.read.schema(schema).parquet(*folders)
+        spans = StructType([*schema.fields]).add(SINCE, "integer").add(UNTIL, "integer")
+        begun = F.coalesce(SINCE, F.lit(0)) <= entry.version
+        rows = self.spark.read.schema(spans).parquet(*folders, entry.past).where(begun & (c(UNTIL).isNull() | (c(UNTIL) > entry.version)))
+        return rows.drop(SINCE, UNTIL)
+
+    def _own_schema(self, entry: Row) -> StructType:
+        """The columns of a version, without what is stored about its rows."""
+        return StructType([f for f in self.spark.read.parquet(entry.data).schema.fields if f.name not in (SINCE, UNTIL, ACTION)])
 
     def read_parts(self) -> tuple[DataFrame, DataFrame | None]:
         """The latest version's rows that a merge may change, and its archive, or None if it has none."""
         entry = self.latest()
-        archive = self.spark.read.parquet(*entry.archive) if entry.archive else None
+        schema = self._own_schema(entry)
+        archive = self.spark.read.schema(schema).parquet(*entry.archive) if entry.archive else None
         in_buckets = entry.buckets and not entry.data.endswith(_EMPTY)
-        return self._read_clustered(entry) if in_buckets else self.spark.read.parquet(entry.data), archive
+        return self._read_clustered(entry) if in_buckets else self.spark.read.schema(schema).parquet(entry.data), archive
 
     def _read_clustered(self, entry: Row) -> DataFrame:
         """A version's own rows as a bucketed table, which only the catalog can describe to Spark."""
         name, columns = f"clustered_{uuid.uuid4().hex}", ", ".join(quote(n) for n in entry.cluster_by)
-        schema = self.spark.read.parquet(entry.data).schema.toDDL()
+        schema = self._own_schema(entry).toDDL()
         location = entry.data.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({columns}) INTO {entry.buckets} BUCKETS LOCATION '{location}'"
@@ -134,7 +153,7 @@ class SnapshotTable:
 
     def quarantine(self) -> DataFrame | None:
         """Rows set aside by all commits, or None if there are none."""
-        paths = [r.quarantine for r in self.commits() if r.quarantine]
+        paths = list(dict.fromkeys(r.quarantine for r in self.commits() if r.quarantine))
         return self.spark.read.parquet(*paths) if paths else None
 
     # ------------------------------------------------------------ writing
@@ -217,11 +236,75 @@ class SnapshotTable:
         self._log(version, data, batch_id, as_of, rows, qpath, note, archive, counts and counts.get, cluster if data else None)
         return version
 
-    def _log(self, version, data, batch_id, as_of, rows, quarantine, note, archive=None, counts=None, cluster=None) -> None:
+    def begin(self) -> None:
+        """Log that the table is being built, so that a run that stops before its first version can start again."""
+        if not (log := self.commits()):
+            self._check_location(log)
+            self._log(0, None, None, None, None, None, "begun")
+
+    def commit_in_order(
+        self,
+        df: DataFrame,
+        batches: Iterable[tuple[int, int, _dt.datetime, bool]],
+        *,
+        closed: Column | None = None,
+        archive: list[str] | None = None,
+        quarantine: DataFrame | None = None,
+    ) -> None:
+        """Write the versions of many batches at once; all become visible together.
+
+        ``df`` has the rows of every version that may change or did, with the versions
+        they hold in, as :mod:`dimflow.operators.backlog` gives them. ``batches`` has the
+        version, id and time of each batch and whether it changed the table. Rows
+        that are ``closed`` in the last version join the ``archive``. What
+        each batch inserted and updated is counted in the files written.
+        """
+        log = self.commits()
+        self._check_location(log)
+        cluster = next((Clustering(r.cluster_by, r.buckets) for r in reversed(log) if r.buckets), None)
+        batches = list(batches)
+        folder = f"{self.path}/v{batches[-1][0]:08d}-{uuid.uuid4().hex[:12]}"
+        kind = F.when(c(UNTIL).isNotNull(), "past").when(F.lit(False) if closed is None else is_true(closed), "true").otherwise("false")
+        self._write_rows(df.withColumn(_CLOSED, kind), folder, cluster, _CLOSED)
+        kinds = {r[0] for r in self.spark.read.schema(f"{_CLOSED} string").parquet(folder).distinct().collect()}
+        archive = [*(archive or []), *([f"{folder}/{_CLOSED}=true"] if "true" in kinds else [])]
+        past = f"{folder}/{_CLOSED}=past" if "past" in kinds else None
+        data = f"{folder}/{_CLOSED}=false" if "false" in kinds else self._write_empty(df, folder)
+        made = self.spark.read.schema(f"{SINCE} int, {ACTION} string").parquet(folder).where(c(ACTION).isNotNull())
+        counted = {(r[0], r[1]): r[2] for r in made.groupBy(SINCE, ACTION).count().collect()}
+        qpath = None
+        if quarantine is not None:
+            qpath = f"{self.path}/_quarantine/q{batches[-1][0]:08d}-{uuid.uuid4().hex[:12]}"
+            quarantine.write.mode("errorifexists").parquet(qpath)
+        rows = self.spark.read.parquet(data, *archive).count()
+        last = max(version for version, _, _, changed in batches if changed)
+        entries = []
+        for version, batch_id, as_of, changed in reversed(batches):
+            if not changed:
+                entries.append(self._entry(version, None, batch_id, as_of, None, qpath, None))
+                continue
+            counts = {action: counted.get((version, action), 0) for action in ("insert", "update")}
+            entries.append(self._entry(version, data, batch_id, as_of, rows, qpath, None, archive or None, counts, cluster, None if version == last else past))
+            rows -= counts["insert"]
+        self._append(entries)
+
+    def keep_closed(self, df: DataFrame) -> list[str]:
+        """Write the closed rows that a table starts with, as the beginning of its archive."""
+        folder = f"{self.path}/v{0:08d}-{uuid.uuid4().hex[:12]}/{_CLOSED}=true"
+        df.write.mode("errorifexists").parquet(folder)
+        return [folder]
+
+    def _log(self, *values) -> None:
+        self._append([self._entry(*values)])
+
+    @staticmethod
+    def _entry(version, data, batch_id, as_of, rows, quarantine, note, archive=None, counts=None, cluster=None, past=None) -> tuple:
         now = _dt.datetime.now(_dt.timezone.utc)
-        values = (version, data, batch_id, as_of, rows, quarantine, note, now, archive, counts, *(cluster or (None, None)))
-        entry = self.spark.createDataFrame([values], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/{_LOG}")
+        return (version, data, batch_id, as_of, rows, quarantine, note, now, archive, counts, *(cluster or (None, None)), past)
+
+    def _append(self, entries: list[tuple]) -> None:
+        log = self.spark.createDataFrame(entries, _LOG_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(f"{self.path}/{_LOG}")
 
     def _write_rows(self, df: DataFrame, folder: str, cluster: Clustering | None, partition_by: str | None = None) -> None:
         """Write rows to a new folder, one file per bucket if they are clustered."""
