@@ -142,8 +142,9 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFram
     width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
     blocks = stored(packed(vectors, width))
     axes = rotation(blocks, width)
-    # The longest block gives every query a first score to beat.
-    longest = blocks.orderBy(F.desc("high"), F.desc("low")).limit(1).collect()
+    # The longest block gives every query a first score to beat. It is found by its lengths, so that no other block leaves its task.
+    reach = blocks.agg(F.max(F.struct("high", "low")).alias("reach")).first()["reach"]
+    longest = blocks.where((F.col("high") == reach["high"]) & (F.col("low") == reach["low"])).limit(1).collect() if reach else []
     head = unpack(longest[0]["ids"], longest[0]["vectors"]) if longest else (np.zeros(0, np.int64), np.zeros((0, width)))
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +162,9 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFram
     left = asked.select(F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"), F.col("high").alias("q_high"), "least", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), "known")
     right = blocks.withColumn("lane", F.pmod(F.hash("ids"), F.lit(lanes)))
     reachable = F.col("q_high") * F.col("high") * (1 + 1e-9) + 1 >= F.col("least")
-    met = left.join(right, "lane").where(reachable).select("q_ids", "q_vectors", "known", "ids", "vectors")
+    # Few queries look small enough to broadcast or to join in one task, but every lane has a copy of them and much to multiply.
+    left, right = left.repartition(lanes, "lane"), right.repartition(lanes, "lane")
+    met = left.hint("merge").join(right, "lane").where(reachable).select("q_ids", "q_vectors", "known", "ids", "vectors")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

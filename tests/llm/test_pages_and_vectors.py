@@ -49,3 +49,12 @@ def test_products_equal_brute_force(spark):
         want |= {(q, n, k, -s) for n, (s, k) in enumerate(scores, 1)}
     assert {tuple(r) for r in top_products.top_products(table.where("id % 50 = 0"), table).collect()} == want
     assert top_products.top_products(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_queries_are_not_broadcast_once_for_every_lane(spark):
+    table = spark.range(200).select("id", F.array((F.col("id") % 7).cast("double"), F.lit(1.0)).alias("vector"))
+    best = top_products.top_products(table.where("id % 50 = 0"), table)
+    assert best.count() == 20
+    best.collect()
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan and "SortMergeJoin" in plan
