@@ -14,7 +14,8 @@ from .columns import c
 
 # The three accepted shapes; the time part is optional and separated by a
 # space or a 'T'. Hours 00-23, minutes and seconds 00-59.
-_SHAPE = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T]([01]\d|2[0-3]):([0-5]\d):([0-5]\d))?\z"
+_SHAPE = r"^\d{4}-\d{2}-\d{2}(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+_DATE_ONLY = 10
 
 
 def parse_strict_timestamp(text: Column) -> Column:
@@ -22,16 +23,9 @@ def parse_strict_timestamp(text: Column) -> Column:
 
     NULL input also gives NULL; use :func:`is_valid_bound` to tell the two apart.
     """
-    matches = text.rlike(_SHAPE)
-
-    def part(i: int) -> Column:
-        raw = F.regexp_extract(text, _SHAPE, i)
-        return F.when(raw == "", F.lit(0)).otherwise(raw.cast("int"))
-
-    stamp = F.try_make_timestamp(
-        part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(16,6)"), F.lit("UTC")
-    )
-    return F.when(matches, stamp)
+    # With the zone in the text, the session's own plays no part.
+    rest = F.when(F.length(text) == _DATE_ONLY, "T00:00:00Z").otherwise("Z")
+    return F.when(text.rlike(_SHAPE), F.concat(text, rest).try_cast("timestamp"))
 
 
 def is_valid_bound(text: Column) -> Column:

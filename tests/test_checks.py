@@ -32,6 +32,13 @@ def test_strict_timestamps(spark, text, expected):
     assert got == expected
 
 
+def test_a_strict_timestamp_is_matched_with_its_pattern_once(spark):
+    """Each further match costs as much again, on every row of a history."""
+    parsed = spark.range(1).select(parse_strict_timestamp(F.col("id").cast("string")).alias("at"))
+    plan = parsed._jdf.queryExecution().analyzed().toString()
+    assert plan.count("(?:[ T]") == 1
+
+
 def test_schema_verdicts():
     src = T.StructType.fromDDL("a int, b string, c decimal(10,2), d bigint, e array<int>, x string")
     dst = T.StructType.fromDDL("a bigint, b string, c decimal(12,2), d int, e array<bigint>, m timestamp")
