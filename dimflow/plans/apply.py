@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import all_of, as_column, c, is_true
 from ..operators.backlog import ACTOR, AS_OF, BATCH, NEXT, TURN, VERSION
 from ..operators.checks import SchemaMismatch, conform, require_unique_keys
-from ..operators.net import latest_per_key, null_keys
+from ..operators.net import latest_in_batch, latest_per_key, null_keys
 from ..operators.scd import scd1, scd2, scd3
 from ..operators.stamps import Audit, Validity, initial_load
 from ..sources.feeds import Batch
@@ -146,6 +146,7 @@ def replay_in_order(
     required: list[str] | None = None,
     most: int | None = None,
     closed: Column | None = None,
+    net: Callable[[], DataFrame] | None = None,
 ) -> SnapshotTable:
     """Apply ``batches`` in order to the table at ``path``, all in one pass, and return the table.
 
@@ -153,7 +154,8 @@ def replay_in_order(
     batches: ``merge_all`` gets the table's rows that may change, the net changes of all
     batches, the archive (None without ``closed``) and what is known of the first batch,
     and merges them ``in_order`` (see :mod:`dimflow.operators.backlog`). Its result is written once. The versions
-    become visible together, so a run that stops before that starts again.
+    become visible together, so a run that stops before that starts again. ``net``
+    gives the feed's rows :func:`latest_in_batch` where several tables share them.
     """
     table = SnapshotTable(spark, path)
     exists = table.exists()
@@ -197,8 +199,7 @@ def replay_in_order(
     kind = f"{VERSION} int, {AS_OF} timestamp, {ACTOR} string, batch_id bigint"
     known = spark.createDataFrame([(f[3], *f[:3], i, after) for i, (f, after) in enumerate(zip(facts, [*facts[1:], None]), 1)],
                                   f"__of bigint, {VERSION} int, {AS_OF} timestamp, {ACTOR} string, {TURN} int, {NEXT} struct<{kind}>")
-    net = latest_per_key(feed, keys, ["extracted_at", "change_id"], group_by=["batch_id"])
-    net = net.join(F.broadcast(known), c("batch_id") == c("__of")).drop("__of")
+    changes = (net() if net else latest_in_batch(feed, keys)).join(F.broadcast(known), c("batch_id") == c("__of")).drop("__of")
     first = F.struct(*[as_column(v).cast(t).alias(n) for v, (n, t) in zip(facts[0], (f.split() for f in kind.split(", ")))])
     archive = closed_rows = None
     if closed is not None and exists:
@@ -207,7 +208,7 @@ def replay_in_order(
     elif closed is not None:
         archive = table.keep_closed(start.where(is_true(closed)))
         start, closed_rows = start.where(~is_true(closed)), spark.read.schema(start.schema).parquet(*archive)
-    result = merge_all(start, net, closed_rows, first)
+    result = merge_all(start, changes, closed_rows, first)
     table.commit_in_order(result.drop(BATCH), [(versions[b.batch_id], b.batch_id, b.as_of, b.batch_id in with_keys) for b in pending],
                           closed=closed, archive=archive, quarantine=set_aside(pending))
     return table

@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,10 +80,21 @@ def _apply_all(spark: SparkSession, data_dir: str, root: str, dims: list[Dimensi
 
     Spark runs jobs submitted from several threads side by side, so the
     dimensions are driven concurrently, each through its own ordered replay.
+    Those of one feed share its net changes, which are worked out once.
     """
     feeds = {target: read_named(spark, data_dir, name) for target, name in FEEDS.items()}
     batches = ordered_batches(read_named(spark, data_dir, "batch_manifest"))
 
+    shared, lock, keys = SnapshotTable(spark, f"{root}/_feeds"), Lock(), {d.target: d.keys for d in dims}
+
+    @cache
+    def net_changes(target: str) -> DataFrame:
+        return shared.stage(net.latest_in_batch(feeds[target], keys[target]), target)
+
+    def net_once(target: str) -> DataFrame:
+        with lock:
+            return net_changes(target)
+
     def run(d: Dimension) -> None:
         path = f"{root}/{d.name}"
         table = SnapshotTable(spark, path)
@@ -89,11 +102,14 @@ def _apply_all(spark: SparkSession, data_dir: str, root: str, dims: list[Dimensi
             table.commit(None, quarantine=bad, note="rows with bad validity bounds")
         replay_in_order(spark, path, feed=feeds[d.target], batches=[b for b in batches if b.target == d.target],
                         keys=d.keys, merge_all=d.merge_all, base=None if table.exists() else d.base(),
-                        required=d.required, closed=d.closed)
-
-    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
-        for done in [pool.submit(run, d) for d in dims]:
-            done.result()
+                        required=d.required, closed=d.closed, net=lambda: net_once(d.target))
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+            for done in [pool.submit(run, d) for d in dims]:
+                done.result()
+    finally:
+        shared.drop_staged()
 
 
 def run_schedule(spark: SparkSession, data_dir: str, root: str) -> DataFrame:

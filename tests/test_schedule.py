@@ -1,6 +1,7 @@
 """The scheduled job leaves each dimension as its own ordered replay does,
 and reports one row per (batch, dimension its target feeds)."""
 
+from dimflow.operators import net
 from dimflow.plans import accounts, prices
 from dimflow.plans.schedule import run_schedule
 from dimflow.sources.tables import SnapshotTable
@@ -27,3 +28,15 @@ def test_schedule_equals_standalone_replays(spark, data_root, tmp_path):
         got = spark_rows(SnapshotTable(spark, f"{root}/{name}").read())
         want = spark_rows(job(spark, d))
         assert got == want, f"{name}: " + diff(got, want)
+
+
+def test_dimensions_share_the_net_changes_of_their_feed(spark, data_root, tmp_path, monkeypatch):
+    reduced, latest_per_key = [], net.latest_per_key
+
+    def counted(df, keys, *args, **options):
+        reduced.append(keys)
+        return latest_per_key(df, keys, *args, **options)
+
+    monkeypatch.setattr(net, "latest_per_key", counted)
+    run_schedule(spark, f"{data_root}/odd", str(tmp_path / "schedule"))
+    assert sorted(reduced) == [["account_id"], ["store_id", "sku"]]
