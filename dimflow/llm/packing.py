@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .byte_tokens import read_vocabulary
-from .columns import Recent, kept, stored
+from .columns import Recent, forget, kept, stored
 from .words import blocks
 
 #: A character put between words of symbols that are encoded together. Words that have it are encoded alone.
@@ -127,13 +127,16 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 1, text
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in blocks(batch, "ids"):
-                yield pieces(rows, length)
-
     placed = ids.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("offset")).alias("at"), "ids")
-    return placed.mapInArrow(cut, PIECES)
+    return placed.mapInArrow(lambda batches: cut(batches, length), PIECES)
+
+
+def cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of placed documents, without the words that this worker has kept from tokenizing."""
+    forget()
+    for batch in batches:
+        for rows in blocks(batch, "ids"):
+            yield pieces(rows, length)
 
 
 def pieces(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:

@@ -10,7 +10,7 @@ import tiktoken
 import tokenizers
 from pyspark.sql import functions as F
 
-from dimflow.llm import byte_tokens, packing, token_counts
+from dimflow.llm import byte_tokens, columns, packing, token_counts
 from dimflow.llm.bpe import PrefixTokens
 
 # Invented texts: words, runs of spaces, control characters, accents apart from their letters.
@@ -85,3 +85,9 @@ def test_word_ids_do_not_depend_on_what_is_remembered():
     for part in (texts, texts[::-1], texts[:1]):
         want = [words.tokenizer.encode(t, add_special_tokens=False).ids for t in part]
         assert [list(memoryview(x).cast("I")) for x in words.encode(part)] == want
+
+
+def test_cutting_frees_what_tokenizing_has_kept():
+    columns.kept(dict)
+    assert list(packing.cut(iter([]), 8)) == []
+    assert not columns._kept
