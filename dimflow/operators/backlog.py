@@ -17,17 +17,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..functions import SOURCE_FLAG, TARGET_FLAG, all_of, c, is_true, keys_equal, s
 from ..sources.tables import ACTION, SINCE, UNTIL
 from .fold import ACTOR, AS_OF
+from .matching import prefix_source
 
 VERSION, TURN, NEXT = "__version", "__turn", "__next"
 BATCH = "__batch"
 _CHANGES, _GONE = "__changes", "__gone"
+#: A change's place among those of its key, the first one, and when what it says ends.
+_PLACE, _FIRST, _END = "__place", "__first", "__end"
 #: What a change and :data:`NEXT` say of a batch.
 OF_BATCH = [VERSION, AS_OF, ACTOR, "batch_id"]
 
@@ -119,6 +122,49 @@ def merge_in_order(
     return _unfolded(joined.select(rows.alias("__rows")).unionByName(passing))
 
 
+def overwrite_in_order(
+    target: DataFrame,
+    changes: DataFrame,
+    keys: list[str],
+    update_set: Callable[[Side], dict[str, Column]],
+    insert_values: Callable[[Side], dict[str, Column]],
+) -> DataFrame:
+    """:func:`merge_in_order` where every change overwrites the same columns, whatever they held.
+
+    A row after a change then depends on that change and the row the key began with, so
+    no list of versions is built.
+    """
+    kind = _nullable(target)
+    has_key = all_of([c(k).isNotNull() for k in keys])
+    order = Window.partitionBy(*[c(k) for k in keys]).orderBy(c(VERSION))
+    updated = update_set(s)
+    kept = [n for n in changes.columns if n in target.columns and n not in keys and n not in updated]
+    source = changes.select(*[c(n) for n in changes.columns if n in target.columns or n in OF_BATCH], F.row_number().over(order).alias(_PLACE),
+                            F.lead(c(VERSION)).over(order).alias(_END), F.first(F.struct(*[c(n) for n in [*kept, *OF_BATCH]])).over(order).alias(_FIRST))
+    joined = target.where(has_key).withColumn(TARGET_FLAG, F.lit(True)).join(prefix_source(source), keys_equal(keys), "full")
+    stored, met = c(TARGET_FLAG).isNotNull(), c(SOURCE_FLAG).isNotNull()
+
+    def first(name: str) -> Column:
+        return s(_FIRST)[name]
+
+    begun = {n: first(n) for n in kept} | {k: s(k) for k in keys} | insert_values(first)
+    held = {n: c(n) for n in target.columns}
+    after = {n: F.when(stored, c(n)).otherwise(begun.get(n, F.lit(None))) for n in target.columns} | updated
+    after |= {SINCE: s(VERSION), UNTIL: s(_END), ACTION: F.when(stored | (s(_PLACE) > 1), "update").otherwise("insert"), BATCH: s("batch_id")}
+    before = F.when(stored & (~met | (s(_PLACE) == 1)), _row(kind, held | {UNTIL: s(VERSION)}))
+    return _listed(joined, [before, F.when(met, _row(kind, after))], keys).unionByName(_passing(target.where(~has_key), kind))
+
+
+def _listed(rows: DataFrame, found: list[Column], keys: list[str]) -> DataFrame:
+    """The rows in some columns, as far as these are not NULL. No row lacks a key."""
+    return rows.select(F.inline(F.array(*found))).where(c(keys[0]).isNotNull())
+
+
+def _passing(target: DataFrame, kind: StructType) -> DataFrame:
+    """Rows that no batch can change."""
+    return target.select(*[(c(f.name) if f.name in target.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in kind.fields])
+
+
 def history_in_order(
     target: DataFrame,
     changes: DataFrame,
@@ -206,4 +252,4 @@ def _with_absences(changes: Column, first: Column) -> Column:
     return F.when(start[TURN] > 1, F.concat(F.array(gone(start, first)), rest)).otherwise(rest)
 
 
-__all__ = ["ACTION", "ACTOR", "AS_OF", "BATCH", "NEXT", "OF_BATCH", "SINCE", "TURN", "UNTIL", "VERSION", "history_in_order", "merge_in_order"]
+__all__ = ["ACTION", "ACTOR", "AS_OF", "BATCH", "NEXT", "OF_BATCH", "SINCE", "TURN", "UNTIL", "VERSION", "history_in_order", "merge_in_order", "overwrite_in_order"]

@@ -38,7 +38,7 @@ from ..functions import (
     row_differs,
     s,
 )
-from .backlog import ACTOR, AS_OF, Side, history_in_order, merge_in_order
+from .backlog import ACTOR, AS_OF, Side, history_in_order, merge_in_order, overwrite_in_order
 from .matching import key_present, merge, prefix_source
 from .stamps import Audit, Validity
 
@@ -151,6 +151,8 @@ def scd1(
         return {"update_when": None if update_columns else F.lit(False), "update_set": update_set,
                 "insert_values": _insert_stamps(*stamps)}
 
+    if in_order and update_columns:
+        return overwrite_in_order(target, source, keys, lambda new: rules(c, new)["update_set"], lambda new: rules(c, new)["insert_values"])
     if in_order:
         return merge_in_order(target, source, keys, rules)
     return merge(target, source, keys, **rules(c, s), decision_column=decision_column)

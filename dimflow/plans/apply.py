@@ -199,7 +199,9 @@ def replay_in_order(
     kind = f"{VERSION} int, {AS_OF} timestamp, {ACTOR} string, batch_id bigint"
     known = spark.createDataFrame([(f[3], *f[:3], i, after) for i, (f, after) in enumerate(zip(facts, [*facts[1:], None]), 1)],
                                   f"__of bigint, {VERSION} int, {AS_OF} timestamp, {ACTOR} string, {TURN} int, {NEXT} struct<{kind}>")
-    changes = (net() if net else latest_in_batch(feed, keys)).join(F.broadcast(known), c("batch_id") == c("__of")).drop("__of")
+    # A run of some batches reads and reduces only their rows.
+    rows = feed if most is None else of(merged)
+    changes = (net() if net else latest_in_batch(rows, keys)).join(F.broadcast(known), c("batch_id") == c("__of")).drop("__of")
     first = F.struct(*[as_column(v).cast(t).alias(n) for v, (n, t) in zip(facts[0], (f.split() for f in kind.split(", ")))])
     archive = closed_rows = None
     if closed is not None and exists:

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from dimflow.operators import scd
+from dimflow.plans import apply
 from dimflow.plans.apply import replay_batches, replay_in_order
 from dimflow.sources.feeds import Batch
 from dimflow.sources.tables import SnapshotTable
@@ -35,3 +36,20 @@ def test_versions_equal_those_of_single_merges_and_rows_are_stored_once(spark, t
     stored = spark.read.option("recursiveFileLookup", "true").parquet(*[str(p) for p in (tmp_path / "once").glob("v*")])
     assert stored.count() < 500 + 2 * len(rows)
     assert SnapshotTable(spark, once.path).quarantine().count() == 5
+
+
+def test_a_run_of_some_batches_reduces_only_their_rows(spark, tmp_path, monkeypatch):
+    reduced, latest_in_batch = [], apply.latest_in_batch
+
+    def seen(feed, keys):
+        reduced.append(sorted(r[0] for r in feed.select("batch_id").distinct().collect()))
+        return latest_in_batch(feed, keys)
+
+    monkeypatch.setattr(apply, "latest_in_batch", seen)
+    rows = [(b.batch_id, key, f"{b.batch_id}", b.as_of, b.batch_id) for b in BATCHES[:3] for key in (1, b.batch_id)]
+    feed = spark.createDataFrame(rows, "batch_id bigint, id bigint, v string, extracted_at timestamp, change_id bigint")
+    table = replay_in_order(spark, str(tmp_path / "some"), feed=feed, batches=BATCHES[:3], keys=["id"], most=1,
+                            base=spark.createDataFrame([(1, "old"), (1, "copy"), (None, "no key")], "id bigint, v string"),
+                            merge_all=lambda t, n, *_: scd.scd1(t, n, ["id"], ["v"], in_order=True))
+    assert reduced == [[10]]
+    assert sorted(map(tuple, table.read().collect()), key=str) == [(1, "10"), (1, "10"), (10, "10"), (None, "no key")]
