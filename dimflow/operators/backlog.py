@@ -21,16 +21,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from ..functions import SOURCE_FLAG, TARGET_FLAG, all_of, c, is_true, keys_equal, s
+from ..functions import SOURCE_FLAG, SOURCE_PREFIX, TARGET_FLAG, all_of, c, is_true, keys_equal, s
 from ..sources.tables import ACTION, SINCE, UNTIL
 from .fold import ACTOR, AS_OF
 from .matching import prefix_source
 
 VERSION, TURN, NEXT = "__version", "__turn", "__next"
 BATCH = "__batch"
-_CHANGES, _GONE = "__changes", "__gone"
-#: A change's place among those of its key, the first one, and when what it says ends.
-_PLACE, _FIRST, _END = "__place", "__first", "__end"
+_CHANGES = "__changes"
+#: A change's place among those of its key, the one before it, the first one, and when what it says ends.
+_PLACE, _BEFORE, _FIRST, _END = "__place", "__before", "__first", "__end"
+#: The first full extract after a change that lacks its key, the same of the change before it, and of the key's last.
+_GONE, _MISSED, _LAST = "__gone", "__missed", "__last"
+#: A current row's number among those of its key, whether these differ, and what comes of it.
+_COPY, _MIXED, _HELD, _UNTIL, _OPENS = "__copy", "__mixed", "__held", "__ends", "__opens"
 #: What a change and :data:`NEXT` say of a batch.
 OF_BATCH = [VERSION, AS_OF, ACTOR, "batch_id"]
 
@@ -52,7 +56,7 @@ def _row(kind: StructType, values: dict[str, Column]) -> Column:
 
 def _in_order(target: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key with its changes by version, at most one per batch."""
-    needed = {*target.columns, *OF_BATCH, TURN, NEXT, _GONE} - {VERSION, *keys}
+    needed = {*target.columns, *OF_BATCH} - {VERSION, *keys}
     own = [VERSION, *[n for n in changes.columns if n in needed]]
     rows = changes.groupBy(*[c(k).alias(f"__src_{k}") for k in keys])
     return rows.agg(F.sort_array(F.collect_list(F.struct(*[c(n) for n in own]))).alias(_CHANGES)).withColumn(SOURCE_FLAG, F.lit(True))
@@ -165,11 +169,31 @@ def _passing(target: DataFrame, kind: StructType) -> DataFrame:
     return target.select(*[(c(f.name) if f.name in target.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in kind.fields])
 
 
+def _turns(changes: DataFrame, keys: list[str], tracked: list[str], extracts: bool) -> DataFrame:
+    """Each key's first change and those that differ from the one before them, with the batch at which what they say ends.
+
+    With full ``extracts`` it also ends at the first batch that lacks the key.
+    """
+    order = Window.partitionBy(*[c(k) for k in keys]).orderBy(c(VERSION))
+    values, batch = F.struct(*[c(n) for n in tracked]), F.struct(*[c(n) for n in OF_BATCH])
+    rows = changes.withColumns({_PLACE: F.row_number().over(order), _BEFORE: F.lag(values).over(order)})
+    turned = (c(_PLACE) == 1) | ~values.eqNullSafe(c(_BEFORE))
+    if not extracts:
+        return rows.where(turned).withColumn(_END, F.lead(batch).over(order)).drop(_BEFORE)
+    follows = F.coalesce(F.lead(c(TURN)).over(order) == c(TURN) + 1, F.lit(False))
+    rows = rows.withColumn(_GONE, F.when(~follows, c(NEXT)))
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumns({_MISSED: F.lag(c(_GONE)).over(order), _LAST: F.last(c(_GONE)).over(whole)})
+    starts = rows.where(turned | c(_MISSED).isNotNull())
+    end = F.coalesce(F.lead(F.coalesce(c(_MISSED), batch)).over(order), c(_LAST))
+    return starts.withColumn(_END, end).drop(_BEFORE, _GONE, _MISSED, _LAST, NEXT)
+
+
 def history_in_order(
     target: DataFrame,
     changes: DataFrame,
     keys: list[str],
-    differs: Callable[[Side, Side], Column],
+    tracked: list[str],
     opened: Callable[[Side], dict[str, Column]],
     closing: Callable[[Side], dict[str, Column]],
     is_current: Column,
@@ -177,79 +201,46 @@ def history_in_order(
 ) -> DataFrame:
     """The history-keeping merge of every batch of ``changes``, one after another.
 
-    A current row closes at the first change that differs from it. A change opens a
+    A current row closes at the first change that differs from it in a ``tracked`` column,
+    NULL being a value. A change opens a
     row if it differs from the one before it; a key's first does if a current row
     closes there or the key has none. With ``first_extract``, the
     first batch as in :data:`NEXT`, batches name every live key: rows also close at the first batch without them.
     """
-    kind = _nullable(target)
+    kind, extracts = _nullable(target), first_extract is not None
     has_key = all_of([c(k).isNotNull() for k in keys])
-    source = _in_order(target, changes if first_extract is None else changes.withColumn(_GONE, F.lit(False)), keys)
-    if first_extract is not None:
-        source = source.withColumn(_CHANGES, _with_absences(c(_CHANGES), first_extract))
-
-    def side(row: Column) -> Side:
-        return lambda name: row[name]
-
-    def ends(old: Side, change: Column) -> Column:
-        other = differs(old, side(change))
-        return change[_GONE] | other if first_extract is not None else other
-
-    def versions(values: dict[str, Column], end: Column) -> Column:
+    needed = {*target.columns, *OF_BATCH, *([TURN, NEXT] if extracts else [])}
+    source = prefix_source(_turns(changes.select(*[c(n) for n in changes.columns if n in needed]), keys, tracked, extracts))
+
+    # A key's first change differs from one of its current rows if it differs from any one or these differ.
+    copies = Window.partitionBy(*[c(k) for k in keys])
+    values = F.struct(*[c(n) for n in tracked])
+    current = target.where(is_current & has_key).withColumns({
+        TARGET_FLAG: F.lit(True), _COPY: F.row_number().over(copies.orderBy(*[c(k) for k in keys])),
+        _MIXED: ~F.min(values).over(copies).eqNullSafe(F.max(values).over(copies)),
+    })
+    # Later changes only open rows of their own, so one of the key's rows is enough to meet them.
+    joined = current.join(source, keys_equal(keys) & ((c(_COPY) == 1) | (s(_PLACE) == 1)), "full")
+    stored, met = c(TARGET_FLAG).isNotNull(), c(SOURCE_FLAG).isNotNull()
+    differs = ~values.eqNullSafe(F.struct(*[s(n).alias(n) for n in tracked]))
+    now = F.struct(*[s(n).alias(n) for n in OF_BATCH])
+    end = F.when(met & differs, now).otherwise(s(_END))
+    opens = ~stored | (s(_PLACE) > 1) | c(_MIXED) | differs
+    if extracts:
+        late = ~met | (s(TURN) > 1)
+        end, opens = F.when(late, first_extract.cast(source.schema[f"{SOURCE_PREFIX}{_END}"].dataType)).otherwise(end), opens | late
+    opens = met & (~stored | (c(_COPY) == 1)) & opens
+    joined = joined.withColumns({_HELD: stored & (~met | (s(_PLACE) == 1)), _UNTIL: end, _OPENS: opens})
+
+    def versions(there: Column, values: dict[str, Column], end: Column) -> list[Column]:
         """A row as it is while open and, if it closes, from then on."""
         until = {SINCE: end[VERSION], ACTION: F.lit("update"), BATCH: end["batch_id"]}
-        before = _row(kind, values | {UNTIL: end[VERSION]})
-        return F.when(end.isNull(), F.array(before)).otherwise(F.array(before, _row(kind, values | closing(side(end)) | until)))
-
-    joined = target.where(is_current & has_key).join(source, keys_equal(keys), "left")
-    if first_extract is not None:
-        # Rows of a key that no batch has close at the first one.
-        kind_of = source.schema[_CHANGES].dataType
-        known = {_GONE: F.lit(True), **{n: first_extract[n] for n in OF_BATCH}}
-        absent = F.struct(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in kind_of.elementType.fields])
-        joined = joined.withColumn(_CHANGES, F.coalesce(_CHANGES, F.array(absent)))
-    end = F.get(F.filter(c(_CHANGES), lambda change: ends(c, change)), F.lit(0))
-    kept = joined.withColumn("__end", end).select(versions({n: c(n) for n in target.columns}, c("__end")).alias("__rows"))
-
-    met = (
-        joined.where(c(SOURCE_FLAG).isNotNull())
-        .groupBy(*[s(k).alias(f"__met_{i}") for i, k in enumerate(keys)])
-        .agg(F.max(ends(c, F.get(c(_CHANGES), F.lit(0)))).alias("__closed"))
-    )
-    same_key = all_of([s(k) == c(f"__met_{i}") for i, k in enumerate(keys)])
-    fresh = source.join(met, same_key, "left")
-
-    def turns(change: Column, i: Column) -> Column:
-        before = F.get(c(_CHANGES), i - 1)
-        other = ends(side(before), change)
-        return F.when(i == 0, F.coalesce(c("__closed"), F.lit(True))).otherwise(before[_GONE] | other if first_extract is not None else other)
-
-    fresh = fresh.withColumn(_CHANGES, F.filter(c(_CHANGES), turns))
-    pairs = F.transform(_CHANGES, lambda change, i: F.struct(change.alias("now"), F.get(c(_CHANGES), i + 1).alias("end")))
-    fresh = fresh.select(*[s(k) for k in keys], F.explode_outer(pairs).alias("__pair")).where("__pair is not null").select(*[s(k) for k in keys], "__pair.*")
-    if first_extract is not None:
-        fresh = fresh.where(~c("now")[_GONE])
-    now = side(c("now"))
-    fresh = fresh.select(versions(_inserted(target, changes, keys, now, opened(now)), c("end")).alias("__rows"))
-    passing = target.where(~is_current | ~has_key).select(F.array(_row(kind, {n: c(n) for n in target.columns})).alias("__rows"))
-    return _unfolded(kept.unionByName(fresh).unionByName(passing))
-
-
-def _with_absences(changes: Column, first: Column) -> Column:
-    """A key's changes, and before and after them the first batches that lack the key."""
-
-    def gone(change: Column, batch: Column) -> Column:
-        for name in OF_BATCH:
-            change = change.withField(name, batch[name])
-        return change.withField(_GONE, F.lit(True))
-
-    def followed(change: Column, i: Column) -> Column:
-        stays = change[NEXT].isNull() | F.coalesce(F.get(changes, i + 1)[TURN] == change[TURN] + 1, F.lit(False))
-        return F.when(stays, F.array(change)).otherwise(F.array(change, gone(change, change[NEXT])))
-
-    start = F.get(changes, F.lit(0))
-    rest = F.flatten(F.transform(changes, followed))
-    return F.when(start[TURN] > 1, F.concat(F.array(gone(start, first)), rest)).otherwise(rest)
+        return [F.when(there, _row(kind, values | {UNTIL: end[VERSION]})),
+                F.when(there & end.isNotNull(), _row(kind, values | closing(lambda name: end[name]) | until))]
+
+    kept = versions(c(_HELD), {n: c(n) for n in target.columns}, c(_UNTIL))
+    fresh = versions(c(_OPENS), _inserted(target, changes, keys, s, opened(s)), s(_END))
+    return _listed(joined, [*kept, *fresh], keys).unionByName(_passing(target.where(~is_current | ~has_key), kind))
 
 
 __all__ = ["ACTION", "ACTOR", "AS_OF", "BATCH", "NEXT", "OF_BATCH", "SINCE", "TURN", "UNTIL", "VERSION", "history_in_order", "merge_in_order", "overwrite_in_order"]

@@ -222,7 +222,9 @@ def scd2(
             return row_differs(tracked, null_safe, old, new)
 
         if mode == "history":
-            return history_in_order(target, source, keys, differs, lambda new: opening(*_of_batch(new, actor)),
+            if not null_safe:
+                raise ValueError("batches merged in order with full history compare NULL as a value")
+            return history_in_order(target, source, keys, tracked, lambda new: opening(*_of_batch(new, actor)),
                                     lambda new: ending(*_of_batch(new, actor)), is_true(c(validity.current)), first_extract)
 
         def rules(old: Side, new: Side) -> dict:

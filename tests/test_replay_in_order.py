@@ -53,3 +53,24 @@ def test_a_run_of_some_batches_reduces_only_their_rows(spark, tmp_path, monkeypa
                             merge_all=lambda t, n, *_: scd.scd1(t, n, ["id"], ["v"], in_order=True))
     assert reduced == [[10]]
     assert sorted(map(tuple, table.read().collect()), key=str) == [(1, "10"), (1, "10"), (10, "10"), (None, "no key")]
+
+
+def test_history_in_order_equals_single_merges_without_lists_of_changes(spark):
+    # Made-up keys: 1 has two current rows that differ, 2 leaves and returns, 3 never comes, 4 is new, 5 has two equal rows.
+    kind = "id bigint, v string, effective_date timestamp, end_date timestamp, is_current boolean"
+    table = spark.createDataFrame([(k, v, None, None, True) for k, v in [(1, "a"), (1, "b"), (2, "a"), (3, None), (5, "a"), (5, "a"), (None, "a")]], kind)
+    given = [[(1, "a"), (2, "a"), (5, "a")], [(1, "a"), (4, None), (5, "b")], [(1, None), (2, "a"), (4, None), (5, "b")]]
+    facts = [(i + 1, b.as_of, b.actor, b.batch_id) for i, b in enumerate(BATCHES[:3])]
+    of_batch = "__version int, __as_of timestamp, __actor string, batch_id bigint"
+    changes = spark.createDataFrame([(k, v, *facts[i], i + 1, facts[i + 1] if i < 2 else None) for i, rows in enumerate(given) for k, v in rows],
+                                    f"id bigint, v string, {of_batch}, __turn int, __next struct<{of_batch}>")
+    first = F.struct(*[F.lit(x).alias(n.split()[0]) for x, n in zip(facts[0], of_batch.split(", "))])
+    for full in (False, True):
+        merged = scd.scd2(table, changes, ["id"], ["v"], in_order=True, full_extract=full, first_extract=first if full else None)
+        assert "collect_list" not in merged._jdf.queryExecution().optimizedPlan().toString()
+        want = table
+        for b, rows in zip(BATCHES, given):
+            want = scd.scd2(want, spark.createDataFrame(rows, "id bigint, v string"), ["id"], ["v"], as_of=b.as_of, full_extract=full)
+            want = spark.createDataFrame(want.collect(), kind)
+        got = spark_rows(merged.where("__until is null").select(table.columns))
+        assert got == spark_rows(want), diff(got, spark_rows(want))
